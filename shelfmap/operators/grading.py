@@ -29,40 +29,51 @@ def select_candidates(rollup: DataFrame, config: RunConfig = DEFAULT) -> DataFra
     return ranked.where(F.col("rank") <= config.candidates).drop("click_score")
 
 
-def entropy_stats(candidates: DataFrame) -> DataFrame:
-    """Per (query, level): ``n``, ``total``, ``entropy`` in bits and ``top_n``.
+def _entropy(n, total, wlogw):
+    """Entropy in bits from the count, sum and sum of ``w log2 w`` of a group's scores."""
+    h = F.greatest(F.lit(0.0), F.log2(total) - wlogw / total)
+    return F.when(n == 1, F.lit(0.0)).otherwise(h)
 
-    ``top_n`` is 1 for a single candidate, else ``ceil(2^H)`` (with a small
-    tolerance at whole numbers) clamped to ``[2, n]``.
-    """
+
+def _top_n(n, entropy):
+    """1 for a single candidate, else ``ceil(2^H)`` (tolerant at whole numbers) clamped to ``[2, n]``."""
+    grown = F.ceil(F.pow(F.lit(2.0), entropy) - F.lit(1e-9)).cast("int")
+    return F.when(n == 1, F.lit(1)).otherwise(F.greatest(F.lit(2), F.least(n, grown))).cast("int")
+
+
+def entropy_stats(candidates: DataFrame) -> DataFrame:
+    """Per (query, level): ``n``, ``total``, ``entropy`` in bits and ``top_n``."""
     stats = candidates.groupBy(*GROUP).agg(
         F.count(F.lit(1)).cast("int").alias("n"),
         F.sum("wt_clk").alias("total"),
         F.sum(F.col("wt_clk") * F.log2("wt_clk")).alias("_wlogw"),
     )
-    entropy = F.greatest(F.lit(0.0), F.log2("total") - F.col("_wlogw") / F.col("total"))
-    stats = stats.withColumn("entropy", F.when(F.col("n") == 1, F.lit(0.0)).otherwise(entropy)).drop("_wlogw")
-    top_n = F.when(F.col("n") == 1, F.lit(1)).otherwise(
-        F.greatest(F.lit(2), F.least(F.col("n"), F.ceil(F.pow(F.lit(2.0), F.col("entropy")) - F.lit(1e-9)).cast("int")))
-    )
-    return stats.withColumn("top_n", top_n.cast("int"))
+    stats = stats.withColumn("entropy", _entropy(F.col("n"), F.col("total"), F.col("_wlogw"))).drop("_wlogw")
+    return stats.withColumn("top_n", _top_n(F.col("n"), F.col("entropy")))
 
 
 def grade_by_entropy(candidates: DataFrame) -> DataFrame:
     """Candidates with ``nm_wt_clk``, ``cat_lv`` and ``is_peak``.
 
     Ranks up to ``top_n`` are ``A``; of the rest the last is ``C`` and the
-    others ``B``.  Only a single-candidate list is a peak.
+    others ``B``.  Only a single-candidate list is a peak.  Group statistics
+    are window aggregates over the partitioning the ranking already made,
+    so grading adds no shuffle and no join.
     """
     group = Window.partitionBy(*GROUP)
-    stats = entropy_stats(candidates).select(*GROUP, "n", "top_n")
-    graded = candidates.join(stats, GROUP)
+    n = F.count(F.lit(1)).over(group)
+    total = F.sum("wt_clk").over(group)
+    wlogw = F.sum(F.col("wt_clk") * F.log2("wt_clk")).over(group)
     lo = F.min("wt_clk").over(group)
     hi = F.max("wt_clk").over(group)
-    nm = F.when(hi == lo, F.lit(1.0)).otherwise((F.col("wt_clk") - lo) / (hi - lo))
-    cat_lv = F.when(F.col("rank") <= F.col("top_n"), F.lit("A")).when(F.col("rank") == F.col("n"), F.lit("C")).otherwise(F.lit("B"))
+    stats = candidates.select(
+        "*", n.cast("int").alias("n"), total.alias("_total"), wlogw.alias("_wlogw"), lo.alias("_lo"), hi.alias("_hi")
+    )
+    top_n = _top_n(F.col("n"), _entropy(F.col("n"), F.col("_total"), F.col("_wlogw")))
+    nm = F.when(F.col("_hi") == F.col("_lo"), F.lit(1.0)).otherwise((F.col("wt_clk") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
+    cat_lv = F.when(F.col("rank") <= top_n, F.lit("A")).when(F.col("rank") == F.col("n"), F.lit("C")).otherwise(F.lit("B"))
     peak = F.when(F.col("n") == 1, F.lit("Y")).otherwise(F.lit("N"))
-    return graded.select(
+    return stats.select(
         *GROUP, "rank", "cate_id", "cate_name", "wt_clk", nm.alias("nm_wt_clk"), cat_lv.alias("cat_lv"), peak.alias("is_peak")
     )
 
@@ -139,9 +150,9 @@ def parse_ranked_list(packed: Column) -> Column:
     parsed = F.transform(
         fields,
         lambda f: F.struct(
-            f[0].alias("id"),
-            f[1].alias("name"),
-            F.round(f[2].try_cast("double"), 4).alias("wt_clk"),
+            F.get(f, 0).alias("id"),
+            F.get(f, 1).alias("name"),
+            F.round(F.get(f, 2).try_cast("double"), 4).alias("wt_clk"),
             F.size(f).alias("_fields"),
         ),
     )

@@ -104,8 +104,11 @@ def propagate_categories(
     edges = item_scores.select("key_word", "item_id", F.col("click_score").alias("w")).where(F.col("w") > 0).checkpoint()
     word_weight = edges.groupBy("key_word").agg(F.sum("w").alias("wk"))
     item_weight = edges.groupBy("item_id").agg(F.sum("w").alias("wi"))
-    seeded = seeds.select("key_word", "cate_id", F.col("share").alias("seed"))
-    state = seeded.select("key_word", "cate_id", F.col("seed").alias("share")).checkpoint()
+    seeded = seeds.select("key_word", "cate_id", F.col("share").alias("seed")).checkpoint()
+    word_weight = word_weight.checkpoint()
+    item_weight = item_weight.checkpoint()
+    has_seed = seeded.select("key_word").distinct().withColumn("has_seed", F.lit(True)).checkpoint()
+    state = seeded.select("key_word", "cate_id", F.col("seed").alias("share"))
     for _ in range(max_rounds):
         at_items = (
             state.join(edges, "key_word")
@@ -121,9 +124,7 @@ def propagate_categories(
             .join(word_weight, "key_word")
             .select("key_word", "cate_id", (F.col("sw") / F.col("wk")).alias("walk"))
         )
-        merged = spread.join(seeded, ["key_word", "cate_id"], "full").join(
-            seeded.select("key_word").distinct().withColumn("has_seed", F.lit(True)), "key_word", "left"
-        )
+        merged = spread.join(seeded, ["key_word", "cate_id"], "full").join(has_seed, "key_word", "left")
         walk = F.coalesce("walk", F.lit(0.0))
         seed = F.coalesce("seed", F.lit(0.0))
         share = F.when(F.col("has_seed").isNotNull(), F.lit(restart) * seed + F.lit(1 - restart) * walk).otherwise(walk)
