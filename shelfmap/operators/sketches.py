@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keyword_visitors_estimate(impressions: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """``(key_word, visitors_est)``: HyperLogLog++ distinct visitors per keyword.
+def keyword_visitors_estimate(impressions: DataFrame, lg_nominal_entries: int = 12) -> DataFrame:
+    """``(key_word, visitors_est)``: theta-sketch distinct visitors per keyword.
 
-    The sketch buffer per group has a fixed size set by ``rsd``, so the hot
-    keyword costs what a rare one does, and partial sketches merge map-side.
+    A theta sketch is exact until it holds ``2^lg_nominal_entries`` hashes
+    and then keeps that many, with a relative standard error of about
+    ``1 / sqrt(2^lg)`` (1.6% at 12).  So the long tail is counted exactly,
+    the hot keyword costs a bounded buffer, and partial sketches merge
+    map-side.
     """
-    return impressions.groupBy("key_word").agg(F.approx_count_distinct("raw_uid", rsd).alias("visitors_est"))
+    sketch = F.theta_sketch_agg(F.col("raw_uid"), lg_nominal_entries)
+    return impressions.groupBy("key_word").agg(
+        F.round(F.theta_sketch_estimate(sketch)).cast("bigint").alias("visitors_est")
+    )
 
 
 def heavy_hitters(
@@ -33,10 +39,17 @@ def heavy_hitters(
     )
 
 
-def score_quantiles(values: DataFrame, group: str, value: str, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
-    """``(group, q, value)``: Greenwald-Khanna quantile estimates, rank error about ``1 / accuracy``."""
-    est = values.groupBy(group).agg(F.percentile_approx(value, list(quantiles), accuracy).alias("_v"))
+def score_quantiles(values: DataFrame, group: str, value: str, quantiles=(0.5, 0.9, 0.99), k: int = 2000) -> DataFrame:
+    """``(group, q, value)``: KLL sketch quantiles per group.
+
+    A KLL sketch with parameter ``k`` is exact for groups of up to ``k``
+    values and otherwise has a normalised rank error of roughly ``1.7 / k``
+    (below 0.1% at 2000), in a buffer bounded by ``k``.  The quantile is the
+    smallest value whose inclusive rank reaches ``q``.
+    """
+    sketches = values.groupBy(group).agg(F.kll_sketch_agg_double(F.col(value).cast("double"), k).alias("_s"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    est = sketches.select(group, F.kll_sketch_get_quantile_double("_s", qs).alias("_v"))
     return est.select(group, F.inline(F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))))
 
 

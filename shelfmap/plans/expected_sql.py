@@ -477,3 +477,9 @@ SELECT 'clicks' AS stage, count(*) AS rows, coalesce(sum(score), 0.0) AS score F
 UNION ALL SELECT 'item', count(*), coalesce(sum(score), 0.0) FROM flagged WHERE at_item
 UNION ALL SELECT 'dictionary', count(*), coalesce(sum(score), 0.0) FROM flagged WHERE at_word
 UNION ALL SELECT 'leaf', count(*), coalesce(sum(score), 0.0) FROM flagged WHERE at_leaf"""
+
+STREAM_CLICK_COUNTS_SQL = _with(_LOG_WINDOW, _CLICKS) + """
+SELECT pt, key_word, count(*) AS clicks, count(DISTINCT raw_uid) AS visitors FROM clicks GROUP BY 1, 2"""
+
+FIRST_IMPRESSIONS_SQL = _with(_LOG_WINDOW, _IMPRESSIONS) + """
+SELECT key_word, min(pt) AS first_pt, min(ts) AS first_ts, count(*) AS show_pv FROM impressions GROUP BY 1"""
