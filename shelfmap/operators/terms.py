@@ -7,7 +7,8 @@ category names (2), product titles (3) and whole brand names (4).
 Term weights are ``tf x (1 + ln((N + 1) / (df + 1)))`` (inverse document
 frequency, Sparck Jones 1972) with ``N`` and ``df`` counted over the
 distinct texts of one (type, day), scaled to sum to 1 per text and written
-as ``term:weight`` pairs in order of first occurrence.  Document
+as a JSON object of terms in order of first occurrence (``{}`` for a text
+without terms).  Document
 frequencies come from one aggregation per (day, term) and one join, so a
 very common term is a single row on the small side of that join.
 """
@@ -35,7 +36,7 @@ def weight_terms(docs: DataFrame, term_col: str, weight_col: str, group: list[st
 
     ``docs`` holds distinct texts identified by ``keys``; ``group`` names the
     columns that define one corpus (for example ``pt`` and ``raw_type``).
-    A text without terms gets an empty weight list.
+    A text without terms gets ``{}``.
     """
     ident = list(dict.fromkeys([*keys, *group]))
     tokens = docs.select(*ident, F.posexplode(F.split(F.col(term_col), " ")).alias("_pos", "_term")).where(
@@ -52,16 +53,15 @@ def weight_terms(docs: DataFrame, term_col: str, weight_col: str, group: list[st
         F.sum("_w").alias("_total"),
         F.array_sort(F.collect_list(F.struct("_first", "_term", "_w"))).alias("_terms"),
     )
-    text = F.array_join(
-        F.transform(
-            F.col("_terms"),
-            lambda t: F.concat(t["_term"], F.lit(":"), F.format_string("%.6f", t["_w"] / F.col("_total"))),
-        ),
-        ",",
+    text = F.to_json(
+        F.map_from_arrays(
+            F.transform(F.col("_terms"), lambda t: t["_term"]),
+            F.transform(F.col("_terms"), lambda t: F.round(t["_w"] / F.col("_total"), 6)),
+        )
     )
     weights = packed.select(*keys, text.alias(weight_col))
     return docs.join(weights, keys, "left").select(
-        *docs.columns, F.coalesce(F.col(weight_col), F.lit("")).alias(weight_col)
+        *docs.columns, F.coalesce(F.col(weight_col), F.lit("{}")).alias(weight_col)
     )
 
 

@@ -85,6 +85,7 @@ class DailyJobs:
             reloaded = load_tsv(self.spark, staging, terms.dictionary_columns(kind))
             reloaded = reloaded.withColumn("pt", F.col("pt").cast("bigint")).where(F.col("pt").isin(missing))
             self.store.replace_days(reloaded, table)
+            self.store.mark_built(table, missing)
         return self.stored_dictionary(table)
 
     def stored_dictionary(self, table: str) -> DataFrame:

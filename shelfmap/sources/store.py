@@ -102,9 +102,20 @@ class Store:
             .parquet(self.path(table))
         )
 
+    def built_table(self, table: str) -> str:
+        return f"_built/{table}"
+
+    def mark_built(self, table: str, days: list[int]) -> None:
+        """Records days as built, including days that produced no rows.
+
+        Written after the data, so a stop in between only rebuilds a day.
+        """
+        marks = self.spark.createDataFrame([(int(d), True) for d in days], "pt long, built boolean")
+        self.replace_days(marks, self.built_table(table))
+
     def missing_days(self, table: str, days: list[int]) -> list[int]:
-        """Days of ``days`` that a dated table does not hold yet."""
-        have = set(self.days(table))
+        """Days of ``days`` that a dated table neither holds nor has marked as built."""
+        have = set(self.days(table)) | set(self.days(self.built_table(table)))
         return [d for d in days if d not in have]
 
 
