@@ -81,10 +81,10 @@ class DailyJobs:
         if missing:
             rows = rows_for_days(missing)
             staging = self.store.path(f"_export/{table}/{self.config.bizdate}")
-            export_tsv(rows, staging, terms.dictionary_columns(kind), partition_by="pt")
+            export_tsv(rows, staging, terms.dictionary_columns(kind), partition_by="pt", partitions=len(missing))
             reloaded = load_tsv(self.spark, staging, terms.dictionary_columns(kind))
             reloaded = reloaded.withColumn("pt", F.col("pt").cast("bigint")).where(F.col("pt").isin(missing))
-            self.store.replace_days(reloaded, table)
+            self.store.replace_days(reloaded, table, days=len(missing))
             self.store.mark_built(table, missing)
         return self.stored_dictionary(table)
 

@@ -93,8 +93,16 @@ class Store:
         body.write.mode("overwrite").parquet(os.path.join(self.path(table), f"pt={day}"))
         return self.read(table).where(F.col("pt") == F.lit(day).cast("bigint"))
 
-    def replace_days(self, df: DataFrame, table: str) -> None:
-        """Replace exactly the ``pt`` partitions present in ``df``, leaving the others."""
+    def replace_days(self, df: DataFrame, table: str, days: int | None = None) -> None:
+        """Replace exactly the ``pt`` partitions present in ``df``, leaving the others.
+
+        With ``days`` (how many days ``df`` holds), rows are first clustered
+        into that many hash partitions by day, so each day is written by one
+        task as one file and the days are written in parallel; an explicit
+        count is kept as is by adaptive execution.
+        """
+        if days:
+            df = df.repartition(days, "pt")
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -110,8 +118,8 @@ class Store:
 
         Written after the data, so a stop in between only rebuilds a day.
         """
-        marks = self.spark.createDataFrame([(int(d), True) for d in days], "pt long, built boolean")
-        self.replace_days(marks, self.built_table(table))
+        marks = self.spark.createDataFrame([(int(d),) for d in days], "pt long")
+        marks.coalesce(1).write.mode("append").parquet(self.path(self.built_table(table)))
 
     def missing_days(self, table: str, days: list[int]) -> list[int]:
         """Days of ``days`` that a dated table neither holds nor has marked as built."""
