@@ -52,6 +52,9 @@ class DailyJobs:
     inputs: Inputs
     store: Store
     config: RunConfig = DEFAULT
+    # Score from the stored query dictionary (the daily chain) or from the
+    # same dictionary computed inside the scoring plan (a job run on its own).
+    stored_dictionary_input: bool = True
     _done: dict = field(default_factory=dict, repr=False)
 
     def _once(self, name: str, job) -> DataFrame:
@@ -139,7 +142,9 @@ class DailyJobs:
     # ---- scores and roll-ups
     @cached_property
     def scoring_plan(self) -> DailyPlan:
-        """The run's plan over the stored query dictionary."""
+        """The run's plan, over the stored query dictionary when ``stored_dictionary_input``."""
+        if not self.stored_dictionary_input:
+            return self.plan
         dictionary = read_window(self.query_dictionary(), self.config.window_start, self.config.bizdate)
         return DailyPlan(self.inputs, self.config, dictionary=dictionary)
 
@@ -245,7 +250,10 @@ class DailyJobs:
             VISITOR_CLICKS,
         )
         self.store.replace_table(events.item_click_counts(summary), ITEM_CLICKS)
-        dictionary = self.query_dictionary().where(F.col("pt") == self.config.bizdate)
+        if self.stored_dictionary_input:
+            dictionary = self.query_dictionary().where(F.col("pt") == self.config.bizdate)
+        else:
+            dictionary = self.plan.query_dictionary_terms.where(F.col("pt") == self.config.bizdate)
         stats = shown_categories(shown, self.plan.item_day, dictionary)
         return self.store.replace_table(stats, SHOWN_CATEGORIES)
 

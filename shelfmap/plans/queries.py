@@ -42,8 +42,14 @@ def plan_for(spark: SparkSession, folder: str) -> DailyPlan:
     return DailyPlan(Inputs(spark, folder), DEFAULT)
 
 
-def jobs_for(spark: SparkSession, folder: str) -> DailyJobs:
-    return DailyJobs(spark, Inputs(spark, folder), fresh_store(spark), DEFAULT)
+def jobs_for(spark: SparkSession, folder: str, stored_dictionary_input: bool = False) -> DailyJobs:
+    """Jobs of the run day into a fresh store.
+
+    A job run on its own computes the query dictionary it scores with inside
+    its plan; the whole chain (``daily_run_restart``) stores the dictionary
+    first and scores from the stored days.
+    """
+    return DailyJobs(spark, Inputs(spark, folder), fresh_store(spark), DEFAULT, stored_dictionary_input)
 
 
 # ---- the category-intent chain
@@ -215,7 +221,7 @@ def profile_change_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the whole daily chain into a store; returns the row count of every stored table."""
-    return jobs_for(spark, folder).run_all()
+    return jobs_for(spark, folder, stored_dictionary_input=True).run_all()
 
 
 # ---- the tree
