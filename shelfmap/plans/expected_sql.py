@@ -483,3 +483,73 @@ SELECT pt, key_word, count(*) AS clicks, count(DISTINCT raw_uid) AS visitors FRO
 
 FIRST_IMPRESSIONS_SQL = _with(_LOG_WINDOW, _IMPRESSIONS) + """
 SELECT key_word, min(pt) AS first_pt, min(ts) AS first_ts, count(*) AS show_pv FROM impressions GROUP BY 1"""
+
+QUERY_CATEGORY_PROFILE_SQL = _with(
+    _LOG_WINDOW, _CLICKS, _FEATURES, _SCORES, _DICTIONARY, _TREE, _CATEGORY_SCORES, _ROLLUP
+) + """
+, packed AS (
+  SELECT term_query, level,
+         string_agg(concat_ws(':', CAST(cate_id AS VARCHAR), cate_name,
+                              CAST(CAST(round(CAST(click_score AS DECIMAL(38, 10)), 4) AS DECIMAL(38, 4)) AS VARCHAR)),
+                    ',' ORDER BY click_score DESC, cate_id) AS lst
+  FROM rollup GROUP BY 1, 2
+)
+SELECT term_query, base64(encode(term_query)) AS rowkey,
+       max(lst) FILTER (WHERE level = 'leaf') AS leaf_cate_score,
+       max(lst) FILTER (WHERE level = 'cate2') AS cate2_score,
+       max(lst) FILTER (WHERE level = 'cate1') AS cate1_score
+FROM packed GROUP BY 1 HAVING max(lst) FILTER (WHERE level = 'leaf') IS NOT NULL"""
+
+BRAND_CATEGORY_PROFILE_SQL = _with(_TREE) + f"""
+, counts AS ({BRAND_PRODUCT_COUNTS_SQL}),
+joined AS (SELECT c.*, t.* EXCLUDE (leaf_cate_id) FROM counts c JOIN tree t USING (leaf_cate_id)),
+entries AS (
+  SELECT DISTINCT brand_name, 'leaf' AS level, leaf_cate_id AS id, leaf_cate_name AS name, prod_num AS s FROM joined
+  UNION ALL SELECT brand_name, 'cate2', cate2_id, cate2_name, sum(prod_num) FROM joined GROUP BY brand_name, cate2_id, cate2_name
+  UNION ALL SELECT brand_name, 'cate1', cate1_id, cate1_name, sum(prod_num) FROM joined GROUP BY brand_name, cate1_id, cate1_name
+),
+packed AS (
+  SELECT brand_name, level, string_agg(concat_ws(':', CAST(id AS VARCHAR), name, CAST(s AS VARCHAR)), ',' ORDER BY s DESC, id) AS lst
+  FROM entries GROUP BY 1, 2
+)
+SELECT base64(encode(brand_name)) AS rowkey, brand_name,
+       max(lst) FILTER (WHERE level = 'leaf') AS leaf_cate_score,
+       max(lst) FILTER (WHERE level = 'cate2') AS cate2_score,
+       max(lst) FILTER (WHERE level = 'cate1') AS cate1_score
+FROM packed GROUP BY 1, 2 HAVING max(lst) FILTER (WHERE level = 'leaf') IS NOT NULL"""
+
+_SEGMENT = r"array_to_string(regexp_extract_all(regexp_replace(lower({0}), '(\p{{Han}})', ' \1 ', 'g'), '[\p{{L}}\p{{N}}]+'), ' ')"
+
+QUERY_DICTIONARY_TERMS_SQL = _with(_LOG_WINDOW, _DICTIONARY) + """
+SELECT pt, '1' AS raw_type, '1' AS raw_info, raw_query, term_query FROM dictionary"""
+
+TITLE_DICTIONARY_TERMS_SQL = f"""
+SELECT DISTINCT pt, '3' AS raw_type, concat_ws('_', CAST(id AS VARCHAR), CAST(cid AS VARCHAR)) AS raw_info, title AS raw_doc,
+       {_SEGMENT.format('title')} AS term_doc
+FROM product
+WHERE pt BETWEEN 20260604 AND 20261130 AND status = 1 AND title IS NOT NULL AND title <> '' AND lower(title) <> 'null'
+  AND NOT regexp_matches(title, '[\\t\\n\\r]')"""
+
+CATEGORY_DICTIONARY_TERMS_SQL = f"""
+SELECT DISTINCT CAST(20261130 AS BIGINT) AS pt, '2' AS raw_type, CAST(id AS VARCHAR) || '_' || CAST(cate_type AS VARCHAR) AS raw_info,
+       name AS raw_cate, {_SEGMENT.format('name')} AS term_cate
+FROM category
+WHERE pt = 20261130 AND status = 1 AND name IS NOT NULL AND name <> '' AND lower(name) <> 'null'
+  AND NOT regexp_matches(name, '[\\t\\n\\r]')"""
+
+BRAND_DICTIONARY_TERMS_SQL = f"""
+SELECT DISTINCT CAST(20261130 AS BIGINT) AS pt, '4' AS raw_type, CAST(id AS VARCHAR) || '_' || CAST(type AS VARCHAR) AS raw_info,
+       name AS raw_brand, {_SEGMENT.format('name')} AS term_brand
+FROM brand
+WHERE pt = 20261130 AND name IS NOT NULL AND name <> '' AND lower(name) <> 'null'
+  AND NOT regexp_matches(name, '[\\t\\n\\r]')"""
+
+SHOWN_CATEGORIES_SQL = f"""
+WITH shown AS ({ITEM_IMPRESSIONS_SQL}),
+day_words AS (SELECT * FROM ({QUERY_DICTIONARY_TERMS_SQL}) WHERE pt = 20261130)
+SELECT w.term_query, i.cid, CAST(sum(s.show_pv) AS BIGINT) AS show_pv, CAST(sum(s.show_uv) AS BIGINT) AS show_uv
+FROM shown s
+JOIN item i ON i.pt = 20261130 AND i.id > 0 AND i.cid > 0
+  AND regexp_full_match(s.item_id, '[+-]?[0-9]+') AND TRY_CAST(s.item_id AS BIGINT) = i.id
+JOIN day_words w ON w.raw_query = s.key_word
+GROUP BY 1, 2"""
