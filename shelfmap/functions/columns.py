@@ -64,6 +64,22 @@ def usable_text(c: Column | str) -> Column:
     return c.isNotNull() & (F.length(c) > 0) & (F.lower(c) != "null")
 
 
+def positive_ids(*cols: str) -> Column:
+    """Every listed id column is non-null and positive."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull() & (F.col(c) > 0)
+    return cond
+
+
+def valid_rows(df, id_cols: list[str], active_only: bool = False):
+    """Rows whose listed ids are positive; with ``active_only`` also ``status = 1``."""
+    cond = positive_ids(*id_cols)
+    if active_only:
+        cond = cond & (F.col("status") == 1)
+    return df.where(cond)
+
+
 def plain_int_id(c: Column | str) -> Column:
     """A bigint when the text is a plain integer (optional sign, digits), else null.
 

@@ -9,23 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmap.functions.columns import encode_row_key
+from shelfmap.functions.columns import encode_row_key, valid_rows
 from shelfmap.operators.profiles import pack_profiles
 
 
-def positive(*cols: str):
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull() & (F.col(c) > 0)
-    return cond
-
-
 def brand_aliases(brand: DataFrame) -> DataFrame:
     """``(brand_id, brand_name)``: a brand's name split on ``/``, lower-cased, not trimmed.
 
     Empty pieces are dropped; several brands may share an alias.
     """
-    named = brand.where(positive("id") & F.col("name").isNotNull() & (F.col("name") != ""))
+    named = valid_rows(brand, ["id"]).where(F.col("name").isNotNull() & (F.col("name") != ""))
     pieces = named.select(F.col("id").alias("brand_id"), F.explode(F.split("name", "/", -1)).alias("piece"))
     return pieces.where(F.col("piece") != "").select("brand_id", F.lower("piece").alias("brand_name")).distinct()
 
@@ -36,7 +29,7 @@ def brand_product_counts(item: DataFrame, aliases: DataFrame) -> DataFrame:
     Products are counted per (brand, category) before the alias join, so
     the join sees one row per pair.
     """
-    active = item.where((F.col("status") == 1) & positive("id", "product_id", "cid", "brand"))
+    active = valid_rows(item, ["id", "product_id", "cid", "brand"], active_only=True)
     counts = active.groupBy("brand", "cid").agg(F.count_distinct("product_id").alias("prod_num"))
     joined = counts.join(F.broadcast(aliases), counts.brand == aliases.brand_id)
     return joined.select("brand_id", "brand_name", F.col("cid").alias("leaf_cate_id"), "prod_num")

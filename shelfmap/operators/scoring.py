@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmap.config import DEFAULT, RunConfig
-from shelfmap.functions.columns import plain_int_id, time_decay
+from shelfmap.functions.columns import plain_int_id, time_decay, valid_rows
 from shelfmap.operators.taxonomy import tree_levels
 
 
@@ -38,9 +38,7 @@ def keyword_item_scores(clicks: DataFrame, config: RunConfig = DEFAULT) -> DataF
 
 def catalogue_items(item: DataFrame) -> DataFrame:
     """Run-day items usable for category mapping: id and cid both positive, any status."""
-    return item.where(
-        F.col("id").isNotNull() & (F.col("id") > 0) & F.col("cid").isNotNull() & (F.col("cid") > 0)
-    ).select(F.col("id").alias("item_key"), "cid")
+    return valid_rows(item, ["id", "cid"]).select(F.col("id").alias("item_key"), "cid")
 
 
 def dictionary_days(dictionary: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:

@@ -21,20 +21,23 @@ def keyword_visitors_estimate(impressions: DataFrame, lg_nominal_entries: int =
     )
 
 
-def heavy_hitters(
-    words: DataFrame, total_rows: int, report_share: float = 0.0075, tracked: int = 10_000, listed: int = 400
-) -> DataFrame:
-    """Keywords whose estimated rows reach ``report_share`` of ``total_rows``.
-
-    One pass with ``approx_top_k``, a frequent-items sketch that tracks at
-    most ``tracked`` keywords per partial aggregate and merges map-side; its
-    count error is about ``3.5 / tracked`` of all rows.  ``listed`` bounds
-    how many top keywords the sketch reports, comfortably above the
-    ``1 / report_share`` keywords that can reach the share.
+def heavy_hitters(words: DataFrame, report_share: float = 0.0075, tracked: int = 10_000, listed: int = 400) -> DataFrame:
+    """Keywords whose estimated rows reach ``report_share`` of all rows, in one pass.
+
+    ``words`` has one row per log row with its keyword, null where it has
+    none.  A single aggregation computes the row count and ``approx_top_k``,
+    a frequent-items sketch that tracks at most ``tracked`` keywords per
+    partial aggregate and merges map-side; its count error is about
+    ``3.5 / tracked`` of all rows.  ``listed`` bounds how many top keywords
+    the sketch reports, comfortably above the ``1 / report_share`` keywords
+    that can reach the share.  Rows without a keyword count in the total only.
     """
-    top = words.agg(F.call_function("approx_top_k", F.col("key_word"), F.lit(listed), F.lit(tracked)).alias("top"))
-    found = top.select(F.inline("top")).toDF("key_word", "rows_est")
-    return found.where(F.col("rows_est") >= F.lit(report_share * total_rows)).select(
+    summary = words.agg(
+        F.call_function("approx_top_k", F.col("key_word"), F.lit(listed + 1), F.lit(tracked)).alias("top"),
+        F.count(F.lit(1)).alias("total"),
+    )
+    found = summary.select("total", F.inline("top")).toDF("total", "key_word", "rows_est")
+    return found.where(F.col("key_word").isNotNull() & (F.col("rows_est") >= F.lit(report_share) * F.col("total"))).select(
         "key_word", F.col("rows_est").cast("bigint")
     )
 

@@ -375,11 +375,9 @@ def approx_keyword_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy-hitter keywords of the window's log rows with approximate counts."""
-    window = plan_for(spark, folder).log_window
-    words = window.select(search_keyword("kv", DEFAULT.keyword_keys).alias("key_word")).where(
-        F.col("key_word").isNotNull() & (F.col("key_word") != "")
-    )
-    return sketches.heavy_hitters(words, window.count())
+    keyword = search_keyword("kv", DEFAULT.keyword_keys)
+    words = plan_for(spark, folder).log_window.select(F.when(keyword != "", keyword).alias("key_word"))
+    return sketches.heavy_hitters(words)
 
 
 def approx_click_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def apply_retention(df: DataFrame, expired_through: int) -> DataFrame:
+    """A dated table without its partitions at or before ``expired_through`` (pruned at the scan)."""
+    return df.where(F.col("pt") > F.lit(expired_through).cast("bigint"))
+
+
 def fresh_store(spark: SparkSession, prefix: str = "shelfmap") -> "Store":
     """A new, empty store in a folder of its own under the work root."""
     return Store(spark, os.path.join(work_root(spark), f"{prefix}-{uuid.uuid4().hex[:12]}"))
@@ -69,7 +74,7 @@ class Store:
         if "pt" in df.columns:
             df = df.withColumn("pt", F.col("pt").cast("bigint"))
             if expired_through is not None:
-                df = df.where(F.col("pt") > F.lit(expired_through).cast("bigint"))
+                df = apply_retention(df, expired_through)
         return df
 
     def days(self, table: str) -> list[int]:
