@@ -3,7 +3,7 @@
 The log is the largest input and is skewed: one keyword holds a tenth of
 all rows, one device a percent, and the null visitor a large group.  Every
 operator here therefore aggregates before it shuffles (partial, map-side
-aggregation), and features that the contracts want per row are computed
+aggregation), and features that are wanted per row are computed
 on aggregated groups and joined back, instead of with a window over raw
 rows, whose hottest partition would be sorted by a single task.
 """
