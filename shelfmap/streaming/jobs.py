@@ -63,11 +63,11 @@ def click_features(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clicks = _window_clicks(batch, config).persist()
-        ledger.write(clicks, "clicks", batch_id)
+        ledger.write(clicks, "clicks", batch_id, partition_by="pt")
         touched = _days(clicks)
         clicks.unpersist()
         if touched:
-            day_clicks = ledger.read("clicks").where(F.col("pt").isin(touched))
+            day_clicks = ledger.read("clicks").withColumn("pt", F.col("pt").cast("bigint")).where(F.col("pt").isin(touched))
             (
                 events.click_features(day_clicks)
                 .write.mode("overwrite")
@@ -93,11 +93,12 @@ def keyword_item_scores(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clicks = _window_clicks(batch, config).persist()
-        ledger.write(clicks, "clicks", batch_id)
+        ledger.write(clicks, "clicks", batch_id, partition_by="pt")
         touched = _days(clicks)
         clicks.unpersist()
         if touched:
-            features = events.click_features(ledger.read("clicks").where(F.col("pt").isin(touched)))
+            day_clicks = ledger.read("clicks").withColumn("pt", F.col("pt").cast("bigint")).where(F.col("pt").isin(touched))
+            features = events.click_features(day_clicks)
             score = click_weight("ts", "max_ts", config) * time_decay("ts", config)
             partial = features.groupBy("pt", "key_word", "item_id").agg(F.sum(score).alias("click_score"))
             partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pt").parquet(partial_path)
@@ -180,12 +181,20 @@ def search_sessions(
     processed, the sessions still open are emitted too.
     """
 
+    word_schema = T.StructType(
+        [T.StructField("raw_uid", T.StringType()), T.StructField("slot", T.LongType()), T.StructField("key_word", T.StringType())]
+    )
+
     def sessions_of(uids: DataFrame | None) -> DataFrame:
+        """Sessions after each visitor's last emitted one; emitted sessions are final."""
         slots = ledger.read("slots", SLOT_SCHEMA)
-        words = ledger.read("slot_words", T.StructType([T.StructField("raw_uid", T.StringType()), T.StructField("slot", T.LongType()), T.StructField("key_word", T.StringType())]))
+        words = ledger.read("slot_words", word_schema)
         if uids is not None:
             slots = slots.join(uids, "raw_uid", "left_semi")
             words = words.join(uids, "raw_uid", "left_semi")
+        done = emitted().groupBy("raw_uid").agg(F.max("session_end").alias("_done"))
+        slots = slots.join(done, "raw_uid", "left").where(F.col("_done").isNull() | (F.col("first_ts") > F.col("_done"))).drop("_done")
+        words = words.join(slots.select("raw_uid", "slot"), ["raw_uid", "slot"], "left_semi")
         merged = slots.groupBy("raw_uid", "slot").agg(
             F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
             F.sum("events").alias("events"), F.sum("clicks").alias("clicks"),

@@ -29,8 +29,16 @@ class Ledger:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def write(self, df: DataFrame, table: str, batch_id) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path(table), f"batch_id={batch_id}"))
+    def write(self, df: DataFrame, table: str, batch_id, partition_by: str | None = None) -> None:
+        """Stores a batch's rows, replacing what an earlier run of the same batch stored.
+
+        ``partition_by`` adds folders below the batch (for example ``pt``), so
+        later reads of a few days prune the others.
+        """
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(os.path.join(self.path(table), f"batch_id={batch_id}"))
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         try:
