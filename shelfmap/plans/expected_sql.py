@@ -553,3 +553,31 @@ JOIN item i ON i.pt = 20261130 AND i.id > 0 AND i.cid > 0
   AND regexp_full_match(s.item_id, '[+-]?[0-9]+') AND TRY_CAST(s.item_id AS BIGINT) = i.id
 JOIN day_words w ON w.raw_query = s.key_word
 GROUP BY 1, 2"""
+
+CATEGORY_TREE_DEPTH_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT id, any_value(parent_id) AS parent_id, any_value(cate_type) AS cate_type
+  FROM category WHERE pt = 20261130 AND id IS NOT NULL GROUP BY id
+),
+walk(start, cur, depth, path) AS (
+  SELECT id, id, 1, [id] FROM nodes
+  UNION ALL
+  SELECT w.start, p.id, w.depth + 1, list_append(w.path, p.id)
+  FROM walk w JOIN nodes c ON c.id = w.cur JOIN nodes p ON p.id = c.parent_id
+  WHERE NOT list_contains(w.path, p.id)
+),
+deepest AS (
+  SELECT start, cur, depth FROM walk QUALIFY row_number() OVER (PARTITION BY start ORDER BY depth DESC) = 1
+),
+classified AS (
+  SELECT d.start AS id, d.cur, d.depth,
+         CASE WHEN c.parent_id IS NULL OR c.parent_id = 0 THEN 'ok'
+              WHEN c.parent_id NOT IN (SELECT id FROM nodes) THEN 'orphan'
+              ELSE 'cycle' END AS status
+  FROM deepest d JOIN nodes c ON c.id = d.cur
+)
+SELECT k.id, k.status,
+       CASE WHEN k.status = 'ok' THEN k.cur END AS root_id,
+       CAST(CASE WHEN k.status = 'ok' THEN k.depth END AS INTEGER) AS depth,
+       CAST(n.cate_type AS INTEGER) AS stored_level
+FROM classified k JOIN nodes n ON n.id = k.id"""

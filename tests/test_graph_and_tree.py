@@ -73,3 +73,9 @@ def test_propagation_shares_are_distributions(spark, small_dir):
     sums = rows.groupby("key_word")["share"].sum()
     assert ((sums - 1.0).abs() < 1e-9).all()
     assert (rows.groupby("key_word")["rank"].min() == 1).all()
+
+
+def test_tree_depth_matches_recursive_sql(spark, odd_dir):
+    from compare import assert_same
+
+    assert_same(Q.category_tree_depth(spark, odd_dir), duck_frame(odd_dir, X.CATEGORY_TREE_DEPTH_SQL), ["id"])
