@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfmap.config import DEFAULT, RunConfig, shift_day
 from shelfmap.operators import brands, events, grading, profiles, sampling, scoring, serving, terms
 from shelfmap.plans.build import DailyPlan
-from shelfmap.sources.store import Store, ensure_checkpoint_dir
+from shelfmap.sources.store import Store
 from shelfmap.sources.tables import Inputs, read_window
 from shelfmap.sources.tsv import export_tsv, load_tsv
 
@@ -42,6 +42,8 @@ BRAND_PROFILE = "brand_profile"
 KEYWORD_IMPRESSIONS = "keyword_impressions"
 ITEM_IMPRESSIONS, VISITOR_CLICKS, ITEM_CLICKS = "item_impressions", "visitor_click_summary", "item_click_counts"
 SHOWN_CATEGORIES = "query_category_impressions"
+# Partition column of key-value tables that keep one whole state per run day.
+RUN_DAY = "run_day"
 
 
 @dataclass
@@ -207,32 +209,41 @@ class DailyJobs:
         return today
 
     def upsert_served(self, today: DataFrame) -> DataFrame:
-        """Applies today's documents to the served table in place; rerunning gives the same state."""
+        """Applies today's documents to the served table; rerunning the day gives the same state.
+
+        The served table keeps the whole key-value state once per run day
+        (partition ``run_day``): today's state is the newest earlier state,
+        or the serving store's cells on the first run, with today's keys
+        replaced.  Writing the day's partition never touches earlier states,
+        so a failed or repeated run leaves the previous state intact.
+        """
         day = self.config.bizdate
-        if self.store.exists(SERVED):
-            merged = serving.merge_state(today, self.store.read(SERVED), day)
-        else:
+        before = self.store.latest_before(SERVED, day, RUN_DAY)
+        if before is None:
             merged = serving.upsert_profiles(today, self.inputs.served_profiles, day)
-        # The merge reads the table it replaces: checkpoint it first so the write
-        # does not read files it is deleting.
-        ensure_checkpoint_dir(self.spark)
-        merged = merged.checkpoint(eager=True)
-        return self.store.replace_table(merged, SERVED)
+        else:
+            merged = serving.merge_state(today, self.store.read_day(SERVED, before, RUN_DAY), day)
+        return self.store.replace_partition(merged, SERVED, day, RUN_DAY)
+
+    def served_state(self) -> DataFrame:
+        """The served key-value state after the run day."""
+        return self.store.read_day(SERVED, self.config.bizdate, RUN_DAY)
 
     def top_leaf_categories(self) -> DataFrame:
         graded, queries = self._graded(self.rollup())
         return self.store.replace_table(grading.top_leaf_categories(graded, queries), TOP_LEAF)
 
     def query_sample(self) -> DataFrame:
-        """Upserts the one-row sample into the sample key-value table."""
+        """Upserts the one-row sample into the sample key-value table (one state per run day)."""
         leaf = self.rollup().where(F.col("level") == "leaf")
         row = sampling.sample_row(sampling.sample_queries(sampling.query_strength(leaf, self.config), self.config), self.config)
-        if self.store.exists(SAMPLE):
-            current = self.store.read(SAMPLE).join(row.select("rowkey"), "rowkey", "left_anti")
-            ensure_checkpoint_dir(self.spark)
-            row = current.unionByName(row).checkpoint(eager=True)
-        self.store.replace_table(row, SAMPLE)
-        return self.store.read(SAMPLE).where(F.col("rowkey") == self.config.sample_rowkey)
+        day = self.config.bizdate
+        before = self.store.latest_before(SAMPLE, day, RUN_DAY)
+        if before is not None:
+            kept = self.store.read_day(SAMPLE, before, RUN_DAY).join(row.select("rowkey"), "rowkey", "left_anti")
+            row = kept.unionByName(row)
+        state = self.store.replace_partition(row, SAMPLE, day, RUN_DAY)
+        return state.where(F.col("rowkey") == self.config.sample_rowkey)
 
     def brand_profile(self) -> DataFrame:
         aliases = brands.brand_aliases(self.plan.brand_day)
@@ -295,9 +306,9 @@ class DailyJobs:
             (PROFILE_PLAIN, self.store.read(PROFILE_PLAIN)),
             (PROFILE_ENCODED, self.store.read(PROFILE_ENCODED)),
             (PROFILE_BACKUP, self.store.read(PROFILE_BACKUP, shift_day(self.config.bizdate, -self.config.backup_lifetime_days))),
-            (SERVED, self.store.read(SERVED)),
+            (SERVED, self.served_state()),
             (TOP_LEAF, self.store.read(TOP_LEAF)),
-            (SAMPLE, self.store.read(SAMPLE)),
+            (SAMPLE, self.store.read_day(SAMPLE, self.config.bizdate, RUN_DAY)),
             (BRAND_PROFILE, self.store.read(BRAND_PROFILE)),
             (ITEM_IMPRESSIONS, self.store.read(ITEM_IMPRESSIONS)),
             (VISITOR_CLICKS, self.store.read(VISITOR_CLICKS)),

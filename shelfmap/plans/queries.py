@@ -29,7 +29,7 @@ from shelfmap.operators import (
     terms,
 )
 from shelfmap.plans.build import DailyPlan
-from shelfmap.plans.daily import PROFILE_BACKUP, SERVED, DailyJobs
+from shelfmap.plans.daily import PROFILE_BACKUP, DailyJobs
 from shelfmap.sources.store import ensure_checkpoint_dir, fresh_store
 from shelfmap.sources.tables import INPUT_TABLES, Inputs
 from shelfmap.streaming import jobs as stream_jobs
@@ -200,7 +200,7 @@ def served_profiles_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The served table after the day's upsert: newest value per key."""
     jobs = jobs_for(spark, folder)
     jobs.publish_profiles()
-    return jobs.store.read(SERVED).select("rowkey", "cate_info", "pt")
+    return jobs.served_state().select("rowkey", "cate_info", "pt")
 
 
 def serving_live_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,12 +77,12 @@ class Store:
                 df = apply_retention(df, expired_through)
         return df
 
-    def days(self, table: str) -> list[int]:
-        """The ``pt`` values a dated table holds (a short list of dates)."""
+    def days(self, table: str, column: str = "pt") -> list[int]:
+        """The day values a dated table holds in ``column`` (a short list of dates)."""
         if not self.exists(table):
             return []
-        rows = self.read(table).select("pt").distinct().collect()
-        return sorted(int(r.pt) for r in rows)
+        rows = self.spark.read.parquet(self.path(table)).select(column).distinct().collect()
+        return sorted(int(r[0]) for r in rows)
 
     def replace_table(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
         """Replace a table as a whole and return it read back."""
@@ -92,11 +92,21 @@ class Store:
         writer.parquet(self.path(table))
         return self.read(table)
 
-    def replace_partition(self, df: DataFrame, table: str, day: int) -> DataFrame:
-        """Replace partition ``pt=day`` only, even when ``df`` is empty, and return that day."""
-        body = df.drop("pt") if "pt" in df.columns else df
-        body.write.mode("overwrite").parquet(os.path.join(self.path(table), f"pt={day}"))
-        return self.read(table).where(F.col("pt") == F.lit(day).cast("bigint"))
+    def replace_partition(self, df: DataFrame, table: str, day: int, column: str = "pt") -> DataFrame:
+        """Replace partition ``column=day`` only, even when ``df`` is empty, and return that day."""
+        body = df.drop(column) if column in df.columns else df
+        body.write.mode("overwrite").parquet(os.path.join(self.path(table), f"{column}={day}"))
+        return self.read_day(table, day, column)
+
+    def read_day(self, table: str, day: int, column: str = "pt") -> DataFrame:
+        """One partition of a dated table, without its partition column."""
+        df = self.spark.read.parquet(self.path(table))
+        return df.where(F.col(column).cast("bigint") == F.lit(day).cast("bigint")).drop(column)
+
+    def latest_before(self, table: str, day: int, column: str = "pt") -> int | None:
+        """The newest partition value before ``day``, or None."""
+        earlier = [d for d in self.days(table, column) if d < day]
+        return earlier[-1] if earlier else None
 
     def replace_days(self, df: DataFrame, table: str, days: int | None = None) -> None:
         """Replace exactly the ``pt`` partitions present in ``df``, leaving the others.

@@ -71,7 +71,7 @@ def test_rerun_and_resumed_run_end_like_a_clean_run(spark, small_dir, scratch_di
     again = jobs_in(spark, small_dir, resumed_root)
     again.run_all()
     assert stored_tables(again) == want
-    assert_same(again.store.read(daily.SERVED), clean.store.read(daily.SERVED).toPandas(), ["rowkey"])
+    assert_same(again.served_state(), clean.served_state().toPandas(), ["rowkey"])
     assert_same(again.stored_rollup(), clean.stored_rollup().toPandas(), ["term_query", "level", "cate_id"])
 
 
@@ -109,3 +109,17 @@ def test_packed_profile_lists(spark, small_dir):
             for r in rows.itertuples()
         )
         assert getattr(profile[query], column[level]) == text
+
+
+def test_served_state_carries_over_to_the_next_day(spark, small_dir, scratch_dir):
+    first = jobs_in(spark, small_dir, scratch_dir)
+    first.publish_profiles()
+    state = first.served_state().toPandas()
+    nxt = jobs_in(spark, small_dir, scratch_dir, RunConfig(bizdate=20261201))
+    published = nxt.publish_profiles().toPandas()
+    after = nxt.served_state().toPandas().set_index("rowkey")
+    for row in state.itertuples():
+        if row.rowkey not in set(published["rowkey"]):
+            assert after.loc[row.rowkey, "cate_info"] == row.cate_info
+    assert set(after.index) == set(state["rowkey"]) | set(published["rowkey"])
+    assert_same(first.served_state(), state, ["rowkey"])

@@ -13,7 +13,7 @@ from shelfmap.config import DEFAULT
 from shelfmap.operators import events, sessions
 from shelfmap.plans import queries as Q
 from shelfmap.plans.build import DailyPlan
-from shelfmap.plans.daily import DailyJobs, PROFILE_BACKUP, SERVED
+from shelfmap.plans.daily import DailyJobs, PROFILE_BACKUP
 from shelfmap.sources.store import Store
 from shelfmap.sources.tables import Inputs
 from shelfmap.streaming import jobs
@@ -102,7 +102,7 @@ def test_replayed_upserts_change_nothing(spark, small_dir, tmp_path, scratch_dir
         part.write.mode("append").parquet(feed)
         time.sleep(0.05)
     got = jobs.profile_upserts(spark, feed, day_jobs.inputs.served_profiles, Ledger(spark, scratch_dir), DEFAULT.bizdate, max_files=1)
-    assert_same(got, store.read(SERVED).toPandas(), ["rowkey"])
+    assert_same(got, day_jobs.served_state().toPandas(), ["rowkey"])
 
 
 def test_slot_sessions_match_event_windows(spark, mid_dir):
