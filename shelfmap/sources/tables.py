@@ -8,7 +8,7 @@ the filter reaches the scan as a partition or row-group filter.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +55,13 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    _tables: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        """The table as a DataFrame, read (and its schema resolved) once per ``Inputs``."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.folder, name)
+        return self._tables[name]
 
     @property
     def search_log(self) -> DataFrame:
