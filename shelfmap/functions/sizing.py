@@ -1,0 +1,25 @@
+"""Broadcast joins behind a size check.
+
+A broadcast copies one side of a join to every executor, so it is only
+safe for a side whose size is known to be small.  ``broadcast_if_small``
+counts at most ``max_rows + 1`` rows of the side (a bounded check that stops
+early) and adds the broadcast hint only when the side fits; otherwise the
+planner keeps its own choice (a sort-merge join, or a broadcast that
+adaptive execution picks from measured sizes).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables below this many rows are broadcast: the category tree
+# has about a thousand nodes and the brand table a few thousand rows.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

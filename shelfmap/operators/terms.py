@@ -44,6 +44,7 @@ def weight_terms(docs: DataFrame, term_col: str, weight_col: str, group: list[st
     )
     per_term = tokens.groupBy(*ident, "_term").agg(F.count(F.lit(1)).alias("_tf"), F.min("_pos").alias("_first"))
     df_counts = per_term.groupBy(*group, "_term").agg(F.count(F.lit(1)).alias("_df"))
+    # One row per corpus (day and type), so at most a few hundred rows: broadcast by construction.
     n_docs = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     scored = per_term.join(df_counts, [*group, "_term"]).join(F.broadcast(n_docs), group)
     scored = scored.withColumn(
@@ -131,6 +132,7 @@ def term_document_frequency(dictionary: DataFrame) -> DataFrame:
     tokens of ``term_query``.
     """
     docs = dictionary.select("pt", "raw_query", "term_query")
+    # One row per dictionary day: broadcast by construction.
     n_docs = docs.groupBy("pt").agg(F.count(F.lit(1)).alias("n_docs"))
     terms = docs.select("pt", "raw_query", F.explode(F.array_distinct(F.split("term_query", " "))).alias("term")).where(
         F.col("term") != ""

@@ -253,3 +253,13 @@ def test_document_for_root_only_query_has_empty_levels(spark):
     doc = json.loads(docs.cate_info)
     assert doc["cate2"] == [] and doc["cate1"] == []
     assert doc["leaf_cate"][0]["id"] == "5"
+
+
+def test_broadcast_only_behind_a_size_check(spark):
+    from shelfmap.functions.sizing import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(1000)
+    assert "ResolvedHint" in small.transform(lambda d: broadcast_if_small(d, 100))._jdf.queryExecution().analyzed().toString() or \
+        "broadcast" in broadcast_if_small(small, 100)._jdf.queryExecution().analyzed().toString().lower()
+    assert broadcast_if_small(big, 100) is big
