@@ -115,7 +115,7 @@ def click_features(clicks: DataFrame, by_day: bool = True) -> DataFrame:
 
 
 def keyword_impressions(impressions: DataFrame) -> DataFrame:
-    """Views and distinct visitors per (day, keyword), most viewed first within a day."""
+    """Views and distinct visitors per (day, keyword)."""
     return impressions.groupBy("pt", "key_word").agg(
         F.count(F.lit(1)).alias("show_pv"),
         F.count_distinct("raw_uid").alias("show_uv"),

@@ -58,7 +58,8 @@ def connected_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     ).where(F.col("a") != F.col("b")).distinct().checkpoint()
     for _ in range(max_rounds):
         step = _small_star(_large_star(current)).checkpoint()
-        changed = not (step.exceptAll(current).isEmpty() and current.exceptAll(step).isEmpty())
+        # Both are sets of distinct edges: equal sizes and one inclusion make them equal.
+        changed = step.count() != current.count() or not step.exceptAll(current).isEmpty()
         current = step
         if not changed:
             break

@@ -39,6 +39,8 @@ def flatten_categories(category: DataFrame) -> DataFrame:
     count confirms it.
     """
     nodes = category.where(F.col("id").isNotNull() & (F.col("id") > 0)).select("id", "name", "parent_id")
+    # One size check covers both child levels, which are projections of the same nodes.
+    small = broadcast_if_small(nodes) is not nodes
     roots = nodes.where(is_root()).select(F.col("id").alias("cate1_id"), F.col("name").alias("cate1_name"))
     level2 = nodes.select(
         F.col("id").alias("cate2_id"), F.col("name").alias("_name2"), F.col("parent_id").alias("_parent2")
@@ -46,8 +48,10 @@ def flatten_categories(category: DataFrame) -> DataFrame:
     level3 = nodes.select(
         F.col("id").alias("cate3_id"), F.col("name").alias("_name3"), F.col("parent_id").alias("_parent3")
     )
-    paths = roots.join(broadcast_if_small(level2), F.col("_parent2") == F.col("cate1_id"), "left").join(
-        broadcast_if_small(level3), F.col("_parent3") == F.col("cate2_id"), "left"
+    if small:
+        level2, level3 = F.broadcast(level2), F.broadcast(level3)
+    paths = roots.join(level2, F.col("_parent2") == F.col("cate1_id"), "left").join(
+        level3, F.col("_parent3") == F.col("cate2_id"), "left"
     )
     return paths.select(
         F.coalesce("cate3_id", "cate2_id", "cate1_id").alias("leaf_cate_id"),

@@ -138,7 +138,7 @@ class DailyJobs:
 
     def keyword_impressions(self) -> DataFrame:
         """Per-day keyword impressions, one stored partition per day of the window."""
-        self.store.replace_days(self.plan.keyword_impressions, KEYWORD_IMPRESSIONS)
+        self.store.replace_days(self.plan.keyword_impressions, KEYWORD_IMPRESSIONS, days=self.config.window_days)
         return read_window(self.store.read(KEYWORD_IMPRESSIONS), self.config.window_start, self.config.bizdate)
 
     # ---- scores and roll-ups
