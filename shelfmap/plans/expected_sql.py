@@ -581,3 +581,35 @@ SELECT k.id, k.status,
        CAST(CASE WHEN k.status = 'ok' THEN k.depth END AS INTEGER) AS depth,
        CAST(n.cate_type AS INTEGER) AS stored_level
 FROM classified k JOIN nodes n ON n.id = k.id"""
+
+THRESHOLD_GRADES_SQL = "WITH profile AS (" + QUERY_CATEGORY_PROFILE_SQL + """),
+lists AS (
+  SELECT term_query, 'leaf' AS level, leaf_cate_score AS lst FROM profile
+  UNION ALL SELECT term_query, 'cate2', cate2_score FROM profile
+  UNION ALL SELECT term_query, 'cate1', cate1_score FROM profile
+),
+split_lists AS (SELECT term_query, level, string_split(coalesce(lst, ''), ',') AS parts FROM lists),
+exploded AS (
+  SELECT term_query, level, idx, string_split(trim(parts[idx]), ':') AS f
+  FROM (SELECT term_query, level, parts, unnest(range(1, len(parts) + 1)) AS idx FROM split_lists)
+),
+valid AS (
+  SELECT term_query, level, idx, f[1] AS cate_id, f[2] AS cate_name, round(TRY_CAST(f[3] AS DOUBLE), 4) AS wt_clk
+  FROM exploded
+  WHERE len(f) = 3 AND TRY_CAST(f[3] AS DOUBLE) IS NOT NULL AND NOT isnan(TRY_CAST(f[3] AS DOUBLE))
+),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY term_query, level ORDER BY idx) AS rnk FROM valid QUALIFY rnk <= 5
+),
+scored AS (
+  SELECT f.*,
+         CASE WHEN sum(wt_clk) OVER w <> 0 THEN wt_clk / sum(wt_clk) OVER w END AS share,
+         CASE WHEN max(wt_clk) OVER w = min(wt_clk) OVER w THEN 1.0
+              ELSE (wt_clk - min(wt_clk) OVER w) / (max(wt_clk) OVER w - min(wt_clk) OVER w) END AS nm_wt_clk
+  FROM firsts f
+  WINDOW w AS (PARTITION BY term_query, level)
+)
+SELECT term_query, level, CAST(rnk AS INTEGER) AS rank, cate_id, cate_name, wt_clk, share, nm_wt_clk,
+       CASE WHEN nm_wt_clk >= 0.6 OR share >= 0.7 THEN 'A' WHEN share >= 0.4 THEN 'B' ELSE 'C' END AS cat_lv,
+       CASE WHEN share >= 0.7 THEN 'Y' ELSE 'N' END AS is_peak
+FROM scored"""

@@ -43,3 +43,10 @@ def test_dictionary_rows(spark, request, which, query, sql, key):
     weights = got.columns[-1]
     assert got.where(f"{weights} = '' OR {weights} IS NULL").count() == 0
     assert_same(got.drop(weights), duck_frame(folder, sql), key)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_threshold_grades(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = Q.threshold_grade_profiles(spark, folder)
+    assert_same(got, duck_frame(folder, X.THRESHOLD_GRADES_SQL), ["term_query", "level", "rank"])
