@@ -306,7 +306,11 @@ def client_version_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hot_keyword_share(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 keywords with the most log rows in the window and their share of all rows."""
+    """The 20 keywords with the most log rows in the window and their share of all rows.
+
+    The window's row count is computed first (one number), so the ranking
+    needs no join with a one-row total.
+    """
     window = plan_for(spark, folder).log_window
     return reports.hot_keywords(window, window.count(), 20, DEFAULT)
 
