@@ -194,8 +194,7 @@ def test_tree_edge_cases(spark):
     assert tree[200].leaf_cate_name == "twenty" and tree[200].cate3_name == "-1"
 
 
-def test_tree_depth_flags_orphans_and_cycles(spark, scratch_dir):
-    spark.sparkContext.setCheckpointDir(scratch_dir)
+def test_tree_depth_flags_orphans_and_cycles(spark):
     rows = [(1, 0, 1), (2, 1, 2), (3, 2, 3), (4, 3, 4), (7, 99, 2), (8, 7, 3), (5, 6, 1), (6, 5, 1)]
     cat = spark.createDataFrame(rows, "id long, parent_id long, cate_type int")
     got = {r.id: (r.status, r.root_id, r.depth) for r in taxonomy.tree_depth(cat).collect()}
