@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +64,7 @@ class LineRuns:
         self.fanout = fanout
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.store = fresh_store(spark, "line-runs")
-        self.levels: list[list[str]] = [[]]
+        self.levels: list[list[DataFrame]] = [[]]
 
     def _write(self, rows: DataFrame, level: int) -> None:
         name = f"line_run_{uuid.uuid4().hex}"
@@ -70,37 +72,25 @@ class LineRuns:
         writer.option("path", self.store.path(name)).saveAsTable(name)
         while len(self.levels) <= level:
             self.levels.append([])
-        self.levels[level].append(name)
-
-    def _union(self, names: list[str]) -> DataFrame:
-        runs = [self.spark.table(name) for name in names]
-        out = runs[0]
-        for run in runs[1:]:
-            out = out.unionByName(run)
-        return out
+        self.levels[level].append(self.spark.table(name))
+        # Only the catalogue forgets the run; its files stay and are read from here on.
+        self.spark.sql(f"DROP TABLE {name}")
 
     def add(self, lines: DataFrame) -> None:
         """Adds a batch of (doc, high, low); its documents come after those of earlier batches."""
         new = lines.groupBy(*HASH).agg(F.min("doc").alias("first_doc"))
-        for name in [x for level in self.levels for x in level]:
-            new = new.join(self.spark.table(name), HASH, "left_anti")
+        for run in chain(*self.levels):
+            new = new.join(run, HASH, "left_anti")
         self._write(new, 0)
         level = 0
         while len(self.levels[level]) >= self.fanout:
             full, self.levels[level] = self.levels[level], []
             level += 1
-            self._write(self._union(full), level)
-            for name in full:
-                self.spark.sql(f"DROP TABLE {name}")
+            self._write(reduce(DataFrame.unionByName, full), level)
 
     def owners(self) -> DataFrame:
         """(high, low, first_doc): the first document of every line."""
-        return self.spark.read.parquet(*[self.store.path(x) for level in self.levels for x in level])
-
-    def close(self) -> None:
-        """Takes the runs out of the catalogue; their files stay."""
-        for name in [x for level in self.levels for x in level]:
-            self.spark.sql(f"DROP TABLE {name}")
+        return reduce(DataFrame.unionByName, chain(*self.levels))
 
 
 @F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]))
@@ -132,11 +122,9 @@ def repeated_lines(docs: DataFrame, batches: int = BATCHES, fanout: int = FANOUT
     for low, high in zip(edges, edges[1:]):
         batch = lines if low is None else lines.where(F.col("doc") > low)
         runs.add(batch if high is None else batch.where(F.col("doc") <= high))
-    owners = runs.owners()
-    runs.close()
     key = F.concat(*[F.unhex(F.lpad(F.hex(c), 16, "0")) for c in HASH])
     return (
-        lines.join(owners, HASH)
+        lines.join(runs.owners(), HASH)
         .where("doc > first_doc")
         .groupBy("doc")
         .agg(F.collect_list(key).alias("dropped"))

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmap.llm import bpe, line_dedup, mixing, quality_rules, site_quality, toxicity
+from shelfmap.llm import (
+    bpe,
+    jaccard_join,
+    language_model,
+    line_dedup,
+    mixing,
+    nearest,
+    quality_rules,
+    repeated_bytes,
+    site_quality,
+    toxicity,
+)
 from shelfmap.llm.tables import read_table
 
 
@@ -50,3 +61,25 @@ def site_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document from its text, its site and its section, and whether it is kept."""
     judged = site_quality.judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return judged.select("row.doc_id", "kept", "quality", "evidence", "section")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingles of every document and the smallest document that near-duplicate links lead to."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the n-grams of the whole corpus predict each document."""
+    return language_model.score(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.nearest(read_table(spark, folder, "embeddings"))
+
+
+def repeated_bytes_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats long strings found elsewhere, and the hash of the rest."""
+    cleaned = repeated_bytes.without_repeats(read_table(spark, folder, "documents"))
+    counts = ["doc_id", "n_bytes", "n_removed", F.size("starts").cast("long").alias("n_spans")]
+    return cleaned.select(*counts, F.sha2("kept", 256).alias("kept_sha256"))

@@ -48,7 +48,6 @@ def test_runs_are_merged_level_by_level(spark):
         runs.add(spark.range(k * 10, k * 10 + 15).selectExpr("id + 100 doc", "id high", "id low"))
     assert [len(x) for x in runs.levels] == [1, 0, 1]
     assert bag(runs.owners().select("high", "first_doc").collect()) == bag((k, k + 100) for k in range(55))
-    runs.close()
 
 
 def test_targets_fill_up_to_three_times_the_source(spark):
