@@ -46,7 +46,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """``(node, label)``: each node's component labelled by its smallest node.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -56,7 +56,7 @@ def connected_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = edges.select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     ).where(F.col("a") != F.col("b")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         step = _small_star(_large_star(current)).checkpoint()
         # Both are sets of distinct edges: equal sizes and one inclusion make them equal.
         changed = step.count() != current.count() or not step.exceptAll(current).isEmpty()
