@@ -19,9 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmap.llm.tables import in_small_batches
 from shelfmap.sources.store import fresh_store
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
 SENT_BYTES = 5
 # From texts and what is known of their block to distinct values, ascending, and the number of each.
 Ask = Callable[[pa.Array, bytes], tuple[np.ndarray, np.ndarray]]
@@ -51,6 +52,18 @@ def unpack(data: bytes) -> np.ndarray:
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
+def runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Successive batches in tables of at least ``size`` bytes; the last may be smaller."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.nbytes for x in held) >= size:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(x.num_rows for x in held):
+        yield pa.Table.from_batches(held)
+
+
 class Blocks:
     """The documents (doc_id, text) of a table in blocks on shared storage."""
 
@@ -61,16 +74,14 @@ class Blocks:
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             task, number = TaskContext.get().partitionId(), 0
-            for batch in batches:
-                texts = batch["text"].cast(pa.binary()).fill_null(b"")
-                ends = np.cumsum(pa.compute.binary_length(texts).to_numpy().astype(np.int64))
-                cuts = np.flatnonzero(np.diff(ends // block_bytes, append=-1)) + 1
-                for a, b in zip([0, *cuts[:-1]], cuts):
-                    lists = {c: pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), x.slice(a, b - a)) for c, x in (("ids", batch["doc_id"]), ("texts", texts))}
-                    yield pa.record_batch({"block": pa.array([(task << 32) + number], pa.int64()), **lists})
-                    number += 1
-
-        rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(gather, "block long, ids array<long>, texts array<binary>")
+            for rows in runs(batches, block_bytes):
+                texts = rows["text"].combine_chunks().cast(pa.binary()).fill_null(b"")
+                columns = {"ids": rows["doc_id"].combine_chunks(), "texts": texts}
+                lists = {c: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for c, x in columns.items()}
+                yield pa.record_batch({"block": pa.array([(task << 32) + number], pa.int64()), **lists})
+                number += 1
+
+        rows = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(gather, "block long, ids array<long>, texts array<binary>")
         writer = rows.write.option("compression", "zstd").option("path", fresh_store(self.spark, "llm").path("blocks"))
         writer.bucketBy(self.parts, "block").saveAsTable(name)
         self.table = self.spark.table(name)

@@ -27,9 +27,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmap.llm.tables import in_small_batches
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = "\0"
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 200_000
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -133,6 +135,7 @@ class WordBpe:
         known = self.chunks
         if len(known) > CACHED_CHUNKS:
             known.clear()
+        if len(self.apart) > CACHED_CHUNKS:
             self.apart.clear()
         words = text.split()
         for word in words:
@@ -166,7 +169,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmap.llm.tables import stored
+from shelfmap.llm.tables import in_small_batches, stored
 from shelfmap.llm.text import SPACES
 from shelfmap.sources.store import fresh_store
 
@@ -53,7 +53,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
             halves = np.frombuffer(b"".join(keys), ">i8").astype(np.int64).reshape(-1, 2)
             yield pa.record_batch({"doc": pa.array(ids, pa.int64()), "high": halves[:, 0], "low": halves[:, 1]})
 
-    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text").mapInArrow(lines, "doc long, high long, low long")
+    return in_small_batches(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text").mapInArrow(lines, "doc long, high long, low long")
 
 
 class LineRuns:

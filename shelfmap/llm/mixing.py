@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmap.llm.tables import stored
+from shelfmap.llm.tables import in_small_batches, stored
 from shelfmap.llm.text import slices, word_spans
 
 BUCKET_BITS = 12
@@ -117,7 +117,7 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
 def mix_plan(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(narrow rows doc_id, source, size, ticket; per-source thresholds) for ``docs``."""
     sized = stored(
-        docs.select("doc_id", "source", word_count("text").alias("size"), ticket(F.col("doc_id"), F.col("text")).alias("ticket")),
+        in_small_batches(docs).select("doc_id", "source", word_count("text").alias("size"), ticket(F.col("doc_id"), F.col("text")).alias("ticket")),
         "sizes",
     )
     return sized, thresholds(sized, source_targets(sized))

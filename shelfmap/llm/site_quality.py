@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmap.llm import linear
-from shelfmap.llm.tables import stored
+from shelfmap.llm.tables import in_small_batches, stored
 from shelfmap.llm.text import mix, slices, word_hashes, word_spans
 
 LEVELS = ("source", "lang")
@@ -58,7 +58,7 @@ def shape_features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarra
 
 def evidence(docs: DataFrame, labels: DataFrame, sample: int = linear.SAMPLE_ROWS):
     """A column function from text to the probability that it is good, fitted on ``labels.quality``."""
-    rows, features, quality = linear.labelled_sample(docs, labels, ["quality"], shape_features, sample)
+    rows, features, quality = linear.labelled_sample(in_small_batches(docs), labels, ["quality"], shape_features, sample)
     model = linear.fit(rows, features, quality[:, 0], np.zeros((len(quality), 0)))
 
     @F.arrow_udf(T.DoubleType())

@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmap.sources.store import ensure_checkpoint_dir, fresh_store
 
+ARROW_BATCH_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet`` on any file system that Spark reads."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with its session set to hand Python a few megabytes of rows at a time.
+
+    Rows that hold whole texts would otherwise fill an executor's memory outside the heap.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+    return docs
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` into a new folder on shared storage and reads it back.
 

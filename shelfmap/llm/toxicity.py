@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmap.llm import linear
+from shelfmap.llm.tables import in_small_batches
 from shelfmap.llm.text import LOWER, hash_spans, slices, word_spans
 
 FOLDS = 3
@@ -65,7 +66,7 @@ def predict(docs: DataFrame, labels: DataFrame, categories: list[str], sample: i
     models are fitted on at most ``sample`` labelled documents. Null and empty texts
     get the probability of a text without words; without labels all are one half.
     """
-    models = fit_chain(*linear.labelled_sample(docs, labels, categories, word_features, sample))
+    models = fit_chain(*linear.labelled_sample(in_small_batches(docs), labels, categories, word_features, sample))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
