@@ -86,7 +86,7 @@ def plain_int_id(c: Column | str) -> Column:
     ``'12.0'``, ``' 12'`` and ``'abc'`` give null and so match no catalogue id.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"\A[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def time_decay(ts: Column | str, config: RunConfig = DEFAULT) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Han characters are isolated by spaces first, so that the letter-or-digit
 # run pattern then yields them one by one.
 HAN_CHAR = r"(\p{IsHan})"
-WORD_RUN = r"[\p{L}\p{N}]+"
+WORD_RUN = r"\p{IsHan}|[\p{L}\p{N}]+"
 
 
 def term_tokens(text: Column | str) -> Column:

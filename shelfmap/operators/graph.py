@@ -89,7 +89,6 @@ def propagate_categories(
     seeds: DataFrame,
     restart: float = 0.5,
     tolerance: float = 1e-3,
-    max_rounds: int = 20,
 ) -> DataFrame:
     """Spreads level-1 category shares from seeded keywords over the click graph.
 
@@ -98,7 +97,9 @@ def propagate_categories(
     Each round, an item takes the click-weighted mean of its keywords'
     shares, and a keyword takes ``restart`` of its own seed plus the rest
     from the click-weighted mean of its items (a random walk with restart).
-    Unseeded keywords start empty and are filled by their neighbours.
+    Unseeded keywords start empty and are filled by their neighbours, damped
+    alike, so every round shrinks the changes by ``1 - restart`` at least.
+    At the end each keyword's shares are scaled to sum to 1.
     Category vectors are bounded by the number of level-1 categories.
     Stops when no share moves by more than ``tolerance``.
     """
@@ -108,9 +109,8 @@ def propagate_categories(
     seeded = seeds.select("key_word", "cate_id", F.col("share").alias("seed")).checkpoint()
     word_weight = word_weight.checkpoint()
     item_weight = item_weight.checkpoint()
-    has_seed = seeded.select("key_word").distinct().withColumn("has_seed", F.lit(True)).checkpoint()
     state = seeded.select("key_word", "cate_id", F.col("seed").alias("share"))
-    for _ in range(max_rounds):
+    while True:
         at_items = (
             state.join(edges, "key_word")
             .groupBy("item_id", "cate_id")
@@ -125,10 +125,10 @@ def propagate_categories(
             .join(word_weight, "key_word")
             .select("key_word", "cate_id", (F.col("sw") / F.col("wk")).alias("walk"))
         )
-        merged = spread.join(seeded, ["key_word", "cate_id"], "full").join(has_seed, "key_word", "left")
+        merged = spread.join(seeded, ["key_word", "cate_id"], "full")
         walk = F.coalesce("walk", F.lit(0.0))
         seed = F.coalesce("seed", F.lit(0.0))
-        share = F.when(F.col("has_seed").isNotNull(), F.lit(restart) * seed + F.lit(1 - restart) * walk).otherwise(walk)
+        share = F.lit(restart) * seed + F.lit(1 - restart) * walk
         new_state = merged.select("key_word", "cate_id", share.alias("share")).where(F.col("share") > 0).checkpoint()
         delta = (
             new_state.join(state.withColumnRenamed("share", "old"), ["key_word", "cate_id"], "full")

@@ -25,7 +25,7 @@ def _pipeline(smoothing: float) -> Pipeline:
     bigrams = NGram(n=2, inputCol="tokens", outputCol="pairs")
     bigram = HashingTF(inputCol="pairs", outputCol="tf2", numFeatures=FEATURE_BUCKETS)
     features = VectorAssembler(inputCols=["tf1", "tf2"], outputCol="features")
-    label = StringIndexer(inputCol="cate1_key", outputCol="label", stringOrderType="alphabetAsc")
+    label = StringIndexer(inputCol="cate1_key", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep")
     model = NaiveBayes(smoothing=smoothing, modelType="multinomial", featuresCol="features", labelCol="label")
     return Pipeline(stages=[unigram, bigrams, bigram, features, label, model])
 
@@ -41,7 +41,8 @@ def classify_queries(labelled: DataFrame, queries: DataFrame, smoothing: float =
     Returns the predictions ``(term_query, cate1_id, probability)`` of a model
     trained on every labelled query, and the held-out quality of a model
     trained on the non-held-out part: ``accuracy``, ``majority_rate`` and
-    ``labelled``.
+    ``labelled``. A held-out query whose category no other query has counts as
+    a miss.
     """
     data = _with_tokens(labelled.withColumn("cate1_key", F.col("cate1_id").cast("string"))).persist()
     train = data.where(~held_out(F.col("term_query")))
@@ -67,7 +68,7 @@ def classify_queries(labelled: DataFrame, queries: DataFrame, smoothing: float =
     out = predicted.select(
         "term_query",
         label_of.cast("bigint").alias("cate1_id"),
-        F.array_max(vector_to_array("probability")).alias("probability"),
+        F.array_max(vector_to_array("probability")).alias("probability", metadata=quality),
     )
     data.unpersist()
     return out, quality

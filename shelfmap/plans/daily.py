@@ -86,11 +86,16 @@ class DailyJobs:
         if missing:
             rows = rows_for_days(missing)
             staging = self.store.path(f"_export/{table}/{self.config.bizdate}")
-            export_tsv(rows, staging, terms.dictionary_columns(kind), partition_by="pt", partitions=len(missing))
+            export_tsv(rows, staging, terms.dictionary_columns(kind), partition_by="pt")
             reloaded = load_tsv(self.spark, staging, terms.dictionary_columns(kind))
-            reloaded = reloaded.withColumn("pt", F.col("pt").cast("bigint")).where(F.col("pt").isin(missing))
-            self.store.replace_days(reloaded, table, days=len(missing))
+            # Without any row there are no day folders, and so no day column.
+            if "pt" in reloaded.columns:
+                reloaded = reloaded.withColumn("pt", F.col("pt").cast("bigint")).where(F.col("pt").isin(missing))
+                self.store.replace_days(reloaded, table)
             self.store.mark_built(table, missing)
+        if not self.store.exists(table):
+            columns = ", ".join(f"{c} string" for c in terms.dictionary_columns(kind))
+            return self.spark.createDataFrame([], f"pt long, {columns}")
         return self.stored_dictionary(table)
 
     def stored_dictionary(self, table: str) -> DataFrame:
@@ -138,7 +143,7 @@ class DailyJobs:
 
     def keyword_impressions(self) -> DataFrame:
         """Per-day keyword impressions, one stored partition per day of the window."""
-        self.store.replace_days(self.plan.keyword_impressions, KEYWORD_IMPRESSIONS, days=self.config.window_days)
+        self.store.replace_days(self.plan.keyword_impressions, KEYWORD_IMPRESSIONS)
         return read_window(self.store.read(KEYWORD_IMPRESSIONS), self.config.window_start, self.config.bizdate)
 
     # ---- scores and roll-ups

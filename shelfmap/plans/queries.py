@@ -8,8 +8,6 @@ the run day and constants of ``shelfmap.config.DEFAULT``.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +34,6 @@ from shelfmap.sources.tables import INPUT_TABLES, Inputs
 from shelfmap.streaming import jobs as stream_jobs
 from shelfmap.streaming.ledger import Ledger
 
-LOG = logging.getLogger(__name__)
-
-
 def plan_for(spark: SparkSession, folder: str) -> DailyPlan:
     return DailyPlan(Inputs(spark, folder), DEFAULT)
 
@@ -409,10 +404,12 @@ def _classifier(spark: SparkSession, folder: str):
 
 
 def query_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted level-1 category for every searched query, learned from click-graded queries."""
-    predictions, quality = _classifier(spark, folder)
-    LOG.info("query category classifier: %s", quality)
-    return predictions
+    """Predicted level-1 category for every searched query, learned from click-graded queries.
+
+    The metadata of the column ``probability`` holds the held-out accuracy and the
+    majority-label rate.
+    """
+    return _classifier(spark, folder)[0]
 
 
 def query_category_classifier_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,18 +108,14 @@ class Store:
         earlier = [d for d in self.days(table, column) if d < day]
         return earlier[-1] if earlier else None
 
-    def replace_days(self, df: DataFrame, table: str, days: int | None = None) -> None:
+    def replace_days(self, df: DataFrame, table: str) -> None:
         """Replace exactly the ``pt`` partitions present in ``df``, leaving the others.
 
-        With ``days`` (how many days ``df`` holds), rows are first clustered
-        into that many hash partitions by day, so each day is written by one
-        task as one file and the days are written in parallel; an explicit
-        count is kept as is by adaptive execution.
+        Rows are first dealt out by day in tasks of even size: small days share
+        a task and a large one is written by several.
         """
-        if days:
-            df = df.repartition(days, "pt")
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", "pt").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("pt")
             .parquet(self.path(table))
@@ -140,16 +136,3 @@ class Store:
         """Days of ``days`` that a dated table neither holds nor has marked as built."""
         have = set(self.days(table)) | set(self.days(self.built_table(table)))
         return [d for d in days if d not in have]
-
-
-def days_frame(spark: SparkSession, first: int, last: int) -> DataFrame:
-    """One row per ``yyyyMMdd`` day from first to last, built by Spark."""
-    return spark.range(1).select(
-        F.explode(
-            F.sequence(
-                F.to_date(F.lit(str(first)), "yyyyMMdd"),
-                F.to_date(F.lit(str(last)), "yyyyMMdd"),
-            )
-        ).alias("d")
-    ).select(F.date_format("d", "yyyyMMdd").cast("bigint").alias("pt"))
-

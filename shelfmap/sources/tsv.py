@@ -12,18 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def export_tsv(
-    df: DataFrame, path: str, columns: list[str], partition_by: str | None = None, partitions: int | None = None
-) -> None:
+def export_tsv(df: DataFrame, path: str, columns: list[str], partition_by: str | None = None) -> None:
     """Write ``columns`` as tab-joined text lines; ``partition_by`` becomes folders.
 
-    ``partitions`` (the number of folder values) clusters rows by folder
-    first, so each folder is one file written by one task.
+    Rows are first dealt out by folder in tasks of even size: small folders
+    share a task and a large one is written by several.
     """
     line = F.concat_ws("\t", *[F.col(c).cast("string") for c in columns]).alias("value")
     out = df.select(line, F.col(partition_by)) if partition_by else df.select(line)
-    if partition_by and partitions:
-        out = out.repartition(partitions, partition_by)
+    if partition_by:
+        out = out.hint("rebalance", partition_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)

@@ -177,8 +177,9 @@ def search_sessions(
     The state is the ledger of per-(visitor, slot) summaries, far smaller
     than the events.  Events arrive at most ``lateness_ms`` older than the
     newest event seen, so a session that ended more than ``gap_ms`` before
-    that watermark is final and is emitted.  When the available input is
-    processed, the sessions still open are emitted too.
+    that watermark is final and is emitted.  Sessions still open when the
+    available input is processed are returned as they stand, but not recorded
+    as emitted: a later run on the same ledger may extend or merge them.
     """
 
     word_schema = T.StructType(
@@ -233,9 +234,8 @@ def search_sessions(
         found.unpersist()
 
     run_to_end(table_stream(spark, folder, "search_log", max_files), handle, ledger.checkpoint_location("sessions"))
-    rest = sessions_of(None).join(emitted(), ["raw_uid", "session_start"], "left_anti")
-    ledger.write(rest, "emitted", "end")
-    return emitted().select("raw_uid", "session_start", "session_end", "events", "clicks", "keywords")
+    still_open = sessions_of(None).join(emitted(), ["raw_uid", "session_start"], "left_anti")
+    return emitted().unionByName(still_open, allowMissingColumns=True).select("raw_uid", "session_start", "session_end", "events", "clicks", "keywords")
 
 
 def profile_upserts(

@@ -123,3 +123,26 @@ def test_served_state_carries_over_to_the_next_day(spark, small_dir, scratch_dir
             assert after.loc[row.rowkey, "cate_info"] == row.cate_info
     assert set(after.index) == set(state["rowkey"]) | set(published["rowkey"])
     assert_same(first.served_state(), state, ["rowkey"])
+
+
+def test_days_without_searches_are_built_as_empty(spark, small_dir, scratch_dir):
+    """The log holds no rows of the year before, so neither the first nor the second run finds any."""
+    store = Store(spark, scratch_dir)
+    for day in (20250101, 20250102):
+        config = RunConfig(bizdate=day)
+        assert DailyJobs(spark, Inputs(spark, small_dir), store, config).query_dictionary().isEmpty()
+        assert store.missing_days("query_dictionary", config.window_days_list()) == []
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch_dir):
+    store = Store(spark, scratch_dir)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("uuid() AS text", "if(id < 190000, 20260101, 20260102) AS pt")
+        store.replace_days(rows, "days")
+    finally:
+        spark.conf.set(size, before)
+    files = store.read("days").where("pt = 20260101").select("_metadata.file_path").distinct().count()
+    assert files > 1 and store.read("days").count() == 200_000

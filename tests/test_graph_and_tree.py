@@ -7,6 +7,7 @@ import collections
 import pandas as pd
 
 from compare import duck_frame
+from shelfmap.operators import graph
 from shelfmap.plans import expected_sql as X
 from shelfmap.plans import queries as Q
 
@@ -79,3 +80,16 @@ def test_tree_depth_matches_recursive_sql(spark, odd_dir):
     from compare import assert_same
 
     assert_same(Q.category_tree_depth(spark, odd_dir), duck_frame(odd_dir, X.CATEGORY_TREE_DEPTH_SQL), ["id"])
+
+
+def test_keyword_without_scores_gets_its_neighbours_category(spark):
+    """A made-up chain of keywords and items with a seed at one end."""
+    scores = spark.createDataFrame([(f"w{k + d}", f"i{k}", 1.0) for k in range(4) for d in (0, 1)], "key_word string, item_id string, click_score double")
+    seeds = spark.createDataFrame([("w0", 7, 1.0)], "key_word string, cate_id long, share double")
+    rows = graph.propagate_categories(scores, seeds, tolerance=1e-6).collect()
+    assert {(r["key_word"], r["cate_id"], round(r["share"], 9)) for r in rows} == {(f"w{k}", 7, 1.0) for k in range(5)}
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    assert {r["label"] for r in graph.connected_labels(edges).collect()} == {0}

@@ -92,6 +92,16 @@ def test_restart_neither_loses_nor_double_counts(spark, mid_dir, tmp_path, scrat
     assert_same(again, want, ["pt", "key_word"])
 
 
+def test_resumed_sessions_equal_one_run(spark, mid_dir, tmp_path, scratch_dir):
+    """A stop in the middle leaves sessions open that later and late events extend."""
+    half = split_log(spark, mid_dir, str(tmp_path), pieces=4, in_load_order=True, upto=2)
+    ledger = Ledger(spark, scratch_dir)
+    jobs.search_sessions(spark, half, ledger, DEFAULT, max_files=1)
+    split_log(spark, mid_dir, str(tmp_path), pieces=4, in_load_order=True)
+    got = jobs.search_sessions(spark, half, ledger, DEFAULT, max_files=1)
+    assert_same(got, Q.visitor_search_sessions(spark, mid_dir).toPandas(), ["raw_uid", "session_start"])
+
+
 def test_replayed_upserts_change_nothing(spark, small_dir, tmp_path, scratch_dir):
     store = Store(spark, str(tmp_path / "store"))
     day_jobs = DailyJobs(spark, Inputs(spark, small_dir), store, DEFAULT)
