@@ -42,16 +42,29 @@ class Counted:
 
 
 def pack(values: np.ndarray, bits: int) -> bytes:
-    """The 40 bits of each value that follow the first ``bits``."""
-    return np.ascontiguousarray((values << np.uint64(bits)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]).tobytes()
+    """The 40 bits of each value that follow the first ``bits``.
+
+    All first bytes come first, then all second ones: alike bytes lie together, so that
+    the shuffle compresses them.
+    """
+    return (values << np.uint64(bits)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].T.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
     wide = np.zeros((len(data) // SENT_BYTES, 8), np.uint8)
-    wide[:, 8 - SENT_BYTES :] = np.frombuffer(data, np.uint8).reshape(-1, SENT_BYTES)
+    wide[:, 8 - SENT_BYTES :] = np.frombuffer(data, np.uint8).reshape(SENT_BYTES, -1).T
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts as 32-bit numbers, in the same order of bytes."""
+    return counts.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Successive batches in tables of at least ``size`` bytes; the last may be smaller."""
     held: list[pa.RecordBatch] = []
@@ -107,21 +120,21 @@ class Blocks:
                             "part": pa.array([p for p, _, _ in spans], pa.int32()),
                             "block": pa.array([block.as_py()] * len(spans), pa.int64()),
                             "found": pa.array([pack(values[a:b], bits) for _, a, b in spans], pa.binary()),
-                            "counts": pa.array([counts[a:b].astype(np.int32).tobytes() for _, a, b in spans], pa.binary()),
+                            "counts": pa.array([pack_counts(counts[a:b]) for _, a, b in spans], pa.binary()),
                         }
                     )
 
         def add_up(table: pa.Table) -> pa.Table:
             found = [unpack(x.as_py()) for x in table["found"]]
-            counts = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in table["counts"]])
+            counts = np.concatenate([unpack_counts(x.as_py()) for x in table["counts"]])
             _, place = np.unique(np.concatenate(found), return_inverse=True)
             totals = np.minimum(np.bincount(place, counts)[place], 2**31 - 1).astype(np.int32)
             cuts = np.cumsum([len(x) for x in found])[:-1]
-            return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array([x.tobytes() for x in np.split(totals, cuts)], pa.binary())})
+            return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array([pack_counts(x) for x in np.split(totals, cuts)], pa.binary())})
 
         def finish(own: pa.Table, answers: pa.Table) -> pa.Table:
             answers = answers.sort_by("part")
-            totals = np.frombuffer(b"".join(answers["totals"].to_pylist()), np.int32)
+            totals = np.concatenate([np.zeros(0, np.int32), *map(unpack_counts, answers["totals"].to_pylist())])
             out = []
             for k in range(own.num_rows):
                 texts, about = own["texts"][k].values, known_of(own, k)
