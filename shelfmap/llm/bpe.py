@@ -16,13 +16,14 @@ import json
 import os
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,18 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+class Remembered(dict):
+    """Results of ``make`` by argument."""
+
+    def __init__(self, make: Callable):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key):
+        self[key] = value = self.make(key)
+        return value
+
+
 class WordBpe:
     """Encodes white-space separated chunks of text; remembers recent ones."""
 
@@ -54,7 +67,6 @@ class WordBpe:
         model = spec["model"]
         suffix = model["end_of_word_suffix"]
         vocabulary = model["vocab"]
-        self.tokens = {i: t for t, i in vocabulary.items()} | {x["id"]: x["content"] for x in spec["added_tokens"]}
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
@@ -73,7 +85,7 @@ class WordBpe:
             self.automaton.add_word(text + END * ends, (len(text), i))
         self.automaton.make_automaton()
         self.apart: dict[tuple[int, int], bool] = {}
-        self.chunks: dict[bytes, tuple[int, ...]] = {}
+        self.chunks = Remembered(self.encode_chunk)
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether the text of two neighbouring tokens encodes to just these two.
@@ -132,16 +144,11 @@ class WordBpe:
         return tuple(ids)
 
     def encode(self, text: bytes) -> Iterator[int]:
-        known = self.chunks
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
+        if len(self.chunks) > CACHED_CHUNKS:
+            self.chunks.clear()
         if len(self.apart) > CACHED_CHUNKS:
             self.apart.clear()
-        words = text.split()
-        for word in words:
-            if word not in known:
-                known[word] = self.encode_chunk(word)
-        return chain.from_iterable(map(known.__getitem__, words))
+        return chain.from_iterable(map(self.chunks.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
@@ -175,11 +182,14 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
     """``encoded`` with ``text``: the tokens of ``ids`` as written in the vocabulary, one space apart."""
     with open(path or tokenizer_path(), encoding="utf-8") as file:
-        source = encoded.sparkSession.sparkContext.broadcast(file.read())
+        spec = json.load(file)
+    names = {i: t for t, i in spec["model"]["vocab"].items()} | {x["id"]: x["content"] for x in spec["added_tokens"]}
+    tokens = encoded.sparkSession.sparkContext.broadcast([names.get(i, "") for i in range(max(names) + 1)])
 
     @F.arrow_udf("string")
     def words(lists: pa.Array) -> pa.Array:
-        token = load(source.value).tokens.__getitem__
-        return pa.array([" ".join(map(token, ids.values.to_numpy().tolist())) for ids in lists], pa.string())
+        found = pa.array(tokens.value, pa.string()).take(lists.flatten())
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found), " ")
 
     return encoded.withColumn("text", words("ids"))
