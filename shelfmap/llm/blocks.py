@@ -40,19 +40,18 @@ class Counted:
     totals: np.ndarray
 
 
-
-def pack(values: np.ndarray, bits: int) -> bytes:
-    """The 40 bits of each value that follow the first ``bits``.
+def pack(values: np.ndarray, bits: int, size: int = SENT_BYTES) -> bytes:
+    """The ``size`` bytes of each value that follow its first ``bits`` bits.
 
     All first bytes come first, then all second ones: alike bytes lie together, so that
     the shuffle compresses them.
     """
-    return (values << np.uint64(bits)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].T.tobytes()
+    return (values << np.uint64(bits)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
 
 
-def unpack(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // SENT_BYTES, 8), np.uint8)
-    wide[:, 8 - SENT_BYTES :] = np.frombuffer(data, np.uint8).reshape(SENT_BYTES, -1).T
+def unpack(data: bytes, size: int = SENT_BYTES) -> np.ndarray:
+    wide = np.zeros((len(data) // size, 8), np.uint8)
+    wide[:, 8 - size :] = np.frombuffer(data, np.uint8).reshape(size, -1).T
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
@@ -101,10 +100,12 @@ class Blocks:
         # Only the catalogue forgets the table; its files stay, and ``self.table`` reads them.
         self.spark.sql(f"DROP TABLE {name}")
 
-    def counted(self, ask: Ask, answer: Callable[[Counted], Iterator[pa.RecordBatch]], schema: str, known: DataFrame | None = None) -> DataFrame:
+    def counted(self, ask: Ask, answer: Callable[[Counted], Iterator[pa.RecordBatch]], schema: str, known: DataFrame | None = None, sent_bytes: int = SENT_BYTES) -> DataFrame:
         """What ``answer`` makes of each block and the counts of the values that ``ask`` gives for it.
 
         ``known`` may hold (block, known), something about each block for both to use.
+        ``sent_bytes`` says how many bytes tell the values of a part from one another: more
+        where two values taken for one would change the result and not just its cost.
         """
         bits = max(1, (2 * self.parts - 1).bit_length())
         blocks = self.table if known is None else self.table.join(known, "block", "left")
@@ -119,13 +120,13 @@ class Blocks:
                         {
                             "part": pa.array([p for p, _, _ in spans], pa.int32()),
                             "block": pa.array([block.as_py()] * len(spans), pa.int64()),
-                            "found": pa.array([pack(values[a:b], bits) for _, a, b in spans], pa.binary()),
+                            "found": pa.array([pack(values[a:b], bits, sent_bytes) for _, a, b in spans], pa.binary()),
                             "counts": pa.array([pack_counts(counts[a:b]) for _, a, b in spans], pa.binary()),
                         }
                     )
 
         def add_up(table: pa.Table) -> pa.Table:
-            found = [unpack(x.as_py()) for x in table["found"]]
+            found = [unpack(x.as_py(), sent_bytes) for x in table["found"]]
             counts = np.concatenate([unpack_counts(x.as_py()) for x in table["counts"]])
             _, place = np.unique(np.concatenate(found), return_inverse=True)
             totals = np.minimum(np.bincount(place, counts)[place], 2**31 - 1).astype(np.int32)

@@ -22,6 +22,8 @@ from shelfmap.llm.text import hash_spans, mix, slices
 
 LENGTH = 400
 GRAM = 100
+# Of a refined bucket: two windows taken for one would remove text that is not repeated.
+BUCKET_BYTES = 6
 SCHEMA = "doc_id long, n_bytes long, n_removed long, starts array<long>, ends array<long>, kept binary"
 
 
@@ -113,4 +115,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": found.ids.slice(row, len(offsets) - 1), **{c: pa.array(x, kind) for (c, x), kind in zip(out.items(), kinds)}})
 
     known = stored(blocks.counted(first_buckets, shared, "block long, known binary"), "repeated_grams")
-    return blocks.counted(last_buckets, cut_out, SCHEMA, known)
+    return blocks.counted(last_buckets, cut_out, SCHEMA, known, BUCKET_BYTES)
