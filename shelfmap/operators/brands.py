@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmap.functions.columns import encode_row_key, valid_rows
-from shelfmap.functions.sizing import broadcast_if_small
 from shelfmap.operators.profiles import pack_profiles
 
 
@@ -32,7 +31,7 @@ def brand_product_counts(item: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     active = valid_rows(item, ["id", "product_id", "cid", "brand"], active_only=True)
     counts = active.groupBy("brand", "cid").agg(F.count_distinct("product_id").alias("prod_num"))
-    joined = counts.join(broadcast_if_small(aliases), counts.brand == aliases.brand_id)
+    joined = counts.join(aliases, counts.brand == aliases.brand_id)
     return joined.select("brand_id", "brand_name", F.col("cid").alias("leaf_cate_id"), "prod_num")
 
 
@@ -43,7 +42,7 @@ def brand_category_levels(counts: DataFrame, tree: DataFrame) -> DataFrame:
     so brands sharing an alias give separate entries; level 2 (sentinel
     kept) and level 1 sum the counts.
     """
-    joined = counts.join(broadcast_if_small(tree), "leaf_cate_id")
+    joined = counts.join(tree, "leaf_cate_id")
     leaf = joined.select(
         "brand_name",
         F.lit("leaf").alias("level"),

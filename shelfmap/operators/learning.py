@@ -79,14 +79,17 @@ def daily_keyword_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("key_word", "pt").agg(F.count(F.lit(1)).alias("clicks"))
 
 
-def forecast_next_day(daily: DataFrame, last_day: int, alpha: float = 0.3, horizon_days: int = 180) -> DataFrame:
+def forecast_next_day(
+    daily: DataFrame, last_day: int, alpha: float = 0.3, horizon_days: int = 180, weekday_range: tuple[float, float] = (0.5, 2.0)
+) -> DataFrame:
     """Next-day click forecast per keyword by exponential smoothing over the daily history.
 
     Days without clicks count as zero.  The smoothed level of a series with
     zeros is a weighted sum of its non-zero days, ``alpha * (1 - alpha)^age``
     for a day ``age`` days before ``last_day``, so it is
     one aggregation over the sparse (keyword, day) rows with no calendar
-    fill.  A weekday factor from the last four weeks scales the level.
+    fill.  A weekday factor from the last four weeks scales the level. It is held within
+    ``weekday_range``, as four days of a rare keyword say little about the weekday.
     """
     age = F.datediff(pt_date(F.lit(last_day)), pt_date("pt"))
     rows = daily.withColumn("age", age).where((F.col("age") >= 0) & (F.col("age") < horizon_days))
@@ -101,7 +104,7 @@ def forecast_next_day(daily: DataFrame, last_day: int, alpha: float = 0.3, horiz
         F.sum(F.when(F.col("age") == 0, F.col("clicks")).otherwise(0)).alias("last_day"),
     )
     weekday_factor = F.when(F.col("last_28") > 0, (F.col("same_weekday_28") / F.lit(4.0)) / (F.col("last_28") / F.lit(28.0))).otherwise(1.0)
-    factor = F.least(F.greatest(weekday_factor, F.lit(0.5)), F.lit(2.0))
+    factor = F.least(F.greatest(weekday_factor, F.lit(weekday_range[0])), F.lit(weekday_range[1]))
     return per_word.select(
         "key_word",
         F.lit(last_day).cast("bigint").alias("last_pt"),

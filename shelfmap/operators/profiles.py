@@ -24,12 +24,13 @@ def entry_text(cate_id: Column, name: Column, score_text: Column) -> Column:
 def packed_level(level: str, score_text: Column) -> Column:
     """Aggregate: the packed list of one level, or null when the key has none.
 
-    Entries sort by score descending, then by numeric id ascending.
+    Entries sort by the score as written, descending, then by numeric id
+    ascending, so the order of summation never shows in the list.
     """
     entry = F.when(
         F.col("level") == level,
         F.struct(
-            (-F.col("score")).alias("neg_score"),
+            (-score_text.cast("decimal(38,4)")).alias("neg_score"),
             F.col("cate_id").alias("cate_id"),
             entry_text(F.col("cate_id"), F.col("cate_name"), score_text).alias("text"),
         ),

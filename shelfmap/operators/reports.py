@@ -33,7 +33,6 @@ from shelfmap.functions.columns import (
     time_decay,
     visitor_id,
 )
-from shelfmap.functions.sizing import broadcast_if_small
 from shelfmap.operators.scoring import catalogue_items
 
 
@@ -85,7 +84,7 @@ def mapped_clicks(clicks: DataFrame, item_day: DataFrame, tree: DataFrame) -> Da
     """Clicks whose item maps to a leaf of the tree, with the leaf's level-1 category."""
     items = catalogue_items(item_day)
     leaves = tree.select(F.col("leaf_cate_id").alias("cid"), "cate1_id", "cate1_name")
-    return clicks.withColumn("item_key", plain_int_id("item_id")).join(items, "item_key").join(broadcast_if_small(leaves), "cid")
+    return clicks.withColumn("item_key", plain_int_id("item_id")).join(items, "item_key").join(leaves, "cid")
 
 
 def category_daily_clicks(clicks: DataFrame, item_day: DataFrame, tree: DataFrame) -> DataFrame:
@@ -127,7 +126,7 @@ def click_coverage(
     flagged = (
         scored.join(items, "item_key", "left")
         .join(words, "key_word", "left")
-        .join(broadcast_if_small(leaves), "cid", "left")
+        .join(leaves, "cid", "left")
     )
     at_item = F.col("_item").isNotNull()
     at_word = at_item & F.col("_word").isNotNull()
@@ -164,9 +163,9 @@ def unmapped_items(item_day: DataFrame, tree: DataFrame, category_day: DataFrame
     known = category_day.select(F.col("id").alias("cid")).where(F.col("cid").isNotNull()).distinct().withColumn("_known", F.lit(True))
     items = item_day.where(F.col("id").isNotNull())
     joined = (
-        items.join(broadcast_if_small(leaves), "cid", "left")
-        .join(broadcast_if_small(inner), "cid", "left")
-        .join(broadcast_if_small(known), "cid", "left")
+        items.join(leaves, "cid", "left")
+        .join(inner, "cid", "left")
+        .join(known, "cid", "left")
     )
     reason = (
         F.when(F.col("cid").isNull() | (F.col("cid") <= 0), F.lit("no_cid"))

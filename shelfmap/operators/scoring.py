@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfmap.config import DEFAULT, RunConfig
 from shelfmap.functions.columns import plain_int_id, time_decay, valid_rows
-from shelfmap.functions.sizing import broadcast_if_small
 from shelfmap.operators.taxonomy import tree_levels
 
 
@@ -91,7 +90,7 @@ def query_category_rollup(category_scores: DataFrame, tree: DataFrame) -> DataFr
     """
     per_cid = category_scores.groupBy("term_query", "cid").agg(F.sum("click_score").alias("click_score"))
     levels = tree_levels(tree)
-    joined = per_cid.join(broadcast_if_small(levels), per_cid.cid == levels.leaf_cate_id)
+    joined = per_cid.join(levels, per_cid.cid == levels.leaf_cate_id)
     return joined.groupBy("term_query", "level", "cate_id").agg(
         F.first("cate_name", ignorenulls=True).alias("cate_name"),
         F.sum("click_score").alias("click_score"),

@@ -12,13 +12,12 @@ one task, so sessions are built in two aggregation steps instead:
    ``gap_ms``.  A visitor has at most one summary per slot, so this window
    is bounded by the length of the time range, not by traffic.
 
-Distinct keywords are counted from (visitor, slot, keyword) triples joined
-to the session of their slot.
+A slot also keeps its distinct keywords, so the log is read and shuffled once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmap.config import CLICK_EVENT, IMPRESSION_EVENT
@@ -34,13 +33,14 @@ def search_events(log: DataFrame) -> DataFrame:
     ).select("raw_uid", "ts", "key_word", (F.col("event_type") == CLICK_EVENT).alias("is_click"))
 
 
-def slot_summaries(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Per (visitor, slot): first and last time, events and clicks."""
+def slot_summaries(events: DataFrame, gap_ms: int = SESSION_GAP_MS, *more: Column) -> DataFrame:
+    """Per (visitor, slot): first and last time, events, clicks and any ``more`` aggregates."""
     return events.groupBy("raw_uid", F.floor(F.col("ts") / F.lit(gap_ms)).alias("slot")).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("events"),
         F.count_if("is_click").alias("clicks"),
+        *more,
     )
 
 
@@ -57,19 +57,13 @@ def assign_sessions(slots: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
 
 def sessions_from_events(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """``(raw_uid, session_start, session_end, events, clicks, keywords)`` per session."""
-    slots = assign_sessions(slot_summaries(events, gap_ms), gap_ms)
-    per_session = slots.groupBy("raw_uid", "session_start").agg(
-        F.max("last_ts").alias("session_end"),
-        F.sum("events").cast("bigint").alias("events"),
-        F.sum("clicks").cast("bigint").alias("clicks"),
-    )
-    words = events.select("raw_uid", F.floor(F.col("ts") / F.lit(gap_ms)).alias("slot"), "key_word").distinct()
-    slot_session = slots.select("raw_uid", "slot", "session_start")
-    keyword_counts = (
-        words.join(slot_session, ["raw_uid", "slot"])
-        .groupBy("raw_uid", "session_start")
-        .agg(F.count_distinct("key_word").alias("keywords"))
-    )
-    return per_session.join(keyword_counts, ["raw_uid", "session_start"]).select(
-        "raw_uid", "session_start", "session_end", "events", "clicks", "keywords"
+    slots = assign_sessions(slot_summaries(events, gap_ms, F.collect_set("key_word").alias("words")), gap_ms)
+    rows = slots.select("raw_uid", "session_start", "last_ts", "events", "clicks", F.posexplode("words").alias("place", "key_word"))
+
+    def once(column: str) -> Column:
+        """Sum over slots, each of which now has a row for every keyword."""
+        return F.sum(F.when(F.col("place") == 0, F.col(column)).otherwise(0)).cast("bigint").alias(column)
+
+    return rows.groupBy("raw_uid", "session_start").agg(
+        F.max("last_ts").alias("session_end"), once("events"), once("clicks"), F.count_distinct("key_word").alias("keywords")
     )

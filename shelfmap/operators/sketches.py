@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +23,20 @@ def keyword_visitors_estimate(impressions: DataFrame, lg_nominal_entries: int =
     )
 
 
-def heavy_hitters(words: DataFrame, report_share: float = 0.0075, tracked: int = 10_000, listed: int = 400) -> DataFrame:
+def heavy_hitters(words: DataFrame, report_share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
     """Keywords whose estimated rows reach ``report_share`` of all rows, in one pass.
 
     ``words`` has one row per log row with its keyword, null where it has
     none.  A single aggregation computes the row count and ``approx_top_k``,
     a frequent-items sketch that tracks at most ``tracked`` keywords per
     partial aggregate and merges map-side; its count error is about
-    ``3.5 / tracked`` of all rows.  ``listed`` bounds how many top keywords
-    the sketch reports, comfortably above the ``1 / report_share`` keywords
-    that can reach the share.  Rows without a keyword count in the total only.
+    ``3.5 / tracked`` of all rows.  At most ``1 / report_share`` keywords can
+    reach the share; the sketch reports three times as many, as estimates may
+    be too high.  Rows without a keyword count in the total only.
     """
+    listed = math.ceil(3 / report_share)
+    if listed >= tracked:
+        raise ValueError(f"report_share {report_share} needs more than {listed} tracked keywords")
     summary = words.agg(
         F.call_function("approx_top_k", F.col("key_word"), F.lit(listed + 1), F.lit(tracked)).alias("top"),
         F.count(F.lit(1)).alias("total"),

@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmap.functions.sizing import broadcast_if_small
 
 ABSENT_ID = 0
 ABSENT_NAME = "-1"
@@ -35,12 +34,8 @@ def flatten_categories(category: DataFrame) -> DataFrame:
     absent levels hold id 0 and name ``'-1'``, as does a null level-2 or
     level-3 name.  The leaf name is the first non-null of level 3, level 2
     and root.  Deeper nodes and nodes whose parent is missing appear nowhere.
-    The tree is a small dimension: these joins are broadcast once a bounded
-    count confirms it.
     """
     nodes = category.where(F.col("id").isNotNull() & (F.col("id") > 0)).select("id", "name", "parent_id")
-    # One size check covers both child levels, which are projections of the same nodes.
-    small = broadcast_if_small(nodes) is not nodes
     roots = nodes.where(is_root()).select(F.col("id").alias("cate1_id"), F.col("name").alias("cate1_name"))
     level2 = nodes.select(
         F.col("id").alias("cate2_id"), F.col("name").alias("_name2"), F.col("parent_id").alias("_parent2")
@@ -48,8 +43,6 @@ def flatten_categories(category: DataFrame) -> DataFrame:
     level3 = nodes.select(
         F.col("id").alias("cate3_id"), F.col("name").alias("_name3"), F.col("parent_id").alias("_parent3")
     )
-    if small:
-        level2, level3 = F.broadcast(level2), F.broadcast(level3)
     paths = roots.join(level2, F.col("_parent2") == F.col("cate1_id"), "left").join(
         level3, F.col("_parent3") == F.col("cate2_id"), "left"
     )

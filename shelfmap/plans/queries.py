@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfmap.config import DEFAULT
 from shelfmap.functions.columns import search_keyword
-from shelfmap.functions.sizing import broadcast_if_small
 from shelfmap.operators import (
     brands,
     events,
@@ -361,7 +360,7 @@ def click_graph_category_propagation(spark: SparkSession, folder: str) -> DataFr
     ensure_checkpoint_dir(spark)
     plan = plan_for(spark, folder)
     tree = plan.tree.select(F.col("leaf_cate_id").alias("cid"), F.col("cate1_id").alias("cate_id"))
-    seeded = plan.keyword_category_scores.join(broadcast_if_small(tree), "cid").groupBy("key_word", "cate_id").agg(
+    seeded = plan.keyword_category_scores.join(tree, "cid").groupBy("key_word", "cate_id").agg(
         F.sum("click_score").alias("s")
     )
     seeds = seeded.withColumn("share", F.col("s") / F.sum("s").over(Window.partitionBy("key_word"))).drop("s")
@@ -398,7 +397,7 @@ def _classifier(spark: SparkSession, folder: str):
     labelled = plan.leaf_intent.where(F.col("wt_clk").isNotNull())
     order = Window.partitionBy("term_query").orderBy(F.col("wt_clk").desc(), F.col("leaf_cate_id"))
     best = labelled.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
-    labels = best.join(broadcast_if_small(tree), "leaf_cate_id").select("term_query", "cate1_id")
+    labels = best.join(tree, "leaf_cate_id").select("term_query", "cate1_id")
     queries = plan.query_dictionary_terms.where(F.col("term_query") != "").select("term_query").distinct()
     return learning.classify_queries(labels, queries)
 

@@ -24,11 +24,14 @@ from pyspark.errors import AnalysisException
 def work_root(spark: SparkSession) -> str:
     """The shared folder the session names for job data.
 
-    ``spark.checkpoint.dir`` when set, else the SQL warehouse folder.
+    ``spark.checkpoint.dir`` when set, else the SQL warehouse folder, unless that is a
+    folder of one machine of a cluster, which the others cannot see.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{root} is local to this machine; set spark.checkpoint.dir to a shared folder")
     return root.rstrip("/")
 
 

@@ -39,3 +39,7 @@ def test_snapshot_reads_filter_the_run_day(spark, small_dir):
 def test_scan_reads_only_used_columns(spark, small_dir):
     text = plan_text(Q.late_arrival_report(spark, small_dir))
     assert "ReadSchema: struct<pt:bigint,ts:bigint,event_type:string>" in text
+
+
+def test_sessions_read_the_log_once(spark, small_dir):
+    assert plan_text(Q.visitor_search_sessions(spark, small_dir)).count("Location: ") == 1

@@ -254,9 +254,20 @@ def test_document_for_root_only_query_has_empty_levels(spark):
     assert doc["leaf_cate"][0]["id"] == "5"
 
 
-def test_broadcast_only_behind_a_size_check(spark):
-    from shelfmap.functions.sizing import broadcast_if_small
+def test_packed_entries_with_equal_printed_scores_order_by_id(spark):
+    from shelfmap.operators import profiles
 
-    small, big = spark.range(10), spark.range(1000)
-    assert broadcast_if_small(small, 100) is not small
-    assert broadcast_if_small(big, 100) is big
+    rows = spark.createDataFrame(
+        [("q", "leaf", 9, "b", 0.30000000000000004), ("q", "leaf", 2, "a", 0.3), ("q", "leaf", 5, "c", 1.0)],
+        "term_query string, level string, cate_id long, cate_name string, click_score double",
+    )
+    assert profiles.query_profile(rows).first().leaf_cate_score == "5:c:1.0000,2:a:0.3000,9:b:0.3000"
+
+
+def test_rare_report_share_needs_enough_tracked_keywords(spark):
+    from shelfmap.operators import sketches
+
+    words = spark.range(3000).selectExpr("CAST(id % 600 AS STRING) AS key_word")
+    assert sketches.heavy_hitters(words, report_share=0.001).count() == 600
+    with pytest.raises(ValueError):
+        sketches.heavy_hitters(words, report_share=0.0001)
