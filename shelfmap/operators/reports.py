@@ -7,7 +7,7 @@ that the data can make hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmap.config import (
@@ -33,6 +33,7 @@ from shelfmap.functions.columns import (
     time_decay,
     visitor_id,
 )
+from shelfmap.functions.text import segment_terms
 from shelfmap.operators.scoring import catalogue_items
 
 
@@ -99,8 +100,6 @@ def category_daily_clicks(clicks: DataFrame, item_day: DataFrame, tree: DataFram
 
 def query_brand_affinity(scores: DataFrame, item_day: DataFrame) -> DataFrame:
     """Per segmented query and brand: decayed clicks and their share of the query's total."""
-    from shelfmap.functions.text import segment_terms
-
     items = item_day.where(F.col("id") > 0).select(F.col("id").alias("item_key"), F.col("brand").alias("brand_id"))
     items = items.where(F.col("brand_id").isNotNull() & (F.col("brand_id") > 0))
     words = scores.withColumn("term_query", segment_terms("key_word")).where(F.col("term_query") != "")
@@ -150,8 +149,8 @@ def click_coverage(
     return totals.select(F.inline(stages))
 
 
-def unmapped_items(item_day: DataFrame, tree: DataFrame, category_day: DataFrame) -> DataFrame:
-    """Items of the day by whether their category is a usable leaf: counts and active counts."""
+def item_category_reasons(item_day: DataFrame, tree: DataFrame, category_day: DataFrame) -> DataFrame:
+    """The day's items with ``reason``: ``leaf`` if their category is a usable leaf, else what is wrong with it."""
     leaves = tree.select(F.col("leaf_cate_id").alias("cid")).distinct().withColumn("_leaf", F.lit(True))
     inner = (
         tree.select(F.col("cate1_id").alias("cid"))
@@ -174,11 +173,72 @@ def unmapped_items(item_day: DataFrame, tree: DataFrame, category_day: DataFrame
         .when(F.col("_known").isNotNull(), F.lit("unreached"))
         .otherwise(F.lit("unknown"))
     )
-    return joined.groupBy(reason.alias("reason")).agg(
+    return joined.select(*item_day.columns, reason.alias("reason"))
+
+
+def unmapped_items(item_day: DataFrame, tree: DataFrame, category_day: DataFrame) -> DataFrame:
+    """Items of the day by whether their category is a usable leaf: counts and active counts."""
+    return item_category_reasons(item_day, tree, category_day).groupBy("reason").agg(
         F.count(F.lit(1)).alias("items"), F.count_if(F.col("status") == 1).alias("active")
     )
 
 
+def suggested_categories(reasons: DataFrame, scores: DataFrame, leaf_intent: DataFrame, tree: DataFrame) -> DataFrame:
+    """A leaf for each item without a usable one, by vote of the queries whose searchers click it.
+
+    A query splits its click score on the item over its own leaves by their
+    shares.  Votes are compared to 4 places; ties go to the smaller leaf id.
+    """
+    unmapped = reasons.where("reason != 'leaf' AND id > 0").select("id", "reason").distinct()
+    clicked = scores.select(
+        plain_int_id("item_id").alias("id"), segment_terms("key_word").alias("term_query"), "click_score"
+    ).join(unmapped, "id")
+    # A query has at most 15 graded leaves, so this window is small.
+    share = F.col("wt_clk") / F.sum("wt_clk").over(Window.partitionBy("term_query"))
+    shares = leaf_intent.select("term_query", "leaf_cate_id", share.alias("share"))
+    votes = (
+        clicked.groupBy("id", "reason", "term_query").agg(F.sum("click_score").alias("click_score"))
+        .join(shares, "term_query")
+        .groupBy("id", "reason", "leaf_cate_id")
+        .agg(F.sum(F.col("click_score") * F.col("share")).alias("vote"))
+    )
+    best = votes.groupBy("id", "reason").agg(
+        F.max_by(F.struct("leaf_cate_id", "vote"), F.struct(F.round("vote", 4), -F.col("leaf_cate_id"))).alias("best"),
+        F.sum("vote").alias("total"),
+    )
+    names = tree.groupBy("leaf_cate_id").agg(F.min("leaf_cate_name").alias("leaf_cate_name"))
+    return best.select(
+        F.col("id").alias("item_id"), "reason", "best.leaf_cate_id", (F.col("best.vote") / F.col("total")).alias("confidence")
+    ).join(names, "leaf_cate_id", "left").select("item_id", "reason", "leaf_cate_id", "leaf_cate_name", "confidence")
+
+
+def prediction_hits(graded_leaves: DataFrame, mapped: DataFrame) -> DataFrame:
+    """Per query: clicks, and those in its first-ranked and in any of its grade-A predicted leaves.
+
+    ``graded_leaves`` are predictions with ``rank`` and ``cat_lv``; ``mapped``
+    are later clicks with their leaf ``cid``.
+    """
+    clicks = (
+        mapped.withColumn("term_query", segment_terms("key_word")).where("term_query != ''")
+        .groupBy("term_query", F.col("cid").alias("cate_id")).agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    # A query's predictions in one row: at most 15 leaves.
+    predicted = graded_leaves.groupBy("term_query").agg(
+        F.min_by("cate_id", "rank").alias("top"), F.collect_set(F.when(F.col("cat_lv") == "A", F.col("cate_id"))).alias("best")
+    )
+    hits = clicks.join(predicted, "term_query", "left")
+
+    def total(hit) -> Column:
+        return F.sum(F.when(hit, F.col("clicks")).otherwise(0))
+
+    return hits.groupBy("term_query").agg(
+        F.sum("clicks").alias("clicks"),
+        total(F.col("cate_id") == F.col("top")).alias("top_hits"),
+        total(F.array_contains("best", F.col("cate_id"))).alias("a_hits"),
+        F.max(F.col("top").isNotNull()).alias("predicted"),
+    )
+
+
 def click_filter_quality(log: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
     """Per loaded day, click rows failing each rule of the click filter."""
     clicks = log.where(F.col("event_type") == CLICK_EVENT)

@@ -8,7 +8,10 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("search_log", "item", "product", "category", "brand", "served_profiles")
+TABLES = (
+    "search_log", "item", "product", "category", "brand", "served_profiles",
+    "item_history", "search_request", "search_action",
+)
 
 
 def duck_frame(folder: str, sql: str) -> pd.DataFrame:
