@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfmap.config import DEFAULT, RunConfig
 from shelfmap.functions.columns import click_weight, time_decay
@@ -141,26 +140,8 @@ def new_keywords(
     )
 
 
-SLOT_SCHEMA = T.StructType(
-    [
-        T.StructField("raw_uid", T.StringType()),
-        T.StructField("slot", T.LongType()),
-        T.StructField("first_ts", T.LongType()),
-        T.StructField("last_ts", T.LongType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("clicks", T.LongType()),
-    ]
-)
-SESSION_SCHEMA = T.StructType(
-    [
-        T.StructField("raw_uid", T.StringType()),
-        T.StructField("session_start", T.LongType()),
-        T.StructField("session_end", T.LongType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("clicks", T.LongType()),
-        T.StructField("keywords", T.LongType()),
-    ]
-)
+# Time of the row that tells the session stream that no event follows; later than any event.
+END_OF_INPUT_MS = 4_102_444_800_000
 
 
 def search_sessions(
@@ -171,71 +152,45 @@ def search_sessions(
     max_files: int | None = None,
     lateness_ms: int = LATENESS_MS,
     gap_ms: int = sessions.SESSION_GAP_MS,
+    finished: bool = True,
 ) -> DataFrame:
     """Visitor sessions, each emitted once no event can still extend it.
 
-    The state is the ledger of per-(visitor, slot) summaries, far smaller
-    than the events.  Events arrive at most ``lateness_ms`` older than the
-    newest event seen, so a session that ended more than ``gap_ms`` before
-    that watermark is final and is emitted.  Sessions still open when the
-    available input is processed are returned as they stand, but not recorded
-    as emitted: a later run on the same ledger may extend or merge them.
+    Open sessions are kept in the state of the stream.  An event may be up to
+    ``lateness_ms`` older than the newest one seen, which is the stream's
+    watermark.  With ``finished`` false the open sessions wait in the state
+    for a later run on the same ledger.  With ``finished`` true the input is
+    complete: a last row moves the watermark past every event, so that the
+    rest is emitted, and the ledger takes no more events.
     """
-
-    word_schema = T.StructType(
-        [T.StructField("raw_uid", T.StringType()), T.StructField("slot", T.LongType()), T.StructField("key_word", T.StringType())]
-    )
-
-    def sessions_of(uids: DataFrame | None) -> DataFrame:
-        """Sessions after each visitor's last emitted one; emitted sessions are final."""
-        slots = ledger.read("slots", SLOT_SCHEMA)
-        words = ledger.read("slot_words", word_schema)
-        if uids is not None:
-            slots = slots.join(uids, "raw_uid", "left_semi")
-            words = words.join(uids, "raw_uid", "left_semi")
-        done = emitted().groupBy("raw_uid").agg(F.max("session_end").alias("_done"))
-        slots = slots.join(done, "raw_uid", "left").where(F.col("_done").isNull() | (F.col("first_ts") > F.col("_done"))).drop("_done")
-        words = words.join(slots.select("raw_uid", "slot"), ["raw_uid", "slot"], "left_semi")
-        merged = slots.groupBy("raw_uid", "slot").agg(
-            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
-            F.sum("events").alias("events"), F.sum("clicks").alias("clicks"),
-        )
-        assigned = sessions.assign_sessions(merged, gap_ms)
-        per_session = assigned.groupBy("raw_uid", "session_start").agg(
-            F.max("last_ts").alias("session_end"),
-            F.sum("events").cast("bigint").alias("events"),
-            F.sum("clicks").cast("bigint").alias("clicks"),
+    fields = "raw_uid string, ts long, key_word string, is_click boolean"
+    end_rows = ledger.path("end_of_input")
+    spark.createDataFrame([], fields).write.mode("ignore").parquet(end_rows)
+
+    def handle(closed: DataFrame, batch_id: int) -> None:
+        ledger.write(closed.where("raw_uid IS NOT NULL"), "sessions", batch_id)
+
+    def process() -> None:
+        log = read_window(table_stream(spark, folder, "search_log", max_files), config.window_start, config.bizdate)
+        found = sessions.search_events(events.with_search_fields(log, config))
+        rows = found.unionByName(spark.readStream.schema(fields).parquet(end_rows))
+        timed = rows.withColumn("time", F.timestamp_millis("ts")).withWatermark("time", f"{lateness_ms} milliseconds")
+        # Times are whole milliseconds: half of one more keeps a pause of exactly the gap inside the session.
+        window = F.session_window("time", f"{gap_ms * 1000 + 500} microseconds")
+        closed = timed.groupBy("raw_uid", window).agg(
+            F.min("ts").alias("session_start"),
+            F.max("ts").alias("session_end"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_if("is_click").alias("clicks"),
+            F.size(F.collect_set("key_word")).cast("bigint").alias("keywords"),
         )
-        kw = (
-            words.distinct()
-            .join(assigned.select("raw_uid", "slot", "session_start"), ["raw_uid", "slot"])
-            .groupBy("raw_uid", "session_start")
-            .agg(F.count_distinct("key_word").alias("keywords"))
-        )
-        return per_session.join(kw, ["raw_uid", "session_start"])
-
-    def emitted() -> DataFrame:
-        return ledger.read("emitted", SESSION_SCHEMA)
+        run_to_end(closed.drop("session_window"), handle, ledger.checkpoint_location("sessions"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = events.with_search_fields(read_window(batch, config.window_start, config.bizdate), config)
-        found = sessions.search_events(rows).persist()
-        ledger.write(sessions.slot_summaries(found, gap_ms), "slots", batch_id)
-        ledger.write(found.select("raw_uid", F.floor(F.col("ts") / F.lit(gap_ms)).alias("slot"), "key_word").distinct(), "slot_words", batch_id)
-        newest = batch.agg(F.max("ts").alias("m")).first()["m"]
-        ledger.write(spark.createDataFrame([(newest,)], "newest_ts long"), "progress", batch_id)
-        touched = found.select("raw_uid").distinct()
-        seen = ledger.read("progress").agg(F.max("newest_ts").alias("m")).first()["m"]
-        if seen is not None:
-            watermark = seen - lateness_ms
-            closed = sessions_of(touched).where(F.col("session_end") + gap_ms < watermark)
-            fresh = closed.join(emitted(), ["raw_uid", "session_start"], "left_anti")
-            ledger.write(fresh, "emitted", batch_id)
-        found.unpersist()
-
-    run_to_end(table_stream(spark, folder, "search_log", max_files), handle, ledger.checkpoint_location("sessions"))
-    still_open = sessions_of(None).join(emitted(), ["raw_uid", "session_start"], "left_anti")
-    return emitted().unionByName(still_open, allowMissingColumns=True).select("raw_uid", "session_start", "session_end", "events", "clicks", "keywords")
+    process()
+    if finished:
+        spark.createDataFrame([(None, END_OF_INPUT_MS, None, False)], fields).write.mode("append").parquet(end_rows)
+        process()
+    return ledger.read("sessions").select("raw_uid", "session_start", "session_end", "events", "clicks", "keywords")
 
 
 def profile_upserts(

@@ -96,10 +96,16 @@ def test_resumed_sessions_equal_one_run(spark, mid_dir, tmp_path, scratch_dir):
     """A stop in the middle leaves sessions open that later and late events extend."""
     half = split_log(spark, mid_dir, str(tmp_path), pieces=4, in_load_order=True, upto=2)
     ledger = Ledger(spark, scratch_dir)
-    jobs.search_sessions(spark, half, ledger, DEFAULT, max_files=1)
+    early = jobs.search_sessions(spark, half, ledger, DEFAULT, max_files=1, finished=False).toPandas()
     split_log(spark, mid_dir, str(tmp_path), pieces=4, in_load_order=True)
     got = jobs.search_sessions(spark, half, ledger, DEFAULT, max_files=1)
-    assert_same(got, Q.visitor_search_sessions(spark, mid_dir).toPandas(), ["raw_uid", "session_start"])
+    want = Q.visitor_search_sessions(spark, mid_dir).toPandas()
+    assert_same(got, want, ["raw_uid", "session_start"])
+    # Sessions out of reach of late events were emitted before the stop, also of visitors who never return.
+    last_seen = want.groupby("raw_uid")["session_end"].max()
+    reach = early["session_end"].max()
+    gone = last_seen[last_seen < reach].index
+    assert len(gone) and set(gone) <= set(early["raw_uid"])
 
 
 def test_replayed_upserts_change_nothing(spark, small_dir, tmp_path, scratch_dir):
