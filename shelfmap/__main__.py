@@ -16,18 +16,19 @@ import inspect
 from pyspark.sql import SparkSession
 
 from shelfmap.config import RunConfig
-from shelfmap.plans import queries
+from shelfmap.plans import queries, request_queries
 from shelfmap.plans.daily import DailyJobs
 from shelfmap.sources.store import Store
 from shelfmap.sources.tables import Inputs
 
 
 def named_queries() -> dict:
-    """Every public function of ``shelfmap.plans.queries`` taking ``(spark, folder)``."""
+    """Every public function of the query modules taking ``(spark, folder)``."""
     found = {}
-    for name, fn in inspect.getmembers(queries, inspect.isfunction):
-        if fn.__module__ == queries.__name__ and not name.startswith("_") and name not in ("plan_for", "jobs_for"):
-            found[name] = fn
+    for module in (queries, request_queries):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_") and name not in ("plan_for", "jobs_for"):
+                found[name] = fn
     return found
 
 

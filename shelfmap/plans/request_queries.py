@@ -75,3 +75,8 @@ def profile_next_day_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def stream_click_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each click or cart event with its search and its place in the list, both read as streams."""
     return request_jobs.click_attribution(spark, folder, Ledger(spark, fresh_store(spark, "stream").root))
+
+
+def stream_search_sessions_late(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions over searches and actions that arrive as streams, up to 14 days late."""
+    return request_jobs.late_sessions(spark, folder, Ledger(spark, fresh_store(spark, "stream").root))

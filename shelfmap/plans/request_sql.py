@@ -155,3 +155,20 @@ CLICK_ATTRIBUTION_SQL = """
 SELECT a.request_id, a.action, a.item_id, a.ts, s.key_word, nullif(list_position(s.shown, a.item_id), 0) AS rank,
        a.ts - s.ts AS delay_ms, s.request_id IS NOT NULL AS matched
 FROM search_action a LEFT JOIN (SELECT DISTINCT ON (request_id) * FROM search_request) s USING (request_id)"""
+
+LATE_SESSIONS_SQL = """
+WITH events AS (
+  SELECT visitor_id, ts, is_search, date_diff('day', CAST(make_timestamp(ts * 1000) AS DATE), CAST(strptime(CAST(pt AS VARCHAR), '%Y%m%d') AS DATE)) AS days_late
+  FROM (SELECT visitor_id, ts, pt, true AS is_search FROM search_request
+        UNION ALL SELECT visitor_id, ts, pt, false FROM search_action)
+  WHERE visitor_id IS NOT NULL
+),
+gaps AS (
+  SELECT *, ts - lag(ts) OVER (PARTITION BY visitor_id ORDER BY ts) AS gap FROM events WHERE days_late <= 14
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN gap > 1800000 THEN 1 ELSE 0 END) OVER (PARTITION BY visitor_id ORDER BY ts) AS session FROM gaps
+)
+SELECT visitor_id, min(ts) AS session_start, max(ts) AS session_end, count(*) FILTER (WHERE is_search) AS searches,
+       count(*) FILTER (WHERE NOT is_search) AS actions, count(*) FILTER (WHERE days_late > 4) AS late
+FROM numbered GROUP BY visitor_id, session"""

@@ -17,6 +17,7 @@ from shelfmap.functions.columns import click_weight, time_decay
 from shelfmap.operators import events, serving, sessions
 from shelfmap.sources.tables import read_window
 from shelfmap.streaming.ledger import Ledger, run_to_end, table_stream
+from shelfmap.streaming.session_state import emit_sessions, timed
 
 LATENESS_MS = 4 * 86_400_000
 
@@ -140,10 +141,6 @@ def new_keywords(
     )
 
 
-# Time of the row that tells the session stream that no event follows; later than any event.
-END_OF_INPUT_MS = 4_102_444_800_000
-
-
 def search_sessions(
     spark: SparkSession,
     folder: str,
@@ -158,39 +155,22 @@ def search_sessions(
 
     Open sessions are kept in the state of the stream.  An event may be up to
     ``lateness_ms`` older than the newest one seen, which is the stream's
-    watermark.  With ``finished`` false the open sessions wait in the state
-    for a later run on the same ledger.  With ``finished`` true the input is
-    complete: a last row moves the watermark past every event, so that the
-    rest is emitted, and the ledger takes no more events.
+    watermark.  ``finished`` says that the input is complete, so that the
+    sessions still open are emitted too (see ``emit_sessions``).
     """
     fields = "raw_uid string, ts long, key_word string, is_click boolean"
-    end_rows = ledger.path("end_of_input")
-    spark.createDataFrame([], fields).write.mode("ignore").parquet(end_rows)
-
-    def handle(closed: DataFrame, batch_id: int) -> None:
-        ledger.write(closed.where("raw_uid IS NOT NULL"), "sessions", batch_id)
 
-    def process() -> None:
+    def read() -> DataFrame:
         log = read_window(table_stream(spark, folder, "search_log", max_files), config.window_start, config.bizdate)
         found = sessions.search_events(events.with_search_fields(log, config))
-        rows = found.unionByName(spark.readStream.schema(fields).parquet(end_rows))
-        timed = rows.withColumn("time", F.timestamp_millis("ts")).withWatermark("time", f"{lateness_ms} milliseconds")
-        # Times are whole milliseconds: half of one more keeps a pause of exactly the gap inside the session.
-        window = F.session_window("time", f"{gap_ms * 1000 + 500} microseconds")
-        closed = timed.groupBy("raw_uid", window).agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
-            F.count(F.lit(1)).alias("events"),
-            F.count_if("is_click").alias("clicks"),
-            F.size(F.collect_set("key_word")).cast("bigint").alias("keywords"),
-        )
-        run_to_end(closed.drop("session_window"), handle, ledger.checkpoint_location("sessions"))
+        return timed(ledger, found, fields, lateness_ms)
 
-    process()
-    if finished:
-        spark.createDataFrame([(None, END_OF_INPUT_MS, None, False)], fields).write.mode("append").parquet(end_rows)
-        process()
-    return ledger.read("sessions").select("raw_uid", "session_start", "session_end", "events", "clicks", "keywords")
+    return emit_sessions(
+        ledger, read, fields, "raw_uid", gap_ms, finished,
+        F.count(F.lit(1)).alias("events"),
+        F.count_if("is_click").alias("clicks"),
+        F.size(F.collect_set("key_word")).cast("bigint").alias("keywords"),
+    )
 
 
 def profile_upserts(

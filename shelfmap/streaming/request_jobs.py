@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmap.config import DAY_MS
+from shelfmap.functions.columns import day_of_ts, pt_date
+from shelfmap.operators.sessions import SESSION_GAP_MS
 from shelfmap.streaming.ledger import Ledger, run_to_end, table_stream
+from shelfmap.streaming.session_state import emit_sessions, timed
 
 
 def click_attribution(spark: SparkSession, folder: str, ledger: Ledger, max_files: int | None = None) -> DataFrame:
@@ -43,3 +47,51 @@ def click_attribution(spark: SparkSession, folder: str, ledger: Ledger, max_file
         (F.col("ts") - F.col("searched")).alias("delay_ms"),
         F.col("searched").isNotNull().alias("matched"),
     )
+
+
+def late_sessions(
+    spark: SparkSession,
+    folder: str,
+    ledger: Ledger,
+    max_late_days: int = 14,
+    max_files: int | None = None,
+    gap_ms: int = SESSION_GAP_MS,
+    finished: bool = True,
+) -> DataFrame:
+    """Sessions over searches and actions that may be loaded up to ``max_late_days`` days late.
+
+    Both tables arrive in load order.  Later events are in no session; they
+    are kept in the ledger's table ``too_late``.  ``late`` counts a session's
+    events that were more than four days late.  The watermark trails by two
+    days more than the bound, for the rest of the load day and for clocks up
+    to a day ahead.
+    """
+    fields = "visitor_id long, ts long, is_search boolean, days_late int"
+
+    def loaded(table: str) -> DataFrame:
+        days_late = F.date_diff(pt_date("pt"), pt_date(day_of_ts("ts")))
+        return table_stream(spark, folder, table, max_files).where("visitor_id IS NOT NULL").select(
+            "visitor_id", "ts", F.lit(table == "search_request").alias("is_search"), days_late.alias("days_late")
+        )
+
+    tables = ("search_request", "search_action")
+    for table in tables:
+        run_to_end(
+            loaded(table).where(F.col("days_late") > max_late_days),
+            lambda batch, batch_id, table=table: ledger.write(batch, f"too_late/source={table}", batch_id),
+            ledger.checkpoint_location(f"too_late_{table}"),
+        )
+
+    def read() -> DataFrame:
+        lateness_ms = (max_late_days + 2) * DAY_MS
+        searched, acted = (
+            timed(ledger, loaded(table).where(F.col("days_late") <= max_late_days), fields, lateness_ms) for table in tables
+        )
+        return searched.unionByName(acted)
+
+    return emit_sessions(
+        ledger, read, fields, "visitor_id", gap_ms, finished,
+        F.count_if("is_search").alias("searches"),
+        F.count_if(~F.col("is_search")).alias("actions"),
+        F.count_if(F.col("days_late") > 4).alias("late"),
+    )

@@ -22,6 +22,7 @@ CASES = [
     (Q.unmapped_item_categories, X.UNMAPPED_ITEM_CATEGORIES_SQL, ["item_id"]),
     (Q.profile_next_day_accuracy, X.NEXT_DAY_ACCURACY_SQL, ["term_query"]),
     (Q.stream_click_attribution, X.CLICK_ATTRIBUTION_SQL, None),
+    (Q.stream_search_sessions_late, X.LATE_SESSIONS_SQL, ["visitor_id", "session_start"]),
 ]
 
 
