@@ -8,34 +8,35 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same
+from compare import assert_same, duck_frame
 from shelfmap.config import DEFAULT
 from shelfmap.operators import events, sessions
 from shelfmap.plans import queries as Q
 from shelfmap.plans.build import DailyPlan
 from shelfmap.plans.daily import DailyJobs, PROFILE_BACKUP
+from shelfmap.plans.request_sql import LATE_SESSIONS_SQL
 from shelfmap.sources.store import Store
 from shelfmap.sources.tables import Inputs
-from shelfmap.streaming import jobs
+from shelfmap.streaming import jobs, request_jobs
 from shelfmap.streaming.ledger import Ledger
 
 
-def split_log(spark, folder, target, pieces=6, in_load_order=False, upto=None):
-    """Writes the log as several files, one write per piece, so they arrive one by one."""
-    log = Inputs(spark, folder).search_log
+def split_log(spark, folder, target, pieces=6, in_load_order=False, upto=None, table="search_log"):
+    """Writes the log, or another dated table, as several files, one write per piece, so they arrive one by one."""
+    log = Inputs(spark, folder).table(table)
     if in_load_order:
         days = sorted(r.pt for r in log.select("pt").distinct().collect())
         bounds = [days[i * len(days) // pieces] for i in range(pieces)] + [days[-1] + 1]
         parts = [log.where((F.col("pt") >= lo) & (F.col("pt") < hi)) for lo, hi in zip(bounds, bounds[1:])]
     else:
         parts = log.randomSplit([1.0] * pieces, seed=7)
-    os.makedirs(os.path.join(target, "search_log"), exist_ok=True)
+    os.makedirs(os.path.join(target, table), exist_ok=True)
     for i, part in enumerate(parts[:upto]):
-        if os.path.exists(os.path.join(target, "search_log", f"part-{i:03d}.parquet")):
+        if os.path.exists(os.path.join(target, table, f"part-{i:03d}.parquet")):
             continue
-        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(target, f"_piece{i}"))
-        name = next(f for f in os.listdir(os.path.join(target, f"_piece{i}")) if f.endswith(".parquet"))
-        os.link(os.path.join(target, f"_piece{i}", name), os.path.join(target, "search_log", f"part-{i:03d}.parquet"))
+        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(target, f"_{table}{i}"))
+        name = next(f for f in os.listdir(os.path.join(target, f"_{table}{i}")) if f.endswith(".parquet"))
+        os.link(os.path.join(target, f"_{table}{i}", name), os.path.join(target, table, f"part-{i:03d}.parquet"))
         time.sleep(0.05)
     return target
 
@@ -108,6 +109,20 @@ def test_resumed_sessions_equal_one_run(spark, mid_dir, tmp_path, scratch_dir):
     assert len(gone) and set(gone) <= set(early["raw_uid"])
 
 
+def test_late_sessions_resume_in_uneven_batches(spark, mid_dir, tmp_path, scratch_dir):
+    """Searches come in more files than actions, so that one stream runs ahead of the other."""
+    def deal(share):
+        for table, pieces in (("search_request", 6), ("search_action", 2)):
+            split_log(spark, mid_dir, str(tmp_path), pieces, in_load_order=True, upto=int(pieces * share), table=table)
+
+    ledger = Ledger(spark, scratch_dir)
+    deal(0.5)
+    request_jobs.late_sessions(spark, str(tmp_path), ledger, max_files=1, finished=False)
+    deal(1)
+    got = request_jobs.late_sessions(spark, str(tmp_path), ledger, max_files=1)
+    assert_same(got, duck_frame(mid_dir, LATE_SESSIONS_SQL), ["visitor_id", "session_start"])
+
+
 def test_replayed_upserts_change_nothing(spark, small_dir, tmp_path, scratch_dir):
     store = Store(spark, str(tmp_path / "store"))
     day_jobs = DailyJobs(spark, Inputs(spark, small_dir), store, DEFAULT)
