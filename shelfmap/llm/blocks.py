@@ -56,12 +56,16 @@ def unpack(data: bytes, size: int = SENT_BYTES) -> np.ndarray:
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
-    """Counts as 32-bit numbers, in the same order of bytes."""
-    return counts.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Counts in as many bytes as the largest needs, which the first byte says; alike bytes lie together."""
+    size = max(1, (int(counts.max()).bit_length() + 7) // 8)
+    return bytes([size]) + counts.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
 
 
 def unpack_counts(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+    size = data[0]
+    wide = np.zeros(((len(data) - 1) // size, 8), np.uint8)
+    wide[:, :size] = np.frombuffer(data, np.uint8, offset=1).reshape(size, -1).T
+    return wide.view("<i8").ravel()
 
 
 def runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -129,13 +133,13 @@ class Blocks:
             found = [unpack(x.as_py(), sent_bytes) for x in table["found"]]
             counts = np.concatenate([unpack_counts(x.as_py()) for x in table["counts"]])
             _, place = np.unique(np.concatenate(found), return_inverse=True)
-            totals = np.minimum(np.bincount(place, counts)[place], 2**31 - 1).astype(np.int32)
+            totals = np.bincount(place, counts).astype(np.int64)[place]
             cuts = np.cumsum([len(x) for x in found])[:-1]
             return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array([pack_counts(x) for x in np.split(totals, cuts)], pa.binary())})
 
         def finish(own: pa.Table, answers: pa.Table) -> pa.Table:
             answers = answers.sort_by("part")
-            totals = np.concatenate([np.zeros(0, np.int32), *map(unpack_counts, answers["totals"].to_pylist())])
+            totals = np.concatenate([np.zeros(0, np.int64), *map(unpack_counts, answers["totals"].to_pylist())])
             out = []
             for k in range(own.num_rows):
                 texts, about = own["texts"][k].values, known_of(own, k)

@@ -6,9 +6,12 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfmap.llm import language_model
+from shelfmap.llm.blocks import Blocks
 
 
 def expected(rows, order=3):
@@ -38,3 +41,13 @@ def test_scores_equal_plain_python(docs, rows):
 
 def test_empty_table(no_docs):
     assert language_model.score(no_docs).collect() == []
+
+
+def test_totals_beyond_32_bits(docs):
+    """Each block says that it holds two thousand million words, as a large corpus does in sum."""
+    words = 2_000_000_000
+    ask = lambda texts, known: (np.array([0, 1 << 40], np.uint64), np.array([words, 1]))
+    answer = lambda found: iter([pa.record_batch({"words": found.totals[:1].astype(np.int64), "ones": found.totals[1:].astype(np.int64)})])
+    rows = Blocks(docs).counted(ask, answer, "words long, ones long").collect()
+    assert len(rows) > 1
+    assert {tuple(r) for r in rows} == {(words * len(rows), len(rows))}
