@@ -25,6 +25,8 @@ SAMPLE_ROWS = 12_000
 BRANCHES = 8
 LEAF_SAMPLE = 100
 CHUNK_ROWS = 4000
+GROUP_QUERIES = 8000
+AT_ONCE = 500
 CALIBRATION_QUERIES = 200
 RECALL = 0.96
 MARGIN = 1e-9
@@ -180,23 +182,34 @@ class Index:
                 first = np.sort(order[place <= k])
                 ids, vectors = ids[first], vectors[first]
                 queries = matrix(asked["query"])
-                near = vectors @ queries.T
                 for j, (query_id, floor) in enumerate(zip(asked["query_id"].to_pylist(), asked["floor"].to_pylist())):
-                    out += [(query_id, i, s) for i, s in best(ids, vectors, query_id, queries[j], near[:, j], floor, k)]
+                    if j % AT_ONCE == 0:
+                        near = queries[j : j + AT_ONCE] @ vectors.T
+                    out += [(query_id, i, s) for i, s in best(ids, vectors, query_id, queries[j], near[j % AT_ONCE], floor, k)]
             columns = list(zip(*out)) or [[], [], []]
             leaf = [rows["leaf"][0].as_py()] * len(out) if rows.num_rows else []
             return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64()), "leaf": pa.array(leaf, pa.int64())})
 
         asked = stored(queries.select("vec_id", "vector").mapInArrow(visits, schema), "visits")
-        count = F.element_at(F.create_map(*[F.lit(x) for pair in chunks.items() for x in pair]), F.col("leaf"))
-        parts = self.rows.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), count))
-        found = (
-            parts.groupBy("leaf", "chunk")
-            .cogroup(asked.where("chunk IS NOT NULL").groupBy("leaf", "chunk"))
-            .applyInArrow(compare, "query_id long, vec_id long, score double, leaf long")
-        )
+        parts, visitors = self.dealt(asked.where("chunk IS NOT NULL"))
+        key = ("leaf", "chunk", "group")
+        found = parts.groupBy(*key).cogroup(visitors.groupBy(*key)).applyInArrow(compare, "query_id long, vec_id long, score double, leaf long")
         return found.unionByName(asked.where("vec_id IS NOT NULL").select("query_id", "vec_id", "score", "leaf"))
 
+    def dealt(self, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows and the queries that visit them, by leaf, chunk of its rows and group of its queries.
+
+        Both grow with the table, so each chunk meets the queries of its leaf in groups of
+        about ``GROUP_QUERIES``, and its rows are repeated for each group.
+        """
+        # One number for each leaf, as above.
+        visits = {r["leaf"]: r["count"] for r in asked.where("chunk = 0").groupBy("leaf").count().collect()}
+        groups = {leaf: max(1, -(-visits.get(leaf, 0) // GROUP_QUERIES)) for leaf in self.chunks}
+        chunk_count, group_count = (F.element_at(F.create_map(*[F.lit(x) for pair in n.items() for x in pair]), F.col("leaf")) for n in (self.chunks, groups))
+        rows = self.rows.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), chunk_count))
+        rows = rows.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), group_count.cast("long") - 1)))
+        return rows, asked.withColumn("group", F.pmod(F.xxhash64("query_id"), group_count))
+
     def leaves_for(self, queries: DataFrame, recall: float) -> int:
         """How many leaves to visit so that ``recall`` of the true neighbours of some queries are found."""
         some = queries.orderBy(F.xxhash64("vec_id")).limit(CALIBRATION_QUERIES)

@@ -50,3 +50,23 @@ def test_recall_on_clustered_vectors(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert nearest.nearest(table(spark, [])).collect() == []
+
+
+def test_queries_of_a_leaf_meet_its_rows_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "GROUP_QUERIES", 100)
+    rows = [(k, [float(k % 7), float(k % 5), 1.0]) for k in range(90)]
+    index = nearest.Index(table(spark, rows), 20)
+    assert len(index.chunks) == 1
+    asked = spark.range(1000).selectExpr(f"{[*index.chunks][0]}L AS leaf", "0L AS chunk", "id AS query_id")
+    parts, visitors = index.dealt(asked)
+    sizes = [r["count"] for r in visitors.groupBy("leaf", "chunk", "group").count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+    assert parts.join(visitors, ["leaf", "chunk", "group"]).select("vec_id", "query_id").distinct().count() == 90 * 1000
+
+
+def test_neighbours_do_not_depend_on_the_groups(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "GROUP_QUERIES", 3)
+    monkeypatch.setattr(nearest, "CHUNK_ROWS", 40)
+    rows = [(k, [float(k % 7), float(k % 5), 1.0]) for k in range(90)]
+    got = nearest.nearest(table(spark, rows), every=2).where("query_id % 20 = 0").orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == [(q, r, i, s) for q, found in sorted(expected(rows).items()) for r, (i, s) in enumerate(found, 1)]
