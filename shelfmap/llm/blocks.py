@@ -24,6 +24,7 @@ from shelfmap.sources.store import fresh_store
 
 BLOCK_BYTES = 3 << 20
 SENT_BYTES = 5
+WHOLE_BYTES = 8
 # From texts and what is known of their block to distinct values, ascending, and the number of each.
 Ask = Callable[[pa.Array, bytes], tuple[np.ndarray, np.ndarray]]
 
@@ -109,9 +110,11 @@ class Blocks:
 
         ``known`` may hold (block, known), something about each block for both to use.
         ``sent_bytes`` says how many bytes tell the values of a part from one another: more
-        where two values taken for one would change the result and not just its cost.
+        where two values taken for one would change the result and not just its cost, up to
+        ``WHOLE_BYTES`` for all 64 bits.
         """
         bits = max(1, (2 * self.parts - 1).bit_length())
+        sent_bytes = min(sent_bytes, (64 - bits + 7) // 8)
         blocks = self.table if known is None else self.table.join(known, "block", "left")
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

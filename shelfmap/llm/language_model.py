@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfmap.llm.blocks import Blocks, Counted
+from shelfmap.llm.blocks import WHOLE_BYTES, Blocks, Counted
 from shelfmap.llm.tables import stored
 from shelfmap.llm.text import slices, window_hashes, word_hashes
 
@@ -34,7 +34,7 @@ def grams(texts: pa.Array, order: int) -> Iterator[tuple[int, np.ndarray, list[n
         by_size = []
         for size in range(1, order + 1):
             hashes = np.zeros(len(words), np.uint64)
-            hashes[size - 1 :] = window_hashes(words, size) | np.uint64(1)
+            hashes[size - 1 :] = np.maximum(window_hashes(words, size), np.uint64(1))
             hashes[place < size - 1] = 0
             by_size.append(hashes)
         yield row, rows, by_size
@@ -75,4 +75,6 @@ def score(docs: DataFrame, order: int = ORDER) -> DataFrame:
                 }
             )
 
-    return stored(Blocks(docs).counted(ask, answer, "doc_id long, n_words long, log_score double, mean_log_score double"), "scores")
+    schema = "doc_id long, n_words long, log_score double, mean_log_score double"
+    # An n-gram taken for another would count as seen and no longer back off.
+    return stored(Blocks(docs).counted(ask, answer, schema, sent_bytes=WHOLE_BYTES), "scores")

@@ -51,3 +51,10 @@ def test_totals_beyond_32_bits(docs):
     rows = Blocks(docs).counted(ask, answer, "words long, ones long").collect()
     assert len(rows) > 1
     assert {tuple(r) for r in rows} == {(words * len(rows), len(rows))}
+
+
+def test_words_with_nearly_equal_hashes(spark, docs):
+    """The hashes of each pair of made-up words differ only in their last 15 bits."""
+    rows = [(1, "jmkjne lpgdtm", "en", "host", 13), (2, "csthrm other", "en", "host", 12), (3, "aitfbe", "en", "host", 6)]
+    got = {r["doc_id"]: r["log_score"] for r in language_model.score(spark.createDataFrame(rows, docs.schema)).collect()}
+    assert got == {k: pytest.approx(score) for k, _, score in expected(rows)}
