@@ -29,7 +29,6 @@ GROUP_QUERIES = 8000
 AT_ONCE = 500
 CALIBRATION_QUERIES = 200
 RECALL = 0.96
-MARGIN = 1e-9
 
 
 @dataclass
@@ -105,14 +104,21 @@ def usable(table: DataFrame) -> DataFrame:
     return rows.where(finite & F.exists("vector", lambda x: x != 0))
 
 
-def best(ids: np.ndarray, vectors: np.ndarray, own: int, query: np.ndarray, near: np.ndarray, floor: float, k: int) -> list[tuple[int, float]]:
+def rounding(vectors: np.ndarray) -> np.ndarray:
+    """How far a product of each vector can be off by rounding, for a query whose largest component is 1."""
+    return 2 * (vectors.shape[1] + 2) * np.finfo(float).eps * np.abs(vectors).sum(1)
+
+
+def best(ids: np.ndarray, vectors: np.ndarray, own: int, query: np.ndarray, near: np.ndarray, off: np.ndarray, floor: float, k: int) -> list[tuple[int, float]]:
     """The ``k`` best rows at or above ``floor``: exact inner products, ties to the smaller id.
 
-    ``near`` holds the products up to rounding.
+    ``near`` holds the products up to rounding, ``off`` the ``rounding`` of the vectors.
     """
-    rows = np.flatnonzero((near >= floor - MARGIN) & (ids != own))
+    off = off * np.abs(query).max()
+    rows = np.flatnonzero((near + off >= floor) & (ids != own))
     if len(rows) > k:
-        rows = rows[near[rows] >= np.partition(near[rows], len(rows) - k)[len(rows) - k] - MARGIN]
+        least = (near - off)[rows]
+        rows = rows[(near + off)[rows] >= np.partition(least, len(rows) - k)[len(rows) - k]]
     scored = [(-math.fsum(vectors[r] * query), int(ids[r])) for r in rows]
     return [(i, -s) for s, i in sorted(scored)[:k]]
 
@@ -157,9 +163,10 @@ class Index:
 
         def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, sample, sampled_leaf = known.value
+            off = rounding(sample)
             for batch in batches:
                 for query_id, query in zip(batch["vec_id"].to_pylist(), matrix(batch["vector"])):
-                    top = best(ids, sample, query_id, query, sample @ query, -math.inf, k)
+                    top = best(ids, sample, query_id, query, sample @ query, off, -math.inf, k)
                     floor = top[-1][1] if len(top) == k else -math.inf
                     seen = tree.visit(query, leaves)
                     rows = [(n, c, None, None) for n in seen for c in range(chunks.get(n, 0))]
@@ -181,11 +188,11 @@ class Index:
                 place = np.arange(len(kind)) - np.searchsorted(kind[order], kind[order])
                 first = np.sort(order[place <= k])
                 ids, vectors = ids[first], vectors[first]
-                queries = matrix(asked["query"])
+                queries, off = matrix(asked["query"]), rounding(vectors)
                 for j, (query_id, floor) in enumerate(zip(asked["query_id"].to_pylist(), asked["floor"].to_pylist())):
                     if j % AT_ONCE == 0:
                         near = queries[j : j + AT_ONCE] @ vectors.T
-                    out += [(query_id, i, s) for i, s in best(ids, vectors, query_id, queries[j], near[j % AT_ONCE], floor, k)]
+                    out += [(query_id, i, s) for i, s in best(ids, vectors, query_id, queries[j], near[j % AT_ONCE], off, floor, k)]
             columns = list(zip(*out)) or [[], [], []]
             leaf = [rows["leaf"][0].as_py()] * len(out) if rows.num_rows else []
             return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64()), "leaf": pa.array(leaf, pa.int64())})

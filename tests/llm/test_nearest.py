@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
@@ -70,3 +72,14 @@ def test_neighbours_do_not_depend_on_the_groups(spark, monkeypatch):
     rows = [(k, [float(k % 7), float(k % 5), 1.0]) for k in range(90)]
     got = nearest.nearest(table(spark, rows), every=2).where("query_id % 20 = 0").orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in got] == [(q, r, i, s) for q, found in sorted(expected(rows).items()) for r, (i, s) in enumerate(found, 1)]
+
+
+def test_large_products_keep_all_neighbours(spark):
+    """One unit of rounding is about 0.002 here."""
+    vectors = (1e6 * np.random.default_rng(5).normal(size=(100, 16))).astype(np.float32)
+    got = {}
+    for r in nearest.nearest(table(spark, list(enumerate(vectors.tolist()))), every=2).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    exact = vectors.astype(float)
+    products = {q: sorted((-math.fsum(v * exact[q]), i) for i, v in enumerate(exact) if i != q) for q in range(0, 100, 2)}
+    assert got == {q: [i for _, i in found[:20]] for q, found in products.items()}
