@@ -61,24 +61,24 @@ def first_buckets(texts: pa.Array, _: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
 
 
-def refined(data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the windows whose first bucket is among ``repeated``, and their refined buckets."""
+def refined(data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of the windows whose first bucket is among ``repeated``, and two independent refined buckets of each."""
     grams, smallest, whole = windows(data, offsets)
     if not len(repeated) or not whole.any():
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     changes = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
     heads = smallest[changes]
     held = repeated[np.minimum(np.searchsorted(repeated, heads), len(repeated) - 1)] == heads
     starts = np.flatnonzero(whole & np.repeat(held, np.diff(np.append(changes, len(smallest)))))
-    bucket = grams[starts]
+    bucket, second = grams[starts], ~grams[starts]
     for offset in range(GRAM, LENGTH, GRAM):
-        bucket = mix(bucket) + grams[starts + offset]
-    return starts, mix(bucket)
+        bucket, second = (mix(x) + grams[starts + offset] for x in (bucket, second))
+    return starts, mix(bucket), mix(second)
 
 
 def last_buckets(texts: pa.Array, known: bytes) -> tuple[np.ndarray, np.ndarray]:
     repeated = np.frombuffer(known, np.uint64)
-    found = [refined(data, offsets, repeated)[1] for _, data, offsets in slices(texts)]
+    found = [x for _, data, offsets in slices(texts) for x in refined(data, offsets, repeated)[1:]]
     return np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
 
 
@@ -99,8 +99,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def cut_out(found: Counted) -> Iterator[pa.RecordBatch]:
         repeated = np.frombuffer(found.known, np.uint64)
         for row, data, offsets in slices(found.texts):
-            starts, bucket = refined(data, offsets, repeated)
-            starts = starts[found.totals[np.searchsorted(found.values, bucket)] > 1]
+            starts, *buckets = refined(data, offsets, repeated)
+            # Among very many windows two different ones may share a bucket, but hardly both.
+            starts = starts[np.all([found.totals[np.searchsorted(found.values, x)] > 1 for x in buckets], axis=0)]
             change = np.zeros(len(data) + 1, np.int32)
             change[starts] += 1
             change[starts + LENGTH] -= 1

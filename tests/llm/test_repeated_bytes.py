@@ -44,3 +44,11 @@ def test_odd_rows_and_empty_table(docs, rows, no_docs):
     got = repeated_bytes.without_repeats(docs).collect()
     assert Counter((r["n_bytes"], r["n_removed"], len(r["starts"]), bytes(r["kept"])) for r in got) == expected([r[1] for r in rows])
     assert repeated_bytes.without_repeats(no_docs).collect() == []
+
+
+def test_windows_with_nearly_equal_hashes(spark, docs):
+    """The first buckets of these two made-up texts differ only in their last 12 bits."""
+    start = "".join(f"{k} and " for k in range(200))[:392]
+    texts = [start + "ancpmhha", start + "kenkmkla"]
+    table = spark.createDataFrame([(k, t, "en", "host", 400) for k, t in enumerate(texts)], docs.schema)
+    assert [r["n_removed"] for r in repeated_bytes.without_repeats(table).collect()] == [0, 0]
