@@ -1,11 +1,10 @@
-"""Removing long byte strings that occur more than once, by refining buckets.
+"""Removing long byte strings that occur more than once, by counting hashed windows.
 
-As in suffix sorting by bucket pointers, positions start in buckets of short strings
-and are refined by the buckets of later offsets. A window of 400 bytes is sorted by the
-buckets of the 100-byte strings at its offsets 0, 100, 200 and 300. Before that, each
+The hashes of the 100-byte strings at offsets 0, 100, 200 and 300 of a 400-byte window
+are mixed into its buckets, which are counted over all documents. Before that, each
 window looks only at the smallest hash among its 100-byte strings: equal windows have
 the same one. If that string occurs once in all documents, the window does too and
-leaves, so that only windows near repeated text are sorted.
+leaves, so that only windows near repeated text are counted.
 """
 
 from __future__ import annotations
