@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmap.llm import (
     bpe,
+    decontamination,
     jaccard_join,
     language_model,
     line_dedup,
@@ -16,6 +17,7 @@ from shelfmap.llm import (
     repeated_bytes,
     site_quality,
     toxicity,
+    whitening,
 )
 from shelfmap.llm.tables import read_table
 
@@ -83,3 +85,23 @@ def repeated_bytes_digest(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = repeated_bytes.without_repeats(read_table(spark, folder, "documents"))
     counts = ["doc_id", "n_bytes", "n_removed", F.size("starts").cast("long").alias("n_spans")]
     return cleaned.select(*counts, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    found = decontamination.find(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("found.hits", F.lit(0).cast("long"), lambda n, r: n + r["past"] - r["first"])
+    return found.select("row.doc_id", "found.n_words", n_hit.alias("n_hit"), F.col("found.items").alias("items")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the main components of all of them; a ``deviation`` beyond 64 bits is null."""
+    white = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
