@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
-from conftest import data_root
 from shelfmap.plans import queries as Q
 
 
-def test_classifier_beats_the_majority_label(spark):
-    folder = os.path.join(data_root(), "sf0.1")
-    quality = Q.query_category_classifier_quality(spark, folder).first()
+def test_classifier_beats_the_majority_label(spark, large_dir):
+    quality = Q.query_category_classifier_quality(spark, large_dir).first()
     assert quality.labelled >= 1000
     assert quality.accuracy >= 0.6
     assert quality.accuracy >= quality.majority_rate + 0.2
