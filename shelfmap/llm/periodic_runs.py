@@ -215,12 +215,11 @@ def find(docs: DataFrame) -> DataFrame:
 def digest(docs: DataFrame) -> DataFrame:
     """Number of runs of each document, its strongest run, and hashes of all runs and of the collapsed text."""
     run = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
-    best = F.col("strongest")
     return find(docs).select(
         "doc_id",
         F.size("runs").cast("long").alias("n_runs"),
         "strongest.*",
-        F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
         F.sha2(F.concat_ws("", F.transform("runs", lambda r: F.concat(run(r), F.lit("\n")))), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
