@@ -88,6 +88,25 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+def click_groups(clicks: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of ``keys``: number of clicks, first and last time."""
+    return clicks.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("raw_pv_cnt"),
+        F.min("ts").alias("min_ts"),
+        F.max("ts").alias("item_last_ts"),
+    )
+
+
+def with_click_groups(clicks: DataFrame, groups: DataFrame, day: list[str]) -> DataFrame:
+    """Every click with the features of its group and the last time of its visitor, keyword and ``day``."""
+    # One row per clicked item of a visitor group, so this window's largest
+    # partition is bounded by the catalogue, not by the traffic.
+    last = F.max("item_last_ts").over(Window.partitionBy(*day, "key_word", "raw_uid"))
+    features = groups.withColumn("max_ts", last).drop("item_last_ts")
+    out = null_safe_join(clicks, features, [*day, "key_word", "raw_uid", "item_id"])
+    return out.select(*day, "key_word", "item_id", "raw_uid", "ts", "raw_pv_cnt", "min_ts", "max_ts")
+
+
 def click_features(clicks: DataFrame, by_day: bool = True) -> DataFrame:
     """Every kept click with ``raw_pv_cnt``, ``min_ts`` and ``max_ts``.
 
@@ -95,23 +114,13 @@ def click_features(clicks: DataFrame, by_day: bool = True) -> DataFrame:
     ``max_ts`` is the visitor's last click for that keyword and day.  Null
     visitors form one group.  ``by_day=False`` is the one-day form: groups
     ignore ``pt`` and the column is left out.
+
+    Clicks are read twice, for the groups and for the rows that get their
+    features, so pass stored clicks rather than the log.
     """
     day = ["pt"] if by_day else []
-    visitor_keys = day + ["key_word", "raw_uid"]
-    item_keys = visitor_keys + ["item_id"]
-    per_item = clicks.groupBy(*item_keys).agg(
-        F.count(F.lit(1)).alias("raw_pv_cnt"),
-        F.min("ts").alias("min_ts"),
-        F.max("ts").alias("_item_max"),
-    )
-    # One row per clicked item of a visitor group, so this window's largest
-    # partition is bounded by the catalogue, not by the traffic.
-    per_item = per_item.withColumn(
-        "max_ts", F.max("_item_max").over(Window.partitionBy(*visitor_keys))
-    ).drop("_item_max")
     rows = clicks if by_day else clicks.drop("pt")
-    out = null_safe_join(rows, per_item, item_keys)
-    return out.select(*day, "key_word", "item_id", "raw_uid", "ts", "raw_pv_cnt", "min_ts", "max_ts")
+    return with_click_groups(rows, click_groups(rows, [*day, "key_word", "raw_uid", "item_id"]), day)
 
 
 def keyword_impressions(impressions: DataFrame) -> DataFrame:

@@ -10,6 +10,29 @@ from shelfmap.functions.columns import plain_int_id, time_decay, valid_rows
 from shelfmap.operators.taxonomy import tree_levels
 
 
+VISITOR_KEYS = ["pt", "key_word", "raw_uid"]
+CLICK_KEYS = [*VISITOR_KEYS, "item_id"]
+
+
+def decayed_clicks(clicks: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
+    """Per (day, keyword, visitor, item): decayed clicks, last time, and the decayed clicks at that time."""
+    per_time = clicks.groupBy(*CLICK_KEYS, "ts").agg(F.count(F.lit(1)).alias("n"))
+    decayed = F.col("n") * time_decay("ts", config)
+    return per_time.groupBy(*CLICK_KEYS).agg(
+        F.sum(decayed).alias("decayed_clicks"),
+        F.max("ts").alias("item_last_ts"),
+        F.max_by(decayed, F.col("ts")).alias("decayed_at_last"),
+    )
+
+
+def scores_of_groups(groups: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
+    """Keyword-item scores from the groups that ``decayed_clicks`` gives."""
+    groups = groups.withColumn("visitor_last_ts", F.max("item_last_ts").over(Window.partitionBy(*VISITOR_KEYS)))
+    bonus = F.when(F.col("item_last_ts") == F.col("visitor_last_ts"), F.col("decayed_at_last")).otherwise(F.lit(0.0))
+    score = F.lit(config.click_base) * F.col("decayed_clicks") + F.lit(config.last_click_bonus) * bonus
+    return groups.groupBy("key_word", "item_id").agg(F.sum(score).alias("click_score"))
+
+
 def keyword_item_scores(clicks: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
     """Sum over a keyword's clicks on an item of weight x decay.
 
@@ -21,19 +44,7 @@ def keyword_item_scores(clicks: DataFrame, config: RunConfig = DEFAULT) -> DataF
     (day, keyword, visitor, item) decayed sums and last time, and the
     visitor's last time as a window over those item rows.
     """
-    visitor_keys = ["pt", "key_word", "raw_uid"]
-    item_keys = visitor_keys + ["item_id"]
-    per_time = clicks.groupBy(*item_keys, "ts").agg(F.count(F.lit(1)).alias("n"))
-    per_time = per_time.withColumn("decay", time_decay("ts", config))
-    per_item = per_time.groupBy(*item_keys).agg(
-        F.sum(F.col("n") * F.col("decay")).alias("decayed_clicks"),
-        F.max("ts").alias("item_last_ts"),
-        F.max_by(F.col("n") * F.col("decay"), F.col("ts")).alias("decayed_at_last"),
-    )
-    per_item = per_item.withColumn("visitor_last_ts", F.max("item_last_ts").over(Window.partitionBy(*visitor_keys)))
-    bonus = F.when(F.col("item_last_ts") == F.col("visitor_last_ts"), F.col("decayed_at_last")).otherwise(F.lit(0.0))
-    score = F.lit(config.click_base) * F.col("decayed_clicks") + F.lit(config.last_click_bonus) * bonus
-    return per_item.groupBy("key_word", "item_id").agg(F.sum(score).alias("click_score"))
+    return scores_of_groups(decayed_clicks(clicks, config), config)
 
 
 def catalogue_items(item: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmap.config import DEFAULT, RunConfig
+from shelfmap.sources.key_value import KeyValueTable
 
 
 def as_of_timestamp(config: RunConfig = DEFAULT):
@@ -30,30 +31,33 @@ def newest_cells(served: DataFrame) -> DataFrame:
     return newest.select("rowkey", "_cell.cate_info", "_cell.pt", "write_ts")
 
 
-def upsert_profiles(today: DataFrame, served: DataFrame, day: int) -> DataFrame:
-    """``(rowkey, cate_info, pt)``: today's value for today's keys, else the newest older value.
+def turn_of(day: int, batch: int = 0) -> int:
+    """Number of a batch of the served table: by run day, then by batch within the day."""
+    return day * 1_000_000 + batch
 
-    One union and one aggregation: today's rows rank above every stored
-    cell.  Nothing is deleted, and rerunning with the same day gives the
-    same state.
-    """
-    old = served.where(F.col("cate_info").isNotNull()).select(
-        "rowkey", "cate_info", F.col("pt").cast("bigint").alias("pt"), F.lit(0).alias("_today"), "write_ts"
-    )
-    new = today.select(
-        "rowkey", "cate_info", F.lit(day).cast("bigint").alias("pt"), F.lit(1).alias("_today"),
-        F.lit(None).cast("timestamp").alias("write_ts"),
-    )
-    both = old.unionByName(new)
-    order = F.struct("_today", "write_ts")
-    merged = both.groupBy("rowkey").agg(F.max_by(F.struct("cate_info", "pt"), order).alias("_cell"))
-    return merged.select("rowkey", "_cell.cate_info", "_cell.pt")
 
+class ServedTable:
+    """The served profiles ``(rowkey, cate_info, pt)``, updated by batches that write only their own keys.
+
+    The first batch ever finds the table empty and starts it with the newest value of each
+    key among the serving store's cells, ``served``.
+    """
 
-def merge_state(today: DataFrame, state: DataFrame, day: int) -> DataFrame:
-    """Applies today's rows to a current state ``(rowkey, cate_info, pt)``: today's keys win."""
-    kept = state.join(today.select("rowkey"), "rowkey", "left_anti").select("rowkey", "cate_info", "pt")
-    return kept.unionByName(today.select("rowkey", "cate_info", F.lit(day).cast("bigint").alias("pt")))
+    def __init__(self, table: KeyValueTable, served: DataFrame):
+        self.table = table
+        self.served = served
+
+    def upsert(self, profiles: DataFrame, day: int, batch: int = 0) -> None:
+        """Applies ``(rowkey, cate_info)`` of run day ``day``; a repeated batch changes nothing."""
+        if not self.table.holds():
+            cells = newest_cells(self.served).select("rowkey", "cate_info", F.col("pt").cast("bigint").alias("pt"))
+            self.table.put(cells, 0)
+        rows = profiles.select("rowkey", "cate_info", F.lit(day).cast("bigint").alias("pt"))
+        self.table.put(rows, turn_of(day, batch))
+
+    def state(self, day: int) -> DataFrame:
+        """One row per key, as served after run day ``day``."""
+        return self.table.state(turn_of(day + 1) - 1).select("rowkey", "cate_info", "pt")
 
 
 def live_versions(served: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfmap.config import DEFAULT, RunConfig, shift_day
 from shelfmap.operators import brands, events, grading, profiles, sampling, scoring, serving, terms
 from shelfmap.plans.build import DailyPlan
+from shelfmap.sources.key_value import KeyValueTable
 from shelfmap.sources.store import Store
 from shelfmap.sources.tables import Inputs, read_window
 from shelfmap.sources.tsv import export_tsv, load_tsv
@@ -210,29 +211,17 @@ class DailyJobs:
         self.store.replace_partition(docs, PROFILE_BACKUP, day)
         backup = self.store.read(PROFILE_BACKUP, expired_through=shift_day(day, -self.config.backup_lifetime_days))
         today = backup.where(F.col("pt") == day).select("rowkey", "cate_info")
-        self.upsert_served(today)
+        self.served.upsert(today, day)
         return today
 
-    def upsert_served(self, today: DataFrame) -> DataFrame:
-        """Applies today's documents to the served table; rerunning the day gives the same state.
-
-        The served table keeps the whole key-value state once per run day
-        (partition ``run_day``): today's state is the newest earlier state,
-        or the serving store's cells on the first run, with today's keys
-        replaced.  Writing the day's partition never touches earlier states,
-        so a failed or repeated run leaves the previous state intact.
-        """
-        day = self.config.bizdate
-        before = self.store.latest_before(SERVED, day, RUN_DAY)
-        if before is None:
-            merged = serving.upsert_profiles(today, self.inputs.served_profiles, day)
-        else:
-            merged = serving.merge_state(today, self.store.read_day(SERVED, before, RUN_DAY), day)
-        return self.store.replace_partition(merged, SERVED, day, RUN_DAY)
+    @cached_property
+    def served(self) -> serving.ServedTable:
+        table = KeyValueTable(self.spark, self.store.path(SERVED), ("rowkey",))
+        return serving.ServedTable(table, self.inputs.served_profiles)
 
     def served_state(self) -> DataFrame:
         """The served key-value state after the run day."""
-        return self.store.read_day(SERVED, self.config.bizdate, RUN_DAY)
+        return self.served.state(self.config.bizdate)
 
     def top_leaf_categories(self) -> DataFrame:
         graded, queries = self._graded(self.rollup())

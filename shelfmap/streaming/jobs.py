@@ -9,12 +9,12 @@ checkpoint resumes after the last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmap.config import DEFAULT, RunConfig
-from shelfmap.functions.columns import click_weight, time_decay
-from shelfmap.operators import events, serving, sessions
+from shelfmap.operators import events, scoring, serving, sessions
+from shelfmap.sources.key_value import KeyValueTable, same_keys
 from shelfmap.sources.tables import read_window
 from shelfmap.streaming.ledger import Ledger, run_to_end, table_stream
 from shelfmap.streaming.session_state import emit_sessions, timed
@@ -51,34 +51,42 @@ def keyword_click_counts(
     )
 
 
+def add_to_groups(table: KeyValueTable, new: DataFrame, batch_id: int, merged: dict[str, Column]) -> None:
+    """Merges a batch's groups with their stored ones and writes only the groups it touches.
+
+    ``merged`` gives each value from the new column and the stored one, ``_old_<name>``,
+    which is null for a new group.  A batch that runs again starts from the state before it.
+    """
+    if table.holds(batch_id - 1):
+        before = table.state(batch_id - 1).where(F.col("pt").isin(_days(new)))
+        before = before.select(*[F.col(c).alias(f"_key_{c}" if c in table.keys else f"_old_{c}") for c in before.columns])
+        both = new.join(before, same_keys(new, before, table.keys), "left")
+        new = both.select(*table.keys, *[value.alias(name) for name, value in merged.items()])
+    table.put(new, batch_id)
+
+
 def click_features(
     spark: SparkSession, folder: str, ledger: Ledger, config: RunConfig = DEFAULT, max_files: int | None = None
 ) -> DataFrame:
-    """The click-feature table, maintained per touched load day as clicks arrive.
+    """The click-feature table, maintained per touched (day, keyword, visitor, item) as clicks arrive.
 
-    Each batch appends its kept clicks to the ledger and recomputes the
-    features of the days it touched, replacing only those day partitions.
+    Clicks are stored once.  Their repeat counts and times live in a table of
+    groups, to which each batch adds its own clicks: however many clicks a
+    group holds, a batch writes one row for it.  Reading joins the two.
     """
-    features_path = ledger.path("features")
+    groups = KeyValueTable(spark, ledger.path("click_groups"), tuple(scoring.CLICK_KEYS))
+    merged = {
+        "raw_pv_cnt": F.col("raw_pv_cnt") + F.coalesce("_old_raw_pv_cnt", F.lit(0)),
+        "min_ts": F.least("min_ts", "_old_min_ts"),
+        "item_last_ts": F.greatest("item_last_ts", "_old_item_last_ts"),
+    }
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clicks = _window_clicks(batch, config).persist()
-        ledger.write(clicks, "clicks", batch_id, partition_by="pt")
-        touched = _days(clicks)
-        clicks.unpersist()
-        if touched:
-            day_clicks = ledger.read("clicks").withColumn("pt", F.col("pt").cast("bigint")).where(F.col("pt").isin(touched))
-            (
-                events.click_features(day_clicks)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("pt")
-                .parquet(features_path)
-            )
+        ledger.write(_window_clicks(batch, config), "clicks", batch_id)
+        add_to_groups(groups, events.click_groups(ledger.read_batch("clicks", batch_id), scoring.CLICK_KEYS), batch_id, merged)
 
     run_to_end(table_stream(spark, folder, "search_log", max_files), handle, ledger.checkpoint_location("click_features"))
-    out = spark.read.parquet(features_path).withColumn("pt", F.col("pt").cast("bigint"))
-    return out.select("pt", "key_word", "item_id", "raw_uid", "ts", "raw_pv_cnt", "min_ts", "max_ts")
+    return events.with_click_groups(ledger.read("clicks"), groups.state(), ["pt"])
 
 
 def keyword_item_scores(
@@ -86,25 +94,23 @@ def keyword_item_scores(
 ) -> DataFrame:
     """Decayed keyword-item scores for a fixed scoring time, revised when late clicks move a last-click bonus.
 
-    Bonuses depend only on clicks of the same load day, so each batch
-    recomputes the per-day partial scores of the days it touched.
+    Decayed clicks of each (day, keyword, visitor, item) add up over the
+    batches; the bonus is worked out when the scores are read.
     """
-    partial_path = ledger.path("day_scores")
+    groups = KeyValueTable(spark, ledger.path("decayed_clicks"), tuple(scoring.CLICK_KEYS))
+    last, old_last = F.col("item_last_ts"), F.col("_old_item_last_ts")
+    at_last, old_at_last = F.col("decayed_at_last"), F.col("_old_decayed_at_last")
+    merged = {
+        "decayed_clicks": F.col("decayed_clicks") + F.coalesce("_old_decayed_clicks", F.lit(0.0)),
+        "item_last_ts": F.greatest(last, old_last),
+        "decayed_at_last": F.when(last == old_last, at_last + old_at_last).when(last < old_last, old_at_last).otherwise(at_last),
+    }
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clicks = _window_clicks(batch, config).persist()
-        ledger.write(clicks, "clicks", batch_id, partition_by="pt")
-        touched = _days(clicks)
-        clicks.unpersist()
-        if touched:
-            day_clicks = ledger.read("clicks").withColumn("pt", F.col("pt").cast("bigint")).where(F.col("pt").isin(touched))
-            features = events.click_features(day_clicks)
-            score = click_weight("ts", "max_ts", config) * time_decay("ts", config)
-            partial = features.groupBy("pt", "key_word", "item_id").agg(F.sum(score).alias("click_score"))
-            partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pt").parquet(partial_path)
+        add_to_groups(groups, scoring.decayed_clicks(_window_clicks(batch, config), config), batch_id, merged)
 
     run_to_end(table_stream(spark, folder, "search_log", max_files), handle, ledger.checkpoint_location("item_scores"))
-    return spark.read.parquet(partial_path).groupBy("key_word", "item_id").agg(F.sum("click_score").alias("click_score"))
+    return scoring.scores_of_groups(groups.state(), config)
 
 
 def keyword_impressions(
@@ -181,21 +187,18 @@ def profile_upserts(
     day: int,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Applies a stream of the day's published profiles to the served state; replays change nothing.
+    """Applies a stream of the day's published profiles to the served table; replays change nothing.
 
-    Batches are stored in the ledger; the served state is the stored state
-    with today's keys replaced, which is the same however often a batch
-    arrives.
+    Every micro-batch updates the table with its own keys, under its batch id.
     """
     schema = spark.read.parquet(published_folder).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(published_folder)
+    table = serving.ServedTable(KeyValueTable(spark, ledger.path("served"), ("rowkey",)), served)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ledger.write(batch.select("rowkey", "cate_info").distinct(), "published", batch_id)
+        table.upsert(batch, day, batch_id)
 
-    run_to_end(stream, handle, ledger.checkpoint_location("profile_upserts"))
-    today = ledger.read("published").select("rowkey", "cate_info").distinct()
-    return serving.upsert_profiles(today, served, day)
+    run_to_end(reader.parquet(published_folder), handle, ledger.checkpoint_location("profile_upserts"))
+    return table.state(day)

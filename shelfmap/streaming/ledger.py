@@ -49,6 +49,10 @@ class Ledger:
             return self.spark.createDataFrame([], schema)
         return df.drop("batch_id")
 
+    def read_batch(self, table: str, batch_id) -> DataFrame:
+        """The rows that one batch stored."""
+        return self.spark.read.parquet(os.path.join(self.path(table), f"batch_id={batch_id}"))
+
     def checkpoint_location(self, name: str) -> str:
         return os.path.join(self.root, "_checkpoints", name)
 

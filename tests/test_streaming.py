@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from compare import assert_same, duck_frame
 from shelfmap.config import DEFAULT
 from shelfmap.operators import events, sessions
+from shelfmap.operators.scoring import CLICK_KEYS
 from shelfmap.plans import queries as Q
 from shelfmap.plans.build import DailyPlan
 from shelfmap.plans.daily import DailyJobs, PROFILE_BACKUP
 from shelfmap.plans.request_sql import LATE_SESSIONS_SQL
 from shelfmap.sources.store import Store
-from shelfmap.sources.tables import Inputs
+from shelfmap.sources.tables import Inputs, read_window
 from shelfmap.streaming import jobs, request_jobs
 from shelfmap.streaming.ledger import Ledger
 
@@ -58,6 +59,25 @@ def test_click_features(spark, mid_dir, split_dir, scratch_dir):
     assert_same(got, DailyPlan(Inputs(spark, mid_dir)).click_features.toPandas())
 
 
+def test_a_batch_writes_only_the_click_groups_it_touches(spark, mid_dir, tmp_path, scratch_dir):
+    """After a new file, the stored groups are the old files as they were and one folder with the file's groups."""
+    ledger = Ledger(spark, scratch_dir)
+    folder = split_log(spark, mid_dir, str(tmp_path), pieces=6, upto=4)
+    jobs.click_features(spark, folder, ledger, DEFAULT, max_files=2)
+    groups = ledger.path("click_groups")
+    stored = {f: os.stat(os.path.join(root, f)).st_mtime_ns for root, _, files in os.walk(groups) for f in files}
+    folders = set(os.listdir(groups))
+    split_log(spark, mid_dir, str(tmp_path), pieces=6, upto=5)
+    jobs.click_features(spark, folder, ledger, DEFAULT, max_files=2)
+    now = {f: os.stat(os.path.join(root, f)).st_mtime_ns for root, _, files in os.walk(groups) for f in files}
+    assert {f: now[f] for f in stored} == stored
+    (new,) = set(os.listdir(groups)) - folders
+    written = spark.read.parquet(os.path.join(groups, new)).select(*CLICK_KEYS)
+    log = spark.read.parquet(os.path.join(folder, "search_log", "part-004.parquet"))
+    clicks = events.search_clicks(read_window(log, DEFAULT.window_start, DEFAULT.bizdate), DEFAULT).select(*CLICK_KEYS).distinct()
+    assert written.count() == clicks.count() and written.exceptAll(clicks).isEmpty()
+
+
 def test_item_scores(spark, mid_dir, split_dir, scratch_dir):
     got = jobs.keyword_item_scores(spark, split_dir, Ledger(spark, scratch_dir), DEFAULT, max_files=1)
     assert_same(got, DailyPlan(Inputs(spark, mid_dir)).keyword_item_scores.toPandas(), ["key_word", "item_id"])

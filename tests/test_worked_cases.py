@@ -12,6 +12,7 @@ from shelfmap.config import DEFAULT, RunConfig
 from shelfmap.functions.columns import encode_row_key, plain_decimal, supported_client, time_decay
 from shelfmap.functions.text import segment_terms
 from shelfmap.operators import brands, events, grading, sampling, scoring, serving, taxonomy
+from shelfmap.sources.key_value import KeyValueTable
 from shelfmap.sources.tsv import parse_tsv
 
 DAY = 86_400_000
@@ -224,16 +225,17 @@ def test_sample_takes_ranks_seven_and_seventeen(spark):
     assert [(r.rowkey, r.query_info) for r in empty] == [("random_id", "")]
 
 
-def test_upsert_keeps_absent_keys(spark):
+def test_upsert_keeps_absent_keys(spark, scratch_dir):
     served = spark.createDataFrame(
         [("a", "old-a", 20261129, "2026-11-29 01:00:00"), ("b", "old-b", 20261129, "2026-11-29 01:00:00"), ("c", None, 20261129, "2026-11-29 02:00:00")],
         "rowkey string, cate_info string, pt long, write_ts string",
     ).withColumn("write_ts", F.to_timestamp("write_ts"))
     today = spark.createDataFrame([("b", "new-b")], "rowkey string, cate_info string")
-    got = {r.rowkey: (r.cate_info, r.pt) for r in serving.upsert_profiles(today, served, 20261130).collect()}
-    assert got == {"a": ("old-a", 20261129), "b": ("new-b", 20261130)}
-    again = serving.merge_state(today, serving.upsert_profiles(today, served, 20261130), 20261130)
-    assert {r.rowkey: (r.cate_info, r.pt) for r in again.collect()} == got
+    table = serving.ServedTable(KeyValueTable(spark, scratch_dir, ("rowkey",)), served)
+    for _ in range(2):
+        table.upsert(today, 20261130)
+        got = {r.rowkey: (r.cate_info, r.pt) for r in table.state(20261130).collect()}
+        assert got == {"a": ("old-a", 20261129), "b": ("new-b", 20261130)}
 
 
 def test_plain_decimal_has_no_exponent(spark):
