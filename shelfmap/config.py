@@ -114,6 +114,16 @@ class RunConfig:
         """Dictionary days at or before this are expired."""
         return shift_day(self.bizdate, -self.window_days)
 
+    @property
+    def scores_expired_through(self) -> int:
+        """Score partitions at or before this are older than their lifetime."""
+        return shift_day(self.bizdate, -self.score_lifetime_days - 1)
+
+    @property
+    def backups_expired_through(self) -> int:
+        """Profile backups at or before this are older than their lifetime."""
+        return shift_day(self.bizdate, -self.backup_lifetime_days - 1)
+
     @property
     def previous_day(self) -> int:
         return shift_day(self.bizdate, -1)

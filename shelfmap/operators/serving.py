@@ -31,6 +31,13 @@ def newest_cells(served: DataFrame) -> DataFrame:
     return newest.select("rowkey", "_cell.cate_info", "_cell.pt", "write_ts")
 
 
+def newest_backups(cells: DataFrame) -> DataFrame:
+    """Per rowkey, the value of the newest day, and within it of the newest write; null is no value."""
+    newest = F.max_by(F.struct("cate_info", "pt"), F.struct("pt", "write_ts"))
+    valued = cells.where(F.col("cate_info").isNotNull()).groupBy("rowkey").agg(newest.alias("_cell"))
+    return valued.select("rowkey", "_cell.cate_info", F.col("_cell.pt").cast("bigint").alias("pt"))
+
+
 def turn_of(day: int, batch: int = 0) -> int:
     """Number of a batch of the served table: by run day, then by batch within the day."""
     return day * 1_000_000 + batch

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmap.config import DEFAULT, RunConfig, shift_day
+from shelfmap.config import DEFAULT, RunConfig
 from shelfmap.operators import brands, events, grading, profiles, sampling, scoring, serving, terms
 from shelfmap.plans.build import DailyPlan
 from shelfmap.sources.key_value import KeyValueTable
@@ -33,6 +33,7 @@ LEAF_SCORES, CATE2_SCORES, CATE1_SCORES = "query_leaf_score", "query_cate2_score
 PROFILE_PLAIN, PROFILE_ENCODED = "query_profile", "query_profile_rowkey"
 PROFILE_BACKUP = "category_profile_backup"
 SERVED = "served_category_profiles"
+SERVED_CELLS = "served_cell_backup"
 TOP_LEAF = "top_leaf_category"
 QUERY_DICTIONARY = "query_dictionary"
 TITLE_DICTIONARY = "title_dictionary"
@@ -97,6 +98,7 @@ class DailyJobs:
         if not self.store.exists(table):
             columns = ", ".join(f"{c} string" for c in terms.dictionary_columns(kind))
             return self.spark.createDataFrame([], f"pt long, {columns}")
+        self.store.expire(table, self.config.expiry_cutoff)
         return self.stored_dictionary(table)
 
     def stored_dictionary(self, table: str) -> DataFrame:
@@ -132,6 +134,7 @@ class DailyJobs:
         export_tsv(rows.drop("pt"), staging, terms.dictionary_columns(kind))
         reloaded = load_tsv(self.spark, staging, terms.dictionary_columns(kind))
         self.store.replace_partition(reloaded, table, day)
+        self.store.expire(table, self.config.expiry_cutoff)
         return self.stored_dictionary(table)
 
     def category_dictionary(self) -> DataFrame:
@@ -145,6 +148,7 @@ class DailyJobs:
     def keyword_impressions(self) -> DataFrame:
         """Per-day keyword impressions, one stored partition per day of the window."""
         self.store.replace_days(self.plan.keyword_impressions, KEYWORD_IMPRESSIONS)
+        self.store.register(KEYWORD_IMPRESSIONS)
         return read_window(self.store.read(KEYWORD_IMPRESSIONS), self.config.window_start, self.config.bizdate)
 
     # ---- scores and roll-ups
@@ -157,17 +161,14 @@ class DailyJobs:
         return DailyPlan(self.inputs, self.config, dictionary=dictionary)
 
     def keyword_category_scores(self) -> DataFrame:
-        """Run-day partition of the score table; partitions past their lifetime are expired."""
+        """Scores of the run day, stored as its partition; partitions past their lifetime are expired."""
         return self._once(CATEGORY_SCORES, self._keyword_category_scores)
 
     def _keyword_category_scores(self) -> DataFrame:
         day = self.config.bizdate
-        self.store.replace_partition(self.scoring_plan.keyword_category_scores, CATEGORY_SCORES, day)
-        expired = shift_day(day, -self.config.score_lifetime_days)
-        return self.store.read(CATEGORY_SCORES, expired_through=expired)
-
-    def _day_scores(self) -> DataFrame:
-        return self.keyword_category_scores().where(F.col("pt") == self.config.bizdate).drop("pt")
+        stored = self.store.replace_partition(self.scoring_plan.keyword_category_scores, CATEGORY_SCORES, day)
+        self.store.expire(CATEGORY_SCORES, self.config.scores_expired_through)
+        return stored
 
     def rollup(self) -> DataFrame:
         """The three level tables, replaced; returned as one long table."""
@@ -175,7 +176,7 @@ class DailyJobs:
 
     def _rollup(self) -> DataFrame:
         tree = self.category_tree()
-        rolled = scoring.query_category_rollup(self._day_scores(), tree).persist()
+        rolled = scoring.query_category_rollup(self.keyword_category_scores(), tree).persist()
         for level, table in (("leaf", LEAF_SCORES), ("cate2", CATE2_SCORES), ("cate1", CATE1_SCORES)):
             self.store.replace_table(rolled.where(F.col("level") == level).drop("level"), table)
         rolled.unpersist()
@@ -208,9 +209,8 @@ class DailyJobs:
         day = self.config.bizdate
         graded, queries = self._graded(self.rollup())
         docs = grading.category_documents(graded, queries).select("rowkey", "cate_info")
-        self.store.replace_partition(docs, PROFILE_BACKUP, day)
-        backup = self.store.read(PROFILE_BACKUP, expired_through=shift_day(day, -self.config.backup_lifetime_days))
-        today = backup.where(F.col("pt") == day).select("rowkey", "cate_info")
+        today = self.store.replace_partition(docs, PROFILE_BACKUP, day)
+        self.store.expire(PROFILE_BACKUP, self.config.backups_expired_through)
         self.served.upsert(today, day)
         return today
 
@@ -223,6 +223,18 @@ class DailyJobs:
         """The served key-value state after the run day."""
         return self.served.state(self.config.bizdate)
 
+    def restore_served(self, faulty_day: int) -> DataFrame:
+        """Puts back the served profiles as they stood before the publish of ``faulty_day``.
+
+        Works from the serving store's cells, kept as one backup partition per day, as
+        far as these have not expired.  Keys that only later days hold go.
+        """
+        self.store.replace_days(self.inputs.served_profiles, SERVED_CELLS)
+        self.store.expire(SERVED_CELLS, self.config.backups_expired_through)
+        before = self.store.table(SERVED_CELLS).where(F.col("pt") < faulty_day)
+        self.served.table.replace(serving.newest_backups(before))
+        return self.served_state()
+
     def top_leaf_categories(self) -> DataFrame:
         graded, queries = self._graded(self.rollup())
         return self.store.replace_table(grading.top_leaf_categories(graded, queries), TOP_LEAF)
@@ -293,13 +305,13 @@ class DailyJobs:
             (TREE, self.store.read(TREE)),
             (CLICK_FEATURES, self.store.read(CLICK_FEATURES)),
             (CLICK_FEATURES_DAY, self.store.read(CLICK_FEATURES_DAY)),
-            (CATEGORY_SCORES, self.store.read(CATEGORY_SCORES, shift_day(self.config.bizdate, -self.config.score_lifetime_days))),
+            (CATEGORY_SCORES, self.store.read(CATEGORY_SCORES, self.config.scores_expired_through)),
             (LEAF_SCORES, self.store.read(LEAF_SCORES)),
             (CATE2_SCORES, self.store.read(CATE2_SCORES)),
             (CATE1_SCORES, self.store.read(CATE1_SCORES)),
             (PROFILE_PLAIN, self.store.read(PROFILE_PLAIN)),
             (PROFILE_ENCODED, self.store.read(PROFILE_ENCODED)),
-            (PROFILE_BACKUP, self.store.read(PROFILE_BACKUP, shift_day(self.config.bizdate, -self.config.backup_lifetime_days))),
+            (PROFILE_BACKUP, self.store.read(PROFILE_BACKUP, self.config.backups_expired_through)),
             (SERVED, self.served_state()),
             (TOP_LEAF, self.store.read(TOP_LEAF)),
             (SAMPLE, self.store.read_day(SAMPLE, self.config.bizdate, RUN_DAY)),

@@ -388,6 +388,11 @@ SELECT rowkey, count(DISTINCT write_ts) AS cells,
        coalesce(max(write_ts) FILTER (WHERE cate_info IS NOT NULL) <= TIMESTAMPTZ '2026-11-21 00:00:00+00', true) AS expired
 FROM served_profiles GROUP BY rowkey"""
 
+SERVED_RESTORE_SQL = """
+SELECT DISTINCT ON (rowkey) rowkey, cate_info, pt FROM served_profiles
+WHERE cate_info IS NOT NULL AND pt BETWEEN 20261031 AND 20261124
+ORDER BY rowkey, pt DESC, write_ts DESC"""
+
 TERM_DOCUMENT_FREQUENCY_SQL = _with(_LOG_WINDOW, _DICTIONARY) + """
 SELECT d.pt, d.term, d.df, n.n_docs FROM (
   SELECT pt, term, count(*) AS df FROM (

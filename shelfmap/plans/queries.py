@@ -70,8 +70,7 @@ def keyword_item_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyword_category_score_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The run day's keyword-by-category scores, archived as that day's partition."""
-    jobs = jobs_for(spark, folder)
-    return jobs.keyword_category_scores().where(F.col("pt") == DEFAULT.bizdate).drop("pt")
+    return jobs_for(spark, folder).keyword_category_scores()
 
 
 def query_category_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,6 +197,11 @@ def served_profiles_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.served_state().select("rowkey", "cate_info", "pt")
 
 
+def served_profiles_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """The served table put back to where it stood before the publish of 2026-11-25, from daily backups."""
+    return jobs_for(spark, folder).restore_served(faulty_day=20261125)
+
+
 def serving_live_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Profile versions the serving store still retains."""
     return serving.live_versions(Inputs(spark, folder).served_profiles, DEFAULT)

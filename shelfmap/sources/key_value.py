@@ -62,19 +62,22 @@ class KeyValueTable:
 
     @staticmethod
     def _live(log: list[Row], upto: int | None) -> tuple[Row | None, list[Row]]:
-        """The newest base that no later write has outdated, and the batches after it."""
-        changes = {e.turn: e for e in log if e.kind == "change" and (upto is None or e.turn <= upto)}
-        current = [
-            e for e in log
-            if e.kind == "base" and (upto is None or e.turn <= upto)
-            and not any(c.turn <= e.turn and c.seq > e.seq for c in changes.values())
-        ]
-        base = max(current, key=lambda e: (e.turn, e.seq), default=None)
-        return base, [c for c in changes.values() if base is None or c.turn > base.turn]
+        """What a read starts from, if anything, and the batches after it.
+
+        That is the newest base, unless an earlier turn was written since, or the newest
+        whole state that was put in place of everything before it.
+        """
+        log = [e for e in log if upto is None or e.turn <= upto]
+        written = [e for e in log if e.kind != "base"]
+        whole = max((e for e in log if e.kind == "whole"), key=lambda e: (e.turn, e.seq), default=None)
+        current = [e for e in log if e.kind == "base" and not any(w.turn <= e.turn and w.seq > e.seq for w in written)]
+        start = max([*current, *filter(None, [whole])], key=lambda e: (e.turn, e.seq), default=None)
+        changes = {e.turn: e for e in written if e.kind == "change" and (start is None or e.turn > start.turn)}
+        return start, list(changes.values())
 
     def holds(self, upto: int | None = None) -> bool:
         """Whether there is any batch up to turn ``upto``, or at all."""
-        return any(e.kind == "change" and (upto is None or e.turn <= upto) for e in self._log())
+        return any(upto is None or e.turn <= upto for e in self._log())
 
     def put(self, rows: DataFrame, turn: int) -> None:
         """Writes a batch; of rows with equal keys the one with the greatest values stays.
@@ -88,6 +91,13 @@ class KeyValueTable:
         if len(self._live(self._log(), None)[1]) > self.most_changes:
             self.compact()
 
+    def replace(self, rows: DataFrame, turn: int | None = None) -> None:
+        """Puts ``rows``, one for each key, in place of everything up to ``turn``, by default all there is."""
+        log = self._log()
+        if turn is None:
+            turn = max((e.turn for e in log), default=-1) + 1
+        self._enter(rows.withColumn(TURN, F.lit(turn).cast("long")), "whole", turn, log)
+
     def state(self, upto: int | None = None) -> DataFrame:
         """One row per key, as the table stands after turn ``upto``, or now."""
         base, changes = self._live(self._log(), upto)

@@ -3,16 +3,20 @@
 A ``Store`` owns a root path on a shared file system.  Each table is a
 Parquet dataset ``<root>/<table>``; dated tables are partitioned by ``pt``.
 Writes are whole-table replacements, named-partition replacements or
-dynamic replacements of the days a frame holds.  Expiry is applied when a
-table is read: partitions at or before the cutoff are filtered out by
-partition pruning, so they are never scanned; removing their files is left
-to the storage system's lifecycle rules, since the library deletes nothing
-it did not write in the same run.
+dynamic replacements of the days a frame holds.
+
+Dated tables are also listed in the session's catalogue, under ``Store.name``, so that
+other jobs read them by name.  Expiry drops partitions there: no reader of the table sees
+them any more.  Removing their files is left to the storage system's lifecycle rules,
+since the library deletes nothing it did not write in the same run.  A run itself reads
+its days by path, so that an older day can be run again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -60,6 +64,60 @@ def fresh_store(spark: SparkSession, prefix: str = "shelfmap") -> "Store":
 class Store:
     spark: SparkSession
     root: str
+    # Catalogue database of the dated tables; by default one named after the root folder.
+    database: str | None = None
+
+    def name(self, table: str) -> str:
+        """The table's name in the catalogue."""
+        root = self.root.rstrip("/")
+        folder = re.sub(r"\W+", "_", os.path.basename(root)).strip("_").lower()
+        return f"{self.database or f'{folder}_{hashlib.md5(root.encode()).hexdigest()[:8]}'}.{table}"
+
+    def _expired_table(self, table: str) -> str:
+        return self.path(f"_expired/{table}")
+
+    def _first_live_day(self, table: str) -> int:
+        try:
+            marks = self.spark.read.schema("first_live long").json(self._expired_table(table))
+            return marks.agg(F.max("first_live")).first()[0] or 0
+        except AnalysisException:
+            return 0
+
+    def register(self, table: str, column: str = "pt") -> None:
+        """Lists all stored days of a table in the catalogue, except expired ones."""
+        name = self.name(table)
+        if not self.spark.catalog.tableExists(name):
+            fields = [f for f in self.spark.read.parquet(self.path(table)).schema if f.name != column]
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}, `{column}` BIGINT) USING parquet "
+                f"PARTITIONED BY (`{column}`) LOCATION '{self.path(table)}'"
+            )
+        first = self._first_live_day(table)
+        live = " ".join(f"PARTITION (`{column}` = {day})" for day in self.days(table, column) if day >= first)
+        if live:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {live}")
+        self.spark.catalog.refreshTable(name)
+
+    def expire(self, table: str, through: int, column: str = "pt") -> None:
+        """Drops the partitions at or before ``through`` for every reader of the table; files stay.
+
+        The cutoff is stored too, for sessions whose catalogue starts empty.
+        """
+        if through >= self._first_live_day(table):
+            mark = self.spark.createDataFrame([(through + 1,)], "first_live long")
+            mark.coalesce(1).write.mode("append").json(self._expired_table(table))
+        self.register(table, column)
+        listed = [int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()]
+        gone = ", ".join(f"PARTITION (`{column}` = {day})" for day in listed if day <= through)
+        if gone:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {gone}")
+
+    def table(self, table: str) -> DataFrame:
+        """A dated table as its readers see it, without expired partitions."""
+        self.register(table)
+        return self.spark.table(self.name(table))
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)

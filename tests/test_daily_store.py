@@ -7,11 +7,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same
+from compare import assert_same, duck_frame
 from shelfmap.config import DEFAULT, RunConfig
+from shelfmap.operators import serving
 from shelfmap.plans import daily
 from shelfmap.plans.build import DailyPlan
 from shelfmap.plans.daily import DailyJobs
+from shelfmap.plans.expected_sql import SERVED_RESTORE_SQL
 from shelfmap.sources.store import Store
 from shelfmap.sources.tables import Inputs
 
@@ -146,3 +148,42 @@ def test_a_large_day_is_written_by_several_tasks(spark, scratch_dir):
         spark.conf.set(size, before)
     files = store.read("days").where("pt = 20260101").select("_metadata.file_path").distinct().count()
     assert files > 1 and store.read("days").count() == 200_000
+
+
+def test_expired_days_are_gone_for_every_reader(spark, scratch_dir):
+    """Also for a session whose catalogue starts empty; their files stay, and an old day can be run again."""
+    store = Store(spark, scratch_dir + "/scores")
+    days = [20261124, 20261125, 20261126, 20261130]
+    for day in days:
+        store.replace_partition(spark.range(day % 100), "scores", day)
+    store.expire("scores", DEFAULT.scores_expired_through)
+    listed = lambda s: {r.pt for r in spark.table(s.name("scores")).select("pt").distinct().collect()}
+    # Scores live five days: the day exactly five days before the run day stays.
+    assert listed(store) == {20261125, 20261126, 20261130}
+    store.replace_partition(spark.range(3), "scores", 20261124)
+    store.replace_partition(spark.range(7), "scores", 20261130)
+    assert store.table("scores").where("pt = 20261130").count() == 7
+    assert listed(store) == {20261125, 20261126, 20261130}
+    elsewhere = Store(spark, store.root, database="another_catalogue")
+    assert {r.pt for r in elsewhere.table("scores").select("pt").distinct().collect()} == {20261125, 20261126, 20261130}
+    assert store.days("scores") == days and store.read_day("scores", 20261124).count() == 3
+
+
+def test_restored_profiles(spark, request, scratch_dir):
+    for which in ("small_dir", "odd_dir"):
+        folder = request.getfixturevalue(which)
+        job = jobs_in(spark, folder, f"{scratch_dir}/{which}")
+        want = duck_frame(folder, SERVED_RESTORE_SQL)
+        assert_same(job.restore_served(20261125), want, ["rowkey"])
+        assert_same(job.restore_served(20261125), want, ["rowkey"])
+
+
+def test_a_faulty_publish_is_undone(spark, small_dir, scratch_dir):
+    job = jobs_in(spark, small_dir, scratch_dir)
+    job.publish_profiles()
+    restored = job.restore_served(20261125).toPandas()
+    assert restored["pt"].max() < 20261125
+    assert len(restored) < job.served.table.state(serving.turn_of(20261130)).count()
+    # The next publish works on the restored table.
+    job.served.upsert(spark.createDataFrame([("new", "{}")], "rowkey string, cate_info string"), 20261201)
+    assert job.served.state(20261201).count() == len(restored) + 1
