@@ -21,10 +21,11 @@ from shelfmap.sources.tables import Inputs, read_snapshot, read_window
 class DailyPlan:
     """All results of the run day ``config.bizdate`` over ``inputs``."""
 
-    def __init__(self, inputs: Inputs, config: RunConfig = DEFAULT, dictionary: DataFrame | None = None):
+    def __init__(self, inputs: Inputs, config: RunConfig = DEFAULT, dictionary: DataFrame | None = None, clicks: DataFrame | None = None):
         self.inputs = inputs
         self.config = config
         self._dictionary = dictionary
+        self._clicks = clicks
 
     # ---- inputs, restricted to the days they are read for
     @cached_property
@@ -54,7 +55,8 @@ class DailyPlan:
     # ---- clicks
     @cached_property
     def clicks(self) -> DataFrame:
-        return events.search_clicks(self.log_window, self.config)
+        """Kept search clicks of the window: stored ones if given, else from the log."""
+        return self._clicks if self._clicks is not None else events.search_clicks(self.log_window, self.config)
 
     @cached_property
     def click_features(self) -> DataFrame:

@@ -10,6 +10,7 @@ table, not from the raw log.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfmap.config import DEFAULT, RunConfig
 from shelfmap.operators import brands, events, grading, profiles, sampling, scoring, serving, terms
 from shelfmap.plans.build import DailyPlan
+from shelfmap.sources.journal import END, RunJournal
 from shelfmap.sources.key_value import KeyValueTable
 from shelfmap.sources.store import Store
 from shelfmap.sources.tables import Inputs, read_window
@@ -26,6 +28,7 @@ from shelfmap.sources.tsv import export_tsv, load_tsv
 
 # Names of the stored tables.
 TREE = "category_tree"
+KEPT_CLICKS = "kept_clicks"
 CLICK_FEATURES = "click_features"
 CLICK_FEATURES_DAY = "click_features_day"
 CATEGORY_SCORES = "keyword_category_score"
@@ -59,12 +62,22 @@ class DailyJobs:
     # Score from the stored query dictionary (the daily chain) or from the
     # same dictionary computed inside the scoring plan (a job run on its own).
     stored_dictionary_input: bool = True
+    # Set while the whole chain runs.
+    journal: RunJournal | None = None
     _done: dict = field(default_factory=dict, repr=False)
 
-    def _once(self, name: str, job) -> DataFrame:
-        """Runs a storing job once per run; later callers read what it stored."""
+    def _once(self, name: str, job: Callable[[], object], stored: Callable[[], DataFrame] | None = None) -> DataFrame | None:
+        """Runs a storing job once per run and returns what it stored.
+
+        A step that the journal lists as finished is not run again, also after a restart.
+        """
         if name not in self._done:
-            self._done[name] = job()
+            if self.journal is None:
+                job()
+            elif name not in self.journal.finished:
+                job()
+                self.journal.finish(name)
+            self._done[name] = stored() if stored else None
         return self._done[name]
 
     @cached_property
@@ -73,10 +86,16 @@ class DailyJobs:
 
     # ---- tree and clicks
     def category_tree(self) -> DataFrame:
-        return self._once(TREE, lambda: self.store.replace_table(self.plan.tree, TREE))
+        return self._once(TREE, lambda: self.store.replace_table(self.plan.tree, TREE), lambda: self.store.read(TREE))
+
+    def kept_clicks(self) -> DataFrame:
+        """The kept search clicks of the window as narrow rows: the log is read for them once."""
+        return self._once(
+            KEPT_CLICKS, lambda: self.store.replace_table(self.plan.clicks, KEPT_CLICKS), lambda: self.store.read(KEPT_CLICKS)
+        )
 
     def click_features(self) -> DataFrame:
-        return self.store.replace_table(self.plan.click_features, CLICK_FEATURES)
+        return self.store.replace_table(events.click_features(self.kept_clicks()), CLICK_FEATURES)
 
     def click_features_day(self) -> DataFrame:
         return self.store.replace_table(self.plan.click_features_day, CLICK_FEATURES_DAY)
@@ -95,13 +114,15 @@ class DailyJobs:
                 reloaded = reloaded.withColumn("pt", F.col("pt").cast("bigint")).where(F.col("pt").isin(missing))
                 self.store.replace_days(reloaded, table)
             self.store.mark_built(table, missing)
+        if self.store.exists(table):
+            self.store.expire(table, self.config.expiry_cutoff)
+        return self.stored_dictionary(table, kind)
+
+    def stored_dictionary(self, table: str, kind: str) -> DataFrame:
+        """The live days of a dictionary; none if no day had any text so far."""
         if not self.store.exists(table):
             columns = ", ".join(f"{c} string" for c in terms.dictionary_columns(kind))
             return self.spark.createDataFrame([], f"pt long, {columns}")
-        self.store.expire(table, self.config.expiry_cutoff)
-        return self.stored_dictionary(table)
-
-    def stored_dictionary(self, table: str) -> DataFrame:
         df = self.store.read(table, expired_through=self.config.expiry_cutoff)
         return df.select("pt", *[c for c in df.columns if c != "pt"])
 
@@ -113,10 +134,8 @@ class DailyJobs:
             impressions = events.search_impressions(log, self.config)
             return terms.query_dictionary_rows(events.keyword_impressions(impressions))
 
-        return self._once(
-            QUERY_DICTIONARY,
-            lambda: self._dictionary_days(QUERY_DICTIONARY, rows, "query", self.config.window_days_list()),
-        )
+        build = lambda: self._dictionary_days(QUERY_DICTIONARY, rows, "query", self.config.window_days_list())
+        return self._once(QUERY_DICTIONARY, build, lambda: self.stored_dictionary(QUERY_DICTIONARY, "query"))
 
     def title_dictionary(self) -> DataFrame:
         """Title dictionary: one partition per product snapshot day of the window."""
@@ -135,7 +154,7 @@ class DailyJobs:
         reloaded = load_tsv(self.spark, staging, terms.dictionary_columns(kind))
         self.store.replace_partition(reloaded, table, day)
         self.store.expire(table, self.config.expiry_cutoff)
-        return self.stored_dictionary(table)
+        return self.stored_dictionary(table, kind)
 
     def category_dictionary(self) -> DataFrame:
         rows = terms.category_dictionary_rows(self.plan.category_day, self.config.bizdate)
@@ -154,33 +173,31 @@ class DailyJobs:
     # ---- scores and roll-ups
     @cached_property
     def scoring_plan(self) -> DailyPlan:
-        """The run's plan, over the stored query dictionary when ``stored_dictionary_input``."""
+        """The run's plan, over the stored dictionary and clicks when ``stored_dictionary_input``."""
         if not self.stored_dictionary_input:
             return self.plan
         dictionary = read_window(self.query_dictionary(), self.config.window_start, self.config.bizdate)
-        return DailyPlan(self.inputs, self.config, dictionary=dictionary)
+        return DailyPlan(self.inputs, self.config, dictionary=dictionary, clicks=self.kept_clicks())
 
     def keyword_category_scores(self) -> DataFrame:
         """Scores of the run day, stored as its partition; partitions past their lifetime are expired."""
-        return self._once(CATEGORY_SCORES, self._keyword_category_scores)
+        stored = lambda: self.store.read_day(CATEGORY_SCORES, self.config.bizdate)
+        return self._once(CATEGORY_SCORES, self._keyword_category_scores, stored)
 
-    def _keyword_category_scores(self) -> DataFrame:
-        day = self.config.bizdate
-        stored = self.store.replace_partition(self.scoring_plan.keyword_category_scores, CATEGORY_SCORES, day)
+    def _keyword_category_scores(self) -> None:
+        self.store.replace_partition(self.scoring_plan.keyword_category_scores, CATEGORY_SCORES, self.config.bizdate)
         self.store.expire(CATEGORY_SCORES, self.config.scores_expired_through)
-        return stored
 
     def rollup(self) -> DataFrame:
         """The three level tables, replaced; returned as one long table."""
-        return self._once(LEAF_SCORES, self._rollup)
+        return self._once(LEAF_SCORES, self._rollup, self.stored_rollup)
 
-    def _rollup(self) -> DataFrame:
+    def _rollup(self) -> None:
         tree = self.category_tree()
         rolled = scoring.query_category_rollup(self.keyword_category_scores(), tree).persist()
         for level, table in (("leaf", LEAF_SCORES), ("cate2", CATE2_SCORES), ("cate1", CATE1_SCORES)):
             self.store.replace_table(rolled.where(F.col("level") == level).drop("level"), table)
         rolled.unpersist()
-        return self.stored_rollup()
 
     def stored_rollup(self) -> DataFrame:
         parts = [
@@ -276,33 +293,44 @@ class DailyJobs:
 
     # ---- the whole chain
     def run_all(self) -> DataFrame:
-        """Runs every job of the day in dependency order; a rerun or a resumed run ends in the same state.
+        """Runs every job of the day in dependency order.
 
+        The store's journal lists the finished steps: a run that stopped goes on with the
+        first unfinished one, and ends like a run that never stopped.  After a complete
+        run the next one computes the day anew, but for the dictionary days it finds.
         Returns one row per stored table with its row count.
         """
-        self.query_dictionary()
-        self.title_dictionary()
-        self.category_dictionary()
-        self.brand_dictionary()
-        self.keyword_impressions()
-        self.click_features()
-        self.click_features_day()
-        self.query_profile()
-        self.publish_profiles()
-        self.top_leaf_categories()
-        self.query_sample()
-        self.brand_profile()
-        self.search_item_action_stats()
+        self.journal = RunJournal(self.spark, self.store.path("_journal"), self.config.bizdate)
+        steps = (
+            self.query_dictionary,
+            self.title_dictionary,
+            self.category_dictionary,
+            self.brand_dictionary,
+            self.keyword_impressions,
+            self.click_features,
+            self.click_features_day,
+            self.query_profile,
+            self.publish_profiles,
+            self.top_leaf_categories,
+            self.query_sample,
+            self.brand_profile,
+            self.search_item_action_stats,
+        )
+        for step in steps:
+            self._once(f"step {step.__name__}", step)
+        self.journal.finish(END)
+        self.journal = None
         return self.table_counts()
 
     def table_counts(self) -> DataFrame:
         tables = [
-            (QUERY_DICTIONARY, self.stored_dictionary(QUERY_DICTIONARY)),
-            (TITLE_DICTIONARY, self.stored_dictionary(TITLE_DICTIONARY)),
-            (CATEGORY_DICTIONARY, self.stored_dictionary(CATEGORY_DICTIONARY)),
-            (BRAND_DICTIONARY, self.stored_dictionary(BRAND_DICTIONARY)),
+            (QUERY_DICTIONARY, self.stored_dictionary(QUERY_DICTIONARY, "query")),
+            (TITLE_DICTIONARY, self.stored_dictionary(TITLE_DICTIONARY, "doc")),
+            (CATEGORY_DICTIONARY, self.stored_dictionary(CATEGORY_DICTIONARY, "cate")),
+            (BRAND_DICTIONARY, self.stored_dictionary(BRAND_DICTIONARY, "brand")),
             (KEYWORD_IMPRESSIONS, self.store.read(KEYWORD_IMPRESSIONS)),
             (TREE, self.store.read(TREE)),
+            (KEPT_CLICKS, self.store.read(KEPT_CLICKS)),
             (CLICK_FEATURES, self.store.read(CLICK_FEATURES)),
             (CLICK_FEATURES_DAY, self.store.read(CLICK_FEATURES_DAY)),
             (CATEGORY_SCORES, self.store.read(CATEGORY_SCORES, self.config.scores_expired_through)),

@@ -28,7 +28,7 @@ from shelfmap.operators import (
 )
 from shelfmap.plans.build import DailyPlan
 from shelfmap.plans.daily import PROFILE_BACKUP, DailyJobs
-from shelfmap.sources.store import ensure_checkpoint_dir, fresh_store
+from shelfmap.sources.store import ensure_checkpoint_dir, fresh_store, named_store
 from shelfmap.sources.tables import INPUT_TABLES, Inputs
 from shelfmap.streaming import jobs as stream_jobs
 from shelfmap.streaming.ledger import Ledger
@@ -37,14 +37,14 @@ def plan_for(spark: SparkSession, folder: str) -> DailyPlan:
     return DailyPlan(Inputs(spark, folder), DEFAULT)
 
 
-def jobs_for(spark: SparkSession, folder: str, stored_dictionary_input: bool = False) -> DailyJobs:
+def jobs_for(spark: SparkSession, folder: str) -> DailyJobs:
     """Jobs of the run day into a fresh store.
 
     A job run on its own computes the query dictionary it scores with inside
     its plan; the whole chain (``daily_run_restart``) stores the dictionary
     first and scores from the stored days.
     """
-    return DailyJobs(spark, Inputs(spark, folder), fresh_store(spark), DEFAULT, stored_dictionary_input)
+    return DailyJobs(spark, Inputs(spark, folder), fresh_store(spark), DEFAULT, stored_dictionary_input=False)
 
 
 # ---- the category-intent chain
@@ -219,8 +219,11 @@ def profile_change_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_run_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs the whole daily chain into a store; returns the row count of every stored table."""
-    return jobs_for(spark, folder, stored_dictionary_input=True).run_all()
+    """Runs the whole daily chain, or what an earlier run of it left undone; returns the row count of every stored table.
+
+    Each input folder has its own lasting store under the work folder.
+    """
+    return DailyJobs(spark, Inputs(spark, folder), named_store(spark, folder)).run_all()
 
 
 # ---- the tree

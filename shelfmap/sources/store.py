@@ -60,6 +60,11 @@ def fresh_store(spark: SparkSession, prefix: str = "shelfmap") -> "Store":
     return Store(spark, os.path.join(work_root(spark), f"{prefix}-{uuid.uuid4().hex[:12]}"))
 
 
+def named_store(spark: SparkSession, name: str) -> "Store":
+    """The store of that name under the work root: the same folder each time, with what earlier runs left."""
+    return Store(spark, os.path.join(work_root(spark), f"shelfmap-{hashlib.md5(name.encode()).hexdigest()[:12]}"))
+
+
 @dataclass
 class Store:
     spark: SparkSession

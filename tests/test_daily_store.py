@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck_frame
 from shelfmap.config import DEFAULT, RunConfig
-from shelfmap.operators import serving
+from shelfmap.operators import grading, serving
 from shelfmap.plans import daily
 from shelfmap.plans.build import DailyPlan
 from shelfmap.plans.daily import DailyJobs
@@ -22,10 +23,6 @@ def jobs_in(spark, folder, root, config=DEFAULT):
     return DailyJobs(spark, Inputs(spark, folder), Store(spark, root), config)
 
 
-def stored_tables(job: DailyJobs) -> dict:
-    return {r.table_name: r.rows for r in job.table_counts().collect()}
-
-
 def test_dictionary_rows_and_weights(spark, small_dir, scratch_dir):
     job = jobs_in(spark, small_dir, scratch_dir)
     rows = job.query_dictionary().collect()
@@ -56,25 +53,29 @@ def test_backfill_builds_only_missing_days(spark, small_dir, scratch_dir):
     assert_same(after, clean.toPandas(), ["pt", "raw_query"])
 
 
-def test_rerun_and_resumed_run_end_like_a_clean_run(spark, small_dir, scratch_dir):
+def test_a_stopped_run_goes_on_at_the_first_unfinished_step(spark, small_dir, scratch_dir, monkeypatch):
     clean = jobs_in(spark, small_dir, scratch_dir + "/clean")
-    clean.run_all()
-    want = stored_tables(clean)
-    resumed_root = scratch_dir + "/resumed"
-    partial = jobs_in(spark, small_dir, resumed_root, RunConfig(bizdate=20261127))
-    partial.query_dictionary()
-    partial.keyword_category_scores()
-    stopped = jobs_in(spark, small_dir, resumed_root)
-    stopped.query_dictionary()
-    stopped.click_features()
-    resumed = jobs_in(spark, small_dir, resumed_root)
-    resumed.run_all()
-    assert stored_tables(resumed) == want
-    again = jobs_in(spark, small_dir, resumed_root)
-    again.run_all()
-    assert stored_tables(again) == want
+    want = {r.table_name: r.rows for r in clean.run_all().collect()}
+    root = scratch_dir + "/stopped"
+    # An earlier day's run left its dictionary days.
+    jobs_in(spark, small_dir, root, RunConfig(bizdate=20261127)).query_dictionary()
+    stopped = jobs_in(spark, small_dir, root)
+    with monkeypatch.context() as broken:
+        broken.setattr(grading, "category_documents", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stopped.run_all()
+    written = lambda: {t: os.stat(os.path.join(root, t, "_SUCCESS")).st_mtime_ns for t in (daily.KEPT_CLICKS, daily.CLICK_FEATURES, daily.TREE, daily.LEAF_SCORES)}
+    before = written()
+    resumed = jobs_in(spark, small_dir, root)
+    assert {r.table_name: r.rows for r in resumed.run_all().collect()} == want
+    assert written() == before
+    assert_same(resumed.served_state(), clean.served_state().toPandas(), ["rowkey"])
+    assert_same(resumed.stored_rollup(), clean.stored_rollup().toPandas(), ["term_query", "level", "cate_id"])
+    # After a complete run, the next one computes the day again.
+    again = jobs_in(spark, small_dir, root)
+    assert {r.table_name: r.rows for r in again.run_all().collect()} == want
+    assert not set(written().items()) & set(before.items())
     assert_same(again.served_state(), clean.served_state().toPandas(), ["rowkey"])
-    assert_same(again.stored_rollup(), clean.stored_rollup().toPandas(), ["term_query", "level", "cate_id"])
 
 
 def test_published_documents_hold_the_graded_rows(spark, small_dir, scratch_dir):

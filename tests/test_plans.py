@@ -7,7 +7,11 @@ import io
 
 import pytest
 
+from shelfmap.operators import events
 from shelfmap.plans import queries as Q
+from shelfmap.plans.daily import DailyJobs
+from shelfmap.sources.store import Store
+from shelfmap.sources.tables import Inputs
 
 
 def plan_text(df) -> str:
@@ -43,3 +47,11 @@ def test_scan_reads_only_used_columns(spark, small_dir):
 
 def test_sessions_read_the_log_once(spark, small_dir):
     assert plan_text(Q.visitor_search_sessions(spark, small_dir)).count("Location: ") == 1
+
+
+def test_click_features_scan_the_log_once(spark, small_dir, scratch_dir):
+    """The log is read for the narrow clicks; both sides of the join read these."""
+    jobs = DailyJobs(spark, Inputs(spark, small_dir), Store(spark, scratch_dir))
+    assert plan_text(jobs.plan.clicks).count("search_log") == 1
+    features = plan_text(events.click_features(jobs.kept_clicks()))
+    assert features.count("search_log") == 0 and features.count("kept_clicks") >= 1
