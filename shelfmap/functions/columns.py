@@ -80,13 +80,19 @@ def valid_rows(df, id_cols: list[str], active_only: bool = False):
     return df.where(cond)
 
 
+def is_plain_int(c: Column | str) -> Column:
+    """Whether a text is an optional sign and digits, however many."""
+    c = F.col(c) if isinstance(c, str) else c
+    return c.rlike(r"\A[+-]?[0-9]+\z")
+
+
 def plain_int_id(c: Column | str) -> Column:
     """A bigint when the text is a plain integer (optional sign, digits), else null.
 
     ``'12.0'``, ``' 12'`` and ``'abc'`` give null and so match no catalogue id.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(r"\A[+-]?[0-9]+\z"), c.try_cast("bigint"))
+    return F.when(is_plain_int(c), c.try_cast("bigint"))
 
 
 def time_decay(ts: Column | str, config: RunConfig = DEFAULT) -> Column:

@@ -25,6 +25,7 @@ from shelfmap.functions.columns import (
     click_weight,
     day_of_ts,
     on_search_surface,
+    is_plain_int,
     plain_int_id,
     pt_date,
     search_keyword,
@@ -249,7 +250,7 @@ def click_filter_quality(log: DataFrame, config: RunConfig = DEFAULT) -> DataFra
     no_item = item_raw.isNull() | (item_raw == "")
     no_keyword = keyword.isNull() | (keyword == "")
     kept = ~bad_client & ~off_surface & ~no_item & ~no_keyword
-    bad_id = kept & plain_int_id(space_trim(item_raw)).isNull()
+    bad_id = kept & ~is_plain_int(space_trim(item_raw))
     return clicks.groupBy("pt").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count_if(bad_client).alias("bad_client"),
@@ -267,16 +268,30 @@ def duplicate_events(log: DataFrame) -> DataFrame:
     Rows are the same event when every column is equal, nulls included, and
     ``kv`` holds the same pairs in any order; the map is compared as its
     sorted entry array.
+
+    Only a hash of each row is shuffled at first.  Whole rows follow where a
+    hash occurs more than once, to tell repeats from rows that merely share it.
     """
     cols = [c for c in log.columns if c != "kv"]
     keyed = log.select(*cols, F.array_sort(F.map_entries("kv")).alias("_kv"))
-    per_event = keyed.groupBy(*cols, "_kv").agg(F.count(F.lit(1)).alias("_n"))
-    per_day = per_event.groupBy("pt").agg(
-        F.sum("_n").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(F.col("_n") > 1).alias("events_repeated"),
+    keyed = keyed.withColumn("_hash", F.xxhash64(*cols, "_kv"))
+    per_hash = keyed.groupBy("pt", "_hash").agg(F.count(F.lit(1)).alias("_n"))
+    per_day = per_hash.groupBy("pt").agg(
+        F.sum("_n").cast("bigint").alias("rows"), F.count_if(F.col("_n") == 1).alias("single")
+    )
+    suspects = keyed.join(per_hash.where(F.col("_n") > 1).select("pt", "_hash"), ["pt", "_hash"], "left_semi")
+    per_event = suspects.groupBy(*cols, "_kv").agg(F.count(F.lit(1)).alias("_n"))
+    compared = per_event.groupBy("pt").agg(
+        F.count(F.lit(1)).alias("compared"), F.count_if(F.col("_n") > 1).alias("events_repeated")
+    )
+    distinct = F.col("single") + F.coalesce("compared", F.lit(0))
+    return per_day.join(compared, "pt", "left").select(
+        "pt",
+        "rows",
+        distinct.alias("distinct_rows"),
+        (F.col("rows") - distinct).alias("repeats"),
+        F.coalesce("events_repeated", F.lit(0)).cast("bigint").alias("events_repeated"),
     )
-    return per_day.select("pt", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeats"), "events_repeated")
 
 
 def late_arrivals(log: DataFrame) -> DataFrame:

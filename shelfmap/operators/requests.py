@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmap.functions.columns import day_of_ts
 from shelfmap.functions.text import segment_terms
-from shelfmap.operators.sessions import SESSION_GAP_MS
+from shelfmap.operators.sessions import SESSION_GAP_MS, assign_sessions
 
 
 def searches(requests: DataFrame) -> DataFrame:
@@ -100,27 +100,46 @@ def item_appeal(requests: DataFrame, actions: DataFrame) -> DataFrame:
     return totals.withColumn("appeal", F.when(F.col("expected") > 0, F.col("clicks") / F.col("expected")))
 
 
+def visited_items(known: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """``(visit, item_id)``: the distinct items of every visit.
+
+    A visit ends when its visitor clicks nothing for more than ``gap_ms``.  Visits are cut
+    from one row per visitor and time slot, so however much a visitor clicks, no task
+    sorts all of it.
+    """
+    slotted = known.select(F.col("visitor_id").alias("raw_uid"), F.floor(F.col("ts") / gap_ms).alias("slot"), "ts", "item_id")
+    slots = slotted.groupBy("raw_uid", "slot").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    visits = assign_sessions(slots, gap_ms).select("raw_uid", "slot", F.struct("raw_uid", "session_start").alias("visit"))
+    return slotted.select("raw_uid", "slot", "item_id").distinct().join(visits, ["raw_uid", "slot"]).select("visit", "item_id").distinct()
+
+
+def pairs_within(visits: DataFrame, block_items: int) -> DataFrame:
+    """``(item_id, other_id)`` with ``item_id < other_id`` for every visit that holds both.
+
+    The items of a visit are dealt into blocks of about ``block_items``, and each two
+    blocks meet in a group of their own: a visit to thousands of items is spread over
+    many tasks.
+    """
+    sizes = visits.groupBy("visit").agg(F.ceil(F.count(F.lit(1)) / block_items).alias("blocks"))
+    dealt = visits.join(sizes, "visit").withColumn("own", F.pmod(F.xxhash64("item_id"), "blocks"))
+    low = dealt.select("visit", "item_id", F.col("own").alias("low"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("high"))
+    high = dealt.select("visit", F.col("item_id").alias("other_id"), F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("low"), F.col("own").alias("high"))
+    both = low.join(high, ["visit", "low", "high"]).where("low < high OR item_id < other_id")
+    return both.select(F.least("item_id", "other_id").alias("item_id"), F.greatest("item_id", "other_id").alias("other_id"))
+
+
 def related_items(
-    actions: DataFrame, gap_ms: int = SESSION_GAP_MS, least_visits: int = 2, listed: int = 10
+    actions: DataFrame, gap_ms: int = SESSION_GAP_MS, least_visits: int = 2, listed: int = 10, block_items: int = 500
 ) -> DataFrame:
     """The ``listed`` items most often clicked in the same visits as each item.
 
-    A visit ends when its visitor clicks nothing for more than ``gap_ms``.
-    Similarity is the cosine of the two items' visits; ties go to the smaller id.
+    Similarity is the cosine of the two items' visits; ties go to the smaller id.  Items in
+    fewer than ``least_visits`` visits have no partner and are left out before pairing.
     """
-    known = clicks(actions).where("visitor_id IS NOT NULL AND item_id IS NOT NULL")
-    order = Window.partitionBy("visitor_id").orderBy("ts")
-    cut = F.coalesce(F.col("ts") - F.lag("ts").over(order) > gap_ms, F.lit(True))
-    visits = (
-        known.select("visitor_id", "item_id", "ts", F.when(cut, F.col("ts")).alias("start"))
-        .withColumn("visit", F.max("start").over(order))
-        .select("visitor_id", "visit", "item_id")
-        .distinct()
-    )
-    others = visits.withColumnRenamed("item_id", "other_id")
-    both = visits.join(others, ["visitor_id", "visit"]).where("item_id < other_id")
+    visits = visited_items(clicks(actions).where("visitor_id IS NOT NULL AND item_id IS NOT NULL"), gap_ms)
+    sizes = visits.groupBy("item_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least_visits)
+    both = pairs_within(visits.join(sizes.select("item_id"), "item_id", "left_semi"), block_items)
     pairs = both.groupBy("item_id", "other_id").agg(F.count(F.lit(1)).alias("visits")).where(F.col("visits") >= least_visits)
-    sizes = visits.groupBy("item_id").agg(F.count(F.lit(1)).alias("size"))
     other_sizes = sizes.select(F.col("item_id").alias("other_id"), F.col("size").alias("other_size"))
     cosine = F.round(F.col("visits") / F.sqrt(F.col("size") * F.col("other_size")), 6)
     scored = pairs.join(sizes, "item_id").join(other_sizes, "other_id").withColumn("similarity", cosine)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -79,28 +79,35 @@ def similar_pairs(
 ) -> DataFrame:
     """Pairs of keys whose element sets have Jaccard similarity at least ``report_at``.
 
-    Candidates come from MinHash banding: two keys are compared only when all
-    ``rows_per_band`` hashes of some band agree, which finds a pair of
+    Keys with equal sets are compared as one and only listed pair by pair at
+    the end.  Candidates come from MinHash banding: two sets are compared only
+    when all ``rows_per_band`` hashes of some band agree, which finds a pair of
     similarity ``J`` with probability ``1 - (1 - J^r)^b`` (about 1 - 1e-6 at
-    0.7 for the defaults) and rarely pairs dissimilar keys.  Each candidate's
+    0.7 for the defaults) and rarely pairs dissimilar sets.  Each candidate's
     similarity is then computed exactly from the two sets.
     """
     members = sets.select(key, element).distinct()
-    sizes = members.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    eligible = members.join(sizes.where(F.col("n") >= min_size), key)
-    sig = minhash_signatures(eligible, key, element, bands * rows_per_band)
-    banded = sig.withColumn("band", (F.col("i") / F.lit(rows_per_band)).cast("int")).groupBy(key, "band").agg(
+    # Two hashes over all elements tell the sets apart, in any order of the elements.
+    marks = [F.bit_xor(F.xxhash64(F.lit(seed), F.col(element))).alias(f"mark{seed}") for seed in (1, 2)]
+    keys = members.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *marks).where(F.col("n") >= min_size)
+    same = Window.partitionBy("n", "mark1", "mark2")
+    keys = keys.withColumn("set", F.min(key).over(same)).select(key, "set", "n")
+    distinct_sets = members.join(keys.where(F.col(key) == F.col("set")), key).select("set", element, "n")
+    sig = minhash_signatures(distinct_sets, "set", element, bands * rows_per_band)
+    banded = sig.withColumn("band", (F.col("i") / F.lit(rows_per_band)).cast("int")).groupBy("set", "band").agg(
         F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "h")))).alias("bucket")
     )
-    a = banded.select(F.col(key).alias("a"), "band", "bucket")
-    b = banded.select(F.col(key).alias("b"), "band", "bucket")
+    a, b = (banded.select(F.col("set").alias(side), "band", "bucket") for side in "ab")
     candidates = a.join(b, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    ea = eligible.select(F.col(key).alias("a"), F.col(element).alias("e"), F.col("n").alias("na"))
-    eb = eligible.select(F.col(key).alias("b"), F.col(element).alias("e"), F.col("n").alias("nb"))
+    ea, eb = (distinct_sets.select(F.col("set").alias(s), F.col(element).alias("e"), F.col("n").alias(f"n{s}")) for s in "ab")
     shared = candidates.join(ea, "a").join(eb, ["b", "e"]).groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("inter"), F.first("na").alias("na"), F.first("nb").alias("nb")
     )
     jaccard = F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))
-    return shared.select(
-        F.col("a").alias(f"{key}_a"), F.col("b").alias(f"{key}_b"), jaccard.alias("jaccard_est")
-    ).where(F.col("jaccard_est") >= report_at)
+    alike = shared.select("a", "b", jaccard.alias("jaccard_est")).where(F.col("jaccard_est") >= report_at)
+    ka, kb = (keys.select(F.col("set").alias(s), F.col(key).alias(f"key_{s}")) for s in "ab")
+    across = alike.join(ka, "a").join(kb, "b").select("key_a", "key_b", "jaccard_est")
+    within = ka.join(kb, F.col("a") == F.col("b")).where("key_a < key_b").select("key_a", "key_b", F.lit(1.0).alias("jaccard_est"))
+    return across.unionByName(within).select(
+        F.least("key_a", "key_b").alias(f"{key}_a"), F.greatest("key_a", "key_b").alias(f"{key}_b"), "jaccard_est"
+    )

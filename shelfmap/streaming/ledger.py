@@ -40,15 +40,34 @@ class Ledger:
             writer = writer.partitionBy(partition_by)
         writer.parquet(os.path.join(self.path(table), f"batch_id={batch_id}"))
 
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(
+        self, table: str, schema: T.StructType | str | None = None, after: int | None = None, upto: int | None = None
+    ) -> DataFrame:
+        """The rows of all batches, or of those numbered above ``after`` and up to ``upto``.
+
+        ``schema`` says what an empty result looks like when no batch has arrived.
+        """
         try:
             df = self.spark.read.parquet(self.path(table))
         except AnalysisException:
             if schema is None:
                 raise
             return self.spark.createDataFrame([], schema)
+        if after is not None:
+            df = df.where(F.col("batch_id") > after)
+        if upto is not None:
+            df = df.where(F.col("batch_id") <= upto)
         return df.drop("batch_id")
 
+    def last_batch(self, table: str) -> int:
+        """The number of the newest batch, or -1."""
+        try:
+            batches = self.spark.read.parquet(self.path(table)).select("batch_id")
+        except AnalysisException:
+            return -1
+        newest = batches.agg(F.max("batch_id")).first()[0]
+        return -1 if newest is None else int(newest)
+
     def read_batch(self, table: str, batch_id) -> DataFrame:
         """The rows that one batch stored."""
         return self.spark.read.parquet(os.path.join(self.path(table), f"batch_id={batch_id}"))

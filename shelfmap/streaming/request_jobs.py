@@ -12,14 +12,35 @@ from shelfmap.streaming.ledger import Ledger, run_to_end, table_stream
 from shelfmap.streaming.session_state import emit_sessions, timed
 
 
+REQUEST_FIELDS = "request_id long, ts long, key_word string, shown array<long>"
+ACTION_FIELDS = "request_id long, action string, item_id long, ts long"
+
+
+def attributed(actions: DataFrame, requests: DataFrame) -> DataFrame:
+    """The actions whose search is among ``requests``, with its keyword, their place in its list and their delay."""
+    found = requests.dropDuplicates(["request_id"]).withColumnRenamed("ts", "searched")
+    place = F.array_position("shown", F.col("item_id")).cast("int")
+    return actions.join(found, "request_id").select(
+        "request_id",
+        "action",
+        "item_id",
+        "ts",
+        "key_word",
+        F.when(place > 0, place).alias("rank"),
+        (F.col("ts") - F.col("searched")).alias("delay_ms"),
+        F.lit(True).alias("matched"),
+    )
+
+
 def click_attribution(spark: SparkSession, folder: str, ledger: Ledger, max_files: int | None = None) -> DataFrame:
     """Every action with the keyword of its search, its place in the list and its delay.
 
     An action may arrive long before or after its search, so no watermark
-    could close the pair: both streams are kept in the ledger, and the
-    result joins what has arrived.  An action without a search so far has
-    ``matched`` false and is corrected by the next run after the search came
-    in.  Each stream resumes after its last committed batch.
+    could close the pair.  Each stream resumes after its last committed
+    batch.  Then a round settles what is new: new actions are looked up
+    among all searches, and open ones, whose search was missing so far, only
+    among the new searches.  Matched actions are stored and not joined again;
+    a round that stopped midway is repeated.
     """
 
     def keep(table: str, *columns: str):
@@ -35,18 +56,27 @@ def click_attribution(spark: SparkSession, folder: str, ledger: Ledger, max_file
         keep("actions", "request_id", "action", "item_id", "ts"),
         ledger.checkpoint_location("actions"),
     )
-    found = ledger.read("requests").dropDuplicates(["request_id"]).withColumnRenamed("ts", "searched")
-    place = F.array_position("shown", F.col("item_id")).cast("int")
-    return ledger.read("actions").join(found, "request_id", "left").select(
-        "request_id",
-        "action",
-        "item_id",
-        "ts",
-        "key_word",
-        F.when(place > 0, place).alias("rank"),
-        (F.col("ts") - F.col("searched")).alias("delay_ms"),
-        F.col("searched").isNotNull().alias("matched"),
-    )
+    # One row for each round: the newest batches that it settled.
+    rounds = ledger.read("rounds", "round long, requests long, actions long").orderBy(F.desc("round")).first()
+    last, seen_requests, seen_actions = rounds or (-1, -1, -1)
+    newest = [ledger.last_batch(table) for table in ("requests", "actions")]
+    if last < 0 or [seen_requests, seen_actions] != newest:
+        new_requests = ledger.read("requests", REQUEST_FIELDS, after=seen_requests)
+        actions = ledger.read("actions", ACTION_FIELDS, after=seen_actions)
+        settled = attributed(actions, ledger.read("requests", REQUEST_FIELDS))
+        if last >= 0:
+            still_open = ledger.read_batch("open", last)
+            settled = settled.unionByName(attributed(still_open, new_requests))
+            actions = actions.unionByName(still_open)
+        ledger.write(settled, "attributed", last + 1)
+        done = ledger.read_batch("attributed", last + 1).select("request_id").distinct()
+        ledger.write(actions.join(done, "request_id", "left_anti"), "open", last + 1)
+        # Written last: only now does the round count.
+        last += 1
+        ledger.write(spark.createDataFrame([(last, *newest)], "round long, requests long, actions long"), "rounds", last)
+    missing = {"key_word": F.lit(None).cast("string"), "rank": F.lit(None).cast("int"), "delay_ms": F.lit(None).cast("long"), "matched": F.lit(False)}
+    still_open = ledger.read_batch("open", last).select("request_id", "action", "item_id", "ts").withColumns(missing)
+    return ledger.read("attributed", upto=last).unionByName(still_open)
 
 
 def late_sessions(

@@ -93,3 +93,15 @@ def test_similar_pairs_on_built_sets(spark):
         sets[k].add(v)
     df = spark.createDataFrame(rows, "key_word string, item_id string")
     _check_pairs(similar_pairs(df).toPandas(), {k: v for k, v in sets.items() if len(v) >= 5})
+
+
+def test_keywords_with_equal_sets_are_compared_once(spark):
+    """Made-up keywords: many share one set of items, which overlaps with that of two others."""
+    from shelfmap.operators.sketches import similar_pairs
+
+    rows = [(f"same{n:03d}", f"i{k}") for n in range(200) for k in range(10)]
+    rows += [(word, f"i{k}") for word in ("a", "z") for k in range(9)]
+    got = {tuple(r) for r in similar_pairs(spark.createDataFrame(rows, "key_word string, item_id string")).collect()}
+    same = [f"same{n:03d}" for n in range(200)]
+    want = {(x, y, 1.0) for x in same for y in same if x < y} | {("a", "z", 1.0)} | {("a", x, 0.9) for x in same} | {(x, "z", 0.9) for x in same}
+    assert got == want

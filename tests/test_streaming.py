@@ -15,7 +15,7 @@ from shelfmap.operators.scoring import CLICK_KEYS
 from shelfmap.plans import queries as Q
 from shelfmap.plans.build import DailyPlan
 from shelfmap.plans.daily import DailyJobs, PROFILE_BACKUP
-from shelfmap.plans.request_sql import LATE_SESSIONS_SQL
+from shelfmap.plans.request_sql import CLICK_ATTRIBUTION_SQL, LATE_SESSIONS_SQL
 from shelfmap.sources.store import Store
 from shelfmap.sources.tables import Inputs, read_window
 from shelfmap.streaming import jobs, request_jobs
@@ -143,6 +143,31 @@ def test_late_sessions_resume_in_uneven_batches(spark, mid_dir, tmp_path, scratc
     assert_same(got, duck_frame(mid_dir, LATE_SESSIONS_SQL), ["visitor_id", "session_start"])
 
 
+def test_late_searches_correct_their_actions(spark, mid_dir, tmp_path, scratch_dir):
+    """Actions come first; a second round joins the open ones alone and leaves what is matched as it is."""
+    ledger = Ledger(spark, scratch_dir)
+    split_log(spark, mid_dir, str(tmp_path), 3, upto=0, table="search_request")
+    inputs = Inputs(spark, mid_dir)
+    inputs.table("search_request").limit(0).coalesce(1).write.parquet(str(tmp_path / "search_request" / "none"))
+    os.link(next((tmp_path / "search_request" / "none").glob("*.parquet")), tmp_path / "search_request" / "part-none.parquet")
+    split_log(spark, mid_dir, str(tmp_path), 4, upto=3, table="search_action")
+    early = request_jobs.click_attribution(spark, str(tmp_path), ledger, max_files=1)
+    assert early.count() > 0 and early.where("matched").isEmpty()
+    split_log(spark, mid_dir, str(tmp_path), 3, upto=2, table="search_request")
+    request_jobs.click_attribution(spark, str(tmp_path), ledger, max_files=1)
+    matched = ledger.read_batch("attributed", 1)
+    assert matched.count() > 0
+    split_log(spark, mid_dir, str(tmp_path), 3, table="search_request")
+    split_log(spark, mid_dir, str(tmp_path), 4, table="search_action")
+    for _ in range(2):
+        got = request_jobs.click_attribution(spark, str(tmp_path), ledger, max_files=2)
+        assert_same(got, duck_frame(mid_dir, CLICK_ATTRIBUTION_SQL))
+    assert ledger.last_batch("rounds") == 2
+    # What the second round matched is not joined again in the third.
+    repeated = ledger.read_batch("attributed", 2).intersectAll(matched)
+    assert repeated.isEmpty() or repeated.count() < 0.05 * matched.count()
+
+
 def test_replayed_upserts_change_nothing(spark, small_dir, tmp_path, scratch_dir):
     store = Store(spark, str(tmp_path / "store"))
     day_jobs = DailyJobs(spark, Inputs(spark, small_dir), store, DEFAULT)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmap.config import DEFAULT, RunConfig
-from shelfmap.functions.columns import encode_row_key, plain_decimal, supported_client, time_decay
+from shelfmap.functions.columns import encode_row_key, is_plain_int, plain_decimal, supported_client, time_decay
 from shelfmap.functions.text import segment_terms
-from shelfmap.operators import brands, events, grading, sampling, scoring, serving, taxonomy
+from shelfmap.operators import brands, events, grading, requests, sampling, scoring, serving, taxonomy
 from shelfmap.sources.key_value import KeyValueTable
 from shelfmap.sources.tsv import parse_tsv
 
@@ -273,3 +273,25 @@ def test_rare_report_share_needs_enough_tracked_keywords(spark):
     assert sketches.heavy_hitters(words, report_share=0.001).count() == 600
     with pytest.raises(ValueError):
         sketches.heavy_hitters(words, report_share=0.0001)
+
+
+def test_items_of_one_large_visit_are_paired_in_many_groups(spark):
+    """A made-up visitor clicks 60 items in one go, and again in another visit; others click few."""
+    visit = lambda who, start, items: [(k, start + 1000 * k, "click", who, i) for k, i in enumerate(items)]
+    rows = visit(1, 0, range(60)) + visit(1, 10_000_000, range(30, 80)) + visit(2, 0, [1, 2, 70]) + visit(3, 0, [2, 1, 90])
+    # Exactly 30 minutes apart is one visit, a millisecond more is two.
+    rows += [(0, 0, "click", 4, 200), (1, 1_800_000, "click", 4, 201), (2, 3_600_001, "click", 4, 202)]
+    rows += [(0, 50_000_000, "click", 4, 200), (1, 50_000_001, "click", 4, 201), (1, 50_000_002, "click", 4, 202)]
+    actions = spark.createDataFrame(rows, "request_id long, ts long, action string, visitor_id long, item_id long")
+    whole, dealt = ({tuple(r) for r in requests.related_items(actions, block_items=n).collect()} for n in (1000, 7))
+    assert whole == dealt
+    pairs = {(r[0], r[2]): r[3] for r in whole}
+    assert pairs[200, 201] == 2 and (200, 202) not in pairs and pairs[1, 2] == 3
+    assert {r[0] for r in whole} == {1, 2, 200, 201} | set(range(30, 60)) | {r[2] for r in whole}
+    groups = requests.pairs_within(requests.visited_items(actions), 7)
+    assert groups.distinct().count() > 60 * 59 / 2
+
+
+def test_long_numbers_are_plain_integer_text(spark):
+    texts = spark.createDataFrame([("12345678901234567890",), ("-3",), ("3.0",), ("",)], "t string")
+    assert [r[0] for r in texts.select(is_plain_int("t")).collect()] == [True, True, False, False]
