@@ -26,7 +26,8 @@ BLOCK_BYTES = 3 << 20
 SENT_BYTES = 5
 WHOLE_BYTES = 8
 # From texts and what is known of their block to distinct values, ascending, and the number of each.
-Ask = Callable[[pa.Array, bytes], tuple[np.ndarray, np.ndarray]]
+# A third array may hold 16 further bits that tell values apart.
+Ask = Callable[[pa.Array, bytes], tuple[np.ndarray, ...]]
 
 
 @dataclass
@@ -69,6 +70,17 @@ def unpack_counts(data: bytes) -> np.ndarray:
     return wide.view("<i8").ravel()
 
 
+def numbered(values: np.ndarray, more: np.ndarray | None) -> np.ndarray:
+    """A number for each entry, equal for equal (value, more)."""
+    _, place = np.unique(values, return_inverse=True)
+    if more is not None:
+        last = np.zeros(place.max() + 1, np.uint16)
+        last[place] = more
+        if (last[place] != more).any():
+            return np.unique(np.stack([values, more.astype(np.uint64)], axis=1), axis=0, return_inverse=True)[1].ravel()
+    return place
+
+
 def runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Successive batches in tables of at least ``size`` bytes; the last may be smaller."""
     held: list[pa.RecordBatch] = []
@@ -120,7 +132,7 @@ class Blocks:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for k, (block, texts) in enumerate(zip(batch["block"], batch["texts"])):
-                    values, counts = ask(texts.values, known_of(batch, k))
+                    values, counts, *more = ask(texts.values, known_of(batch, k))
                     edges = np.searchsorted(values, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(values)]
                     spans = [(p, a, b) for p, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
                     yield pa.record_batch(
@@ -128,6 +140,7 @@ class Blocks:
                             "part": pa.array([p for p, _, _ in spans], pa.int32()),
                             "block": pa.array([block.as_py()] * len(spans), pa.int64()),
                             "found": pa.array([pack(values[a:b], bits, sent_bytes) for _, a, b in spans], pa.binary()),
+                            "more": pa.array([more[0][a:b].astype("<u2").tobytes() if more else None for _, a, b in spans], pa.binary()),
                             "counts": pa.array([pack_counts(counts[a:b]) for _, a, b in spans], pa.binary()),
                         }
                     )
@@ -135,7 +148,8 @@ class Blocks:
         def add_up(table: pa.Table) -> pa.Table:
             found = [unpack(x.as_py(), sent_bytes) for x in table["found"]]
             counts = np.concatenate([unpack_counts(x.as_py()) for x in table["counts"]])
-            _, place = np.unique(np.concatenate(found), return_inverse=True)
+            more = None if table["more"].null_count else np.frombuffer(b"".join(table["more"].to_pylist()), "<u2")
+            place = numbered(np.concatenate(found), more)
             totals = np.bincount(place, counts).astype(np.int64)[place]
             cuts = np.cumsum([len(x) for x in found])[:-1]
             return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array([pack_counts(x) for x in np.split(totals, cuts)], pa.binary())})
@@ -146,11 +160,11 @@ class Blocks:
             out = []
             for k in range(own.num_rows):
                 texts, about = own["texts"][k].values, known_of(own, k)
-                values, _ = ask(texts, about)
+                values = ask(texts, about)[0]
                 out += answer(Counted(own["block"][k].as_py(), own["ids"][k].values, texts, about, values, totals))
             return pa.Table.from_batches(out)
 
-        asked = blocks.drop("ids").mapInArrow(send, "part int, block long, found binary, counts binary")
+        asked = blocks.drop("ids").mapInArrow(send, "part int, block long, found binary, more binary, counts binary")
         answered = asked.groupBy("part").applyInArrow(add_up, "block long, part int, totals binary")
         return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(finish, schema)
 

@@ -1,7 +1,7 @@
 """Removing long byte strings that occur more than once, by counting hashed windows.
 
 The hashes of the 100-byte strings at offsets 0, 100, 200 and 300 of a 400-byte window
-are mixed into its buckets, which are counted over all documents. Before that, each
+are mixed into its bucket, which is counted over all documents. Before that, each
 window looks only at the smallest hash among its 100-byte strings: equal windows have
 the same one. If that string occurs once in all documents, the window does too and
 leaves, so that only windows near repeated text are counted.
@@ -15,14 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfmap.llm.blocks import Blocks, Counted
+from shelfmap.llm.blocks import WHOLE_BYTES, Blocks, Counted
 from shelfmap.llm.tables import stored
-from shelfmap.llm.text import hash_spans, mix, slices
+from shelfmap.llm.text import distinct, mix, places, rolling_hashes, slices
 
 LENGTH = 400
 GRAM = 100
-# Of a refined bucket: two windows taken for one would remove text that is not repeated.
-BUCKET_BYTES = 6
 SCHEMA = "doc_id long, n_bytes long, n_removed long, starts array<long>, ends array<long>, kept binary"
 
 
@@ -39,9 +37,7 @@ def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 
 def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each 100-byte string; per window, its smallest hash and whether it lies in one text."""
-    count = max(0, len(data) - GRAM + 1)
-    starts = np.arange(count)
-    grams = hash_spans(data, starts, starts + GRAM)
+    grams = rolling_hashes(data, GRAM)
     smallest = sliding(grams, LENGTH - GRAM + 1, np.minimum)
     ends = np.repeat(offsets[1:], np.diff(offsets))[: len(smallest)]
     return grams, smallest, ends - np.arange(len(smallest)) >= LENGTH
@@ -61,10 +57,10 @@ def first_buckets(texts: pa.Array, _: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def refined(data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts of the windows whose first bucket is among ``repeated``, and two independent refined buckets of each."""
+    """Starts of the windows whose first bucket is among ``repeated``, their refined buckets and 16 bits of a second one."""
     grams, smallest, whole = windows(data, offsets)
     if not len(repeated) or not whole.any():
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint16)
     changes = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
     heads = smallest[changes]
     held = repeated[np.minimum(np.searchsorted(repeated, heads), len(repeated) - 1)] == heads
@@ -72,13 +68,26 @@ def refined(data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray) -> tupl
     bucket, second = grams[starts], ~grams[starts]
     for offset in range(GRAM, LENGTH, GRAM):
         bucket, second = (mix(x) + grams[starts + offset] for x in (bucket, second))
-    return starts, mix(bucket), mix(second)
+    return starts, mix(bucket), (mix(second) >> np.uint64(48)).astype(np.uint16)
 
 
-def last_buckets(texts: pa.Array, known: bytes) -> tuple[np.ndarray, np.ndarray]:
+def last_buckets(texts: pa.Array, known: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The refined buckets, how often each occurs, and the further bits: 80 in all tell windows apart.
+
+    Two windows taken for one would remove text that is not repeated.
+    """
     repeated = np.frombuffer(known, np.uint64)
-    found = [x for _, data, offsets in slices(texts) for x in refined(data, offsets, repeated)[1:]]
-    return np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
+    found = [refined(data, offsets, repeated)[1:] for _, data, offsets in slices(texts)]
+    buckets, more = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.uint16))
+    values, counts = np.unique(buckets, return_counts=True)
+    # The further bits in the order of the values: sorted in place of each bucket's last 16 bits.
+    joined = distinct((buckets >> np.uint64(16) << np.uint64(16)) | more)
+    leading = values >> np.uint64(16)
+    if len(joined) == len(values) and (leading[1:] != leading[:-1]).all():
+        return values, counts, (joined & np.uint64(0xFFFF)).astype(np.uint16)
+    # Buckets that differ in these bits alone need the slower way.
+    first = np.unique(buckets, return_index=True)[1]
+    return values, counts, more[first]
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -98,9 +107,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def cut_out(found: Counted) -> Iterator[pa.RecordBatch]:
         repeated = np.frombuffer(found.known, np.uint64)
         for row, data, offsets in slices(found.texts):
-            starts, *buckets = refined(data, offsets, repeated)
-            # Among very many windows two different ones may share a bucket, but hardly both.
-            starts = starts[np.all([found.totals[np.searchsorted(found.values, x)] > 1 for x in buckets], axis=0)]
+            starts, buckets, _ = refined(data, offsets, repeated)
+            starts = starts[found.totals[places(found.values, buckets)] > 1]
             change = np.zeros(len(data) + 1, np.int32)
             change[starts] += 1
             change[starts + LENGTH] -= 1
@@ -115,4 +123,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": found.ids.slice(row, len(offsets) - 1), **{c: pa.array(x, kind) for (c, x), kind in zip(out.items(), kinds)}})
 
     known = stored(blocks.counted(first_buckets, shared, "block long, known binary"), "repeated_grams")
-    return blocks.counted(last_buckets, cut_out, SCHEMA, known, BUCKET_BYTES)
+    return blocks.counted(last_buckets, cut_out, SCHEMA, known, WHOLE_BYTES)

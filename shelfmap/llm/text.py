@@ -87,6 +87,31 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, "down", len(data) + 1)[starts])
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` bytes, by its first byte; the same as that of a span."""
+    count = max(0, len(data) - size + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * _powers_of(_BASE, "up", len(data)), out=sums[1:])
+    return mix((sums[size:] - sums[:-size])[:count] * _powers_of(_BASE_INVERSE, "down", len(data) + 1)[:count])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending; much faster on mostly distinct ones than numpy's own way."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
+def places(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each of many ``wanted`` would stand in the ascending ``values``.
+
+    Looking them up in order stays in the processor's cache, which pays for the sort.
+    """
+    order = np.argsort(wanted)
+    out = np.empty(len(wanted), np.int64)
+    out[order] = np.searchsorted(values, wanted[order])
+    return out
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the first word of every row; ``lower`` folds A-Z."""
     starts, ends, rows = word_spans(data, offsets)
@@ -114,7 +139,7 @@ def shingle_sets(texts: pa.Array, size: int, lower: bool = True) -> Iterator[tup
         for k in range(len(offsets) - 1):
             a, b = rows[k], rows[k + 1]
             if b - a >= size:
-                yield first + k, np.unique(windows[a : b - size + 1])
+                yield first + k, distinct(windows[a : b - size + 1])
             elif b > a:
                 yield first + k, window_hashes(words[a:b], int(b - a)) + np.uint64(b - a)
             else:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+
 from shelfmap.llm import repeated_bytes
+from shelfmap.llm.blocks import numbered
 
 
 def expected(texts, length=400):
@@ -52,3 +55,20 @@ def test_windows_with_nearly_equal_hashes(spark, docs):
     texts = [start + "ancpmhha", start + "kenkmkla"]
     table = spark.createDataFrame([(k, t, "en", "host", 400) for k, t in enumerate(texts)], docs.schema)
     assert [r["n_removed"] for r in repeated_bytes.without_repeats(table).collect()] == [0, 0]
+
+
+def test_further_bits_tell_equal_values_apart():
+    values, more = np.array([5, 7, 5, 5, 7], np.uint64), np.array([1, 2, 3, 1, 2], np.uint16)
+    place = numbered(values, more)
+    assert place[0] == place[3] != place[2] and place[1] == place[4] and len(set(place.tolist())) == 3
+    assert numbered(values, None).tolist() == [0, 1, 0, 0, 1]
+
+
+def test_passage_far_into_large_texts(spark, docs):
+    """Made-up texts above a slice and a block in size that share 500 bytes near their ends."""
+    pick = random.Random(4)
+    passage = "".join(pick.choices("abcdefgh ", k=500))
+    texts = ["".join(pick.choices("abcdefghijk ", k=2_100_000)) + passage + tail for tail in ("x", "yz")]
+    table = spark.createDataFrame([(k, t, "en", "host", 0) for k, t in enumerate(texts)], docs.schema)
+    rows = repeated_bytes.without_repeats(table).collect()
+    assert [(r["n_removed"], r["starts"]) for r in rows] == [(500, [2_100_000])] * 2
