@@ -31,10 +31,11 @@ def expected(rows, order=3):
     return out
 
 
-def test_scores_equal_plain_python(docs, rows):
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
+def test_scores_equal_plain_python(docs, rows, order):
     key = lambda x: (x[0] is None, x[0] or 0, x[1], x[2])
-    got = sorted(((r["doc_id"], r["n_words"], r["log_score"]) for r in language_model.score(docs).collect()), key=key)
-    want = sorted(expected(rows), key=key)
+    got = sorted(((r["doc_id"], r["n_words"], r["log_score"]) for r in language_model.score(docs, order).collect()), key=key)
+    want = sorted(expected(rows, order), key=key)
     assert [x[:2] for x in got] == [x[:2] for x in want]
     assert [x[2] for x in got] == pytest.approx([x[2] for x in want])
 
