@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmap.llm.tables import in_small_batches, stored
+from shelfmap.llm.tables import evaluated_once, in_small_batches, stored
 from shelfmap.llm.text import LOWER, hash_spans, slices, window_hashes, word_spans
 
 WINDOW = 10
@@ -167,13 +167,13 @@ def looked_up(known, text: Column, before: Column | None) -> Column:
         def first(texts: pa.Array) -> pa.Array:
             return scan(texts, None, known.value)
 
-        return first(text)
+        return evaluated_once(first)(text)
 
     @F.arrow_udf(FOUND)
     def further(texts: pa.Array, before: pa.Array) -> pa.Array:
         return scan(texts, before, known.value)
 
-    return further(text, before)
+    return evaluated_once(further)(text, before)
 
 
 @F.arrow_udf(T.StringType())

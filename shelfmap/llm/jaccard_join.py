@@ -161,12 +161,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, whole: DataFrame | None = None) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest ``doc_id``.
 
     Exact repeats of a row that stays are dropped. Rows that share a ``doc_id`` but not
-    their text stay or go together.
+    their text stay or go together. ``whole`` may hold the same documents as they were
+    before earlier steps cut them, to be compared in their place.
     """
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
+    kept = near_duplicates(docs if whole is None else whole).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
     stays = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
     return stays.dropDuplicates(["doc_id", "text"])

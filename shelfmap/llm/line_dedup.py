@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmap.llm.tables import in_small_batches, stored
+from shelfmap.llm.tables import evaluated_once, in_small_batches, stored
 from shelfmap.llm.text import SPACES
 from shelfmap.sources.store import fresh_store
 
@@ -108,6 +108,9 @@ def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(arrays, ["text", "n_lines", "n_dropped"])
 
 
+text_without = evaluated_once(without_lines)
+
+
 def repeated_lines(docs: DataFrame, batches: int = BATCHES, fanout: int = FANOUT) -> DataFrame:
     """(doc, dropped): for each document, hashes of the lines that an earlier document holds.
 
@@ -132,16 +135,15 @@ def repeated_lines(docs: DataFrame, batches: int = BATCHES, fanout: int = FANOUT
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated lines, plus ``n_lines`` (before) and ``n_dropped``.
+    """Every row of ``docs`` without repeated lines, as struct ``row``, with ``n_lines`` (before) and ``n_dropped``.
 
     A line is compared without outer white space and with A-Z lower-cased. If it has
     at least 10 characters and two documents hold it, only the document with the
     smallest ``doc_id`` keeps it, as often as it had it. A null text is one empty
     line. Rows with the same ``doc_id`` are one document; those without come last
-    and are one document. Other columns stay as they are.
+    and are one document. Other columns stay as they are, whatever their names.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
-    rows = docs.select(row, "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"))
-    kept = rows.join(repeated_lines(docs), "doc", "left").select("row", without_lines("text", "dropped").alias("new"))
-    names = [F.col("new.text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
-    return kept.select(*names, F.col("new.n_lines").alias("n_lines"), F.col("new.n_dropped").alias("n_dropped"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(row, F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"))
+    kept = rows.join(repeated_lines(docs), "doc", "left").select("row", text_without("row.text", "dropped").alias("new"))
+    return kept.select(F.col("row").withField("text", F.col("new.text")).alias("row"), "new.n_lines", "new.n_dropped")

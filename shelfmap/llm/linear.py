@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmap.llm import text
+
 BUCKETS = 1 << 18
 KEPT_FEATURES = 512
 SAMPLE_ROWS = 12_000
@@ -22,7 +24,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def distinct(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (row, feature) pairs, by row."""
-    pairs = np.unique(rows.astype(np.int64) * BUCKETS + features.astype(np.int64))
+    pairs = text.distinct(rows.astype(np.int64) * BUCKETS + features.astype(np.int64))
     return pairs // BUCKETS, pairs % BUCKETS
 
 

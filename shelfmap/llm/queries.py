@@ -25,7 +25,7 @@ from shelfmap.llm.tables import read_table
 def line_dedup_digest(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document had and lost as repeats, and the hash of what is left."""
     kept = line_dedup.dedup_lines(read_table(spark, folder, "documents"))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2("row.text", 256).alias("kept_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def repeated_bytes_digest(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats long strings found elsewhere, and the hash of the rest."""
     cleaned = repeated_bytes.without_repeats(read_table(spark, folder, "documents"))
     counts = ["doc_id", "n_bytes", "n_removed", F.size("starts").cast("long").alias("n_spans")]
-    return cleaned.select(*counts, F.sha2("kept", 256).alias("kept_sha256"))
+    return cleaned.select(*counts, F.sha2("kept", 256).alias("kept_sha256"), (F.col("n_removed") > 0).alias("repeats"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmap.llm import linear
-from shelfmap.llm.tables import in_small_batches, stored
+from shelfmap.llm import linear, text
+from shelfmap.llm.tables import evaluated_once, in_small_batches, stored
 from shelfmap.llm.text import mix, slices, word_hashes, word_spans
 
 LEVELS = ("source", "lang")
@@ -50,7 +50,7 @@ def shape_features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarra
             rows.append(passed // 65536)
             shapes.append(passed % 65536 + 65536 * (level + 1))
         words, _ = word_hashes(data, offsets, lower=True)
-        kinds = np.bincount(np.unique(mix(words) >> np.uint64(24) | (owner.astype(np.uint64) << np.uint64(40))) >> np.uint64(40), minlength=n)
+        kinds = np.bincount(text.distinct(mix(words) >> np.uint64(24) | (owner.astype(np.uint64) << np.uint64(40))) >> np.uint64(40), minlength=n)
         rows += [np.arange(n)] * 2
         shapes += [np.log2(counts + 1).astype(np.int64), 1000 + (20 * kinds / np.maximum(counts, 1)).astype(np.int64)]
         yield n, *linear.distinct(np.concatenate(rows), mix(np.concatenate(shapes).astype(np.uint64)) >> np.uint64(46))
@@ -66,7 +66,7 @@ def evidence(docs: DataFrame, labels: DataFrame, sample: int = linear.SAMPLE_ROW
         odds = [model.logits(rows, found, n, np.zeros((n, 0))) for n, rows, found in shape_features(texts)]
         return pa.array(linear.sigmoid(np.concatenate(odds)) if odds else np.zeros(0))
 
-    return probability
+    return evaluated_once(probability)
 
 
 def strength(groups: DataFrame, share: Column) -> Column:

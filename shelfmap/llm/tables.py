@@ -23,6 +23,15 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def evaluated_once(function):
+    """A column function that Spark runs once for each row, also where a filter uses its result.
+
+    Else the planner may copy the call into the filter, which doubles its work and the
+    Python processes that a task holds.
+    """
+    return function.asNondeterministic()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` into a new folder on shared storage and reads it back.
 

@@ -37,9 +37,10 @@ def expected_lines(rows):
 @pytest.mark.parametrize("batches,fanout", [(1, 2), (5, 2)])
 def test_repeated_lines_stay_in_the_first_document(docs, rows, monkeypatch, batches, fanout):
     monkeypatch.setattr(line_dedup, "repeated_lines", lambda d, f=line_dedup.repeated_lines: f(d, batches, fanout))
-    got = line_dedup.dedup_lines(docs.withColumn("doc", F.lit("extra")))
-    assert got.columns == [*docs.columns, "doc", "n_lines", "n_dropped"]
-    assert bag(got.select("doc_id", "text", "n_lines", "n_dropped").collect()) == expected_lines(rows)
+    more = docs.withColumns({c: F.lit("extra") for c in ("doc", "n_lines", "n_dropped", "row")})
+    got = line_dedup.dedup_lines(more)
+    assert got.select("row.*").columns == more.columns
+    assert bag(got.select("row.doc_id", "row.text", "n_lines", "n_dropped").collect()) == expected_lines(rows)
 
 
 def test_runs_are_merged_level_by_level(spark):
