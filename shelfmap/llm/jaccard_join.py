@@ -8,8 +8,10 @@ that share ``l`` shingles are compared in full. As every shingle's document freq
 is known, shingles of a single document are never sent anywhere.
 
 Documents that share prefix shingles, directly or through others, form a candidate
-group. Groups are compared in tiles of bounded size, and a tile returns no more links
-than it has documents: enough to tell what is connected.
+group. Small groups are compared whole, large ones in tiles of bounded size. What the
+tiles connect is then compared through one document of each component, so that a large
+family of copies soon is one. After that a document only visits the tiles where enough
+of its prefix is held by documents that it isn't connected with yet.
 """
 
 from __future__ import annotations
@@ -99,20 +101,29 @@ class Postings:
 
 
 def tile_links(table: pa.Table) -> pa.Table:
-    """Links (a, b) that connect what is connected among the documents of a tile."""
+    """Links (a, b) that connect what is connected among the documents of a tile.
+
+    Equal ``known`` says that documents are connected already. Visitors are compared with
+    the tile's own documents only.
+    """
     nodes = table["node"].to_pylist()
     rows = list({node: k for k, node in enumerate(nodes)}.values())
-    tile = table["tile"].to_numpy()[rows]
+    visitor = table["visitor"].to_numpy()[rows]
     need = table["need"].to_numpy()[rows]
+    _, first, component = np.unique(np.array(table["known"].to_pylist(), object)[rows], return_index=True, return_inverse=True)
+    before = first[component]
+    label = before.copy()
     prefixes = Postings([table["prefix"][k].values.to_numpy() for k in rows])
     sets = Postings([np.frombuffer(table["shingles"][k].as_py(), np.uint64) for k in rows])
-    across = tile.min() != tile.max()
-    label = np.arange(len(rows))
+    across = visitor.any()
     for k in range(len(rows)):
-        possible = (prefixes.overlaps(k) >= np.minimum(need, need[k])) & (label != label[k])
+        possible = label != label[k]
         possible[: k + 1] = False
         if across:
-            possible &= tile != tile[k]
+            possible &= visitor != visitor[k]
+        if not possible.any():
+            continue
+        possible &= prefixes.overlaps(k) >= np.minimum(need, need[k])
         if not possible.any():
             continue
         shared = sets.overlaps(k)
@@ -120,11 +131,79 @@ def tile_links(table: pa.Table) -> pa.Table:
         if linked.any():
             joined = np.unique(np.append(label[linked], label[k]))
             label[np.isin(label, joined)] = joined[0]
-    moved = np.flatnonzero(label != np.arange(len(rows)))
+    moved = np.flatnonzero(label != before)
     name = lambda places: pa.array([nodes[rows[k]] for k in places], pa.binary())
     return pa.table({"a": name(moved), "b": name(label[moved])})
 
 
+def tiled(groups: DataFrame) -> DataFrame:
+    """``groups`` (node, label) with the number of tiles that a group takes and the tile of each node."""
+    tiles = groups.groupBy("label").agg(F.ceil(F.count("*") / TILE_DOCUMENTS).alias("tiles"))
+    return groups.join(tiles, "label").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+
+
+def visits(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, label, known, tile): the tiles in which a node may have links to other components.
+
+    Of two components the smaller one's documents travel. So a large family stays where
+    it is, and a shingle held by one component alone moves nothing.
+    """
+    sizes = placed.groupBy("known").agg(F.count("*").alias("size"))
+    ranked = placed.join(sizes, "known").withColumn("rank", F.struct("size", "known"))
+    held = ranked.join(nodes.select("node", "need", F.explode("prefix").alias("shingle")), "node")
+    there = held.groupBy("shingle", F.col("tile").alias("other")).agg(F.max("rank").alias("top"), F.min("need").alias("least"))
+    highest = there.groupBy("shingle").agg(F.max("top").alias("highest"))
+    travelling = held.join(highest, "shingle").where("rank < highest")
+    met = travelling.join(there, "shingle").where("other != tile AND rank < top")
+    shared = met.groupBy("node", "label", "known", "other").agg(F.count("*").alias("shared"), F.min(F.least("need", "least")).alias("enough"))
+    return shared.where("shared >= enough").select("node", "label", "known", F.col("other").alias("tile"))
+
+
+class Comparison:
+    """Links among the distinct shingle sets of ``able``, compared in tiles."""
+
+    def __init__(self, able: DataFrame, nodes: DataFrame):
+        self.able, self.nodes = able, nodes
+
+    def links(self, groups: DataFrame) -> DataFrame:
+        """Links (a, b) that connect what is connected within each group (node, label)."""
+        placed = cut(tiled(groups).withColumn("known", F.col("node")))
+        links = self.compared(placed)
+        large = placed.where("tiles > 1")
+        components = large.count()
+        if not components:
+            return links
+        while True:
+            large = self.joined(large, links)
+            firsts = large.where("node = known").select("node", "label")
+            left = firsts.count()
+            # Tiles of first documents go on as long as they halve the components.
+            if 2 * left > components:
+                break
+            components = left
+            links = links.unionByName(self.compared(tiled(firsts).withColumn("known", F.col("node"))))
+        guests = cut(visits(large, self.nodes))
+        parts = guests.groupBy("label", "tile").agg(F.ceil(F.count("*") / TILE_DOCUMENTS).alias("parts"))
+        guests = guests.join(parts, ["label", "tile"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        hosts = large.join(parts, ["label", "tile"]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        columns = ["node", "label", "tile", "part", "known"]
+        both = guests.select(*columns, F.lit(True).alias("visitor")).unionByName(hosts.select(*columns, F.lit(False).alias("visitor")))
+        return links.unionByName(self.compared(both, "part"))
+
+    def joined(self, placed: DataFrame, links: DataFrame) -> DataFrame:
+        """``placed`` with the component that ``links`` put each node into as ``known``."""
+        found = connected_labels(links).withColumnRenamed("label", "component")
+        return cut(placed.join(found, "node", "left").withColumn("known", F.coalesce("component", "node")).drop("component"))
+
+    def compared(self, placed: DataFrame, *part: str) -> DataFrame:
+        if not part:
+            placed = placed.withColumn("visitor", F.lit(False))
+        places = placed.join(self.nodes.select("node", "first_doc"), "node").withColumnRenamed("node", "own")
+        members = self.able.join(places, (F.col("node") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("first_doc")))
+        tile = ["label", "tile", *part]
+        return cut(members.select(*tile, "visitor", "known", "node", "need", "prefix", "shingles").groupBy(*tile).applyInArrow(tile_links, "a binary, b binary"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row.
 
@@ -137,22 +216,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     sets = document_sets(docs)
     able = sets.where(F.size("prefix") > 0)
-    nodes = stored(able.groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.any_value("prefix").alias("prefix")), "nodes")
+    about = [F.min("doc_id").alias("first_doc"), F.any_value("need").alias("need"), F.any_value("prefix").alias("prefix")]
+    nodes = stored(able.groupBy("node").agg(*about), "nodes")
     postings = nodes.select("node", F.explode("prefix").alias("shingle"))
     hubs = postings.groupBy("shingle").agg(F.min("node").alias("hub"))
     groups = connected_labels(postings.join(hubs, "shingle").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    tiles = groups.groupBy("label").agg(F.ceil(F.count("*") / TILE_DOCUMENTS).cast("int").alias("tiles"))
-    placed = (
-        groups.withColumnRenamed("node", "own")
-        .join(tiles, "label")
-        .withColumn("tile", F.pmod(F.xxhash64("own"), "tiles").cast("int"))
-        .join(nodes.select(F.col("node").alias("own"), "first_doc"), "own")
-    )
-    members = able.join(placed, (F.col("node") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("first_doc")))
-    pairs = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "label", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "node", "need", "prefix", "shingles"
-    )
-    links = cut(pairs.groupBy("label", "low", "high").applyInArrow(tile_links, "a binary, b binary"))
+    links = Comparison(able, nodes).links(groups)
     found = nodes.select("node", "first_doc").join(connected_labels(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = found.groupBy("label").agg(F.min("first_doc").alias("component_id"))
     named = found.join(smallest, "label").select("node", "component_id")

@@ -56,6 +56,22 @@ def test_near_copies_in_small_tiles(spark, docs, monkeypatch):
     assert as_tuples(jaccard_join.near_duplicates(table)) == expected(rows)
 
 
+def test_a_large_family_of_copies_is_one_before_documents_visit_other_tiles(spark, docs, monkeypatch):
+    travelled, visits = [], jaccard_join.visits
+
+    def counted(*args):
+        travelled.append(visits(*args).count())
+        return visits(*args)
+
+    monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 10)
+    monkeypatch.setattr(jaccard_join, "visits", counted)
+    pick = random.Random(8)
+    base = [str(pick.randrange(10**6)) for _ in range(120)]
+    rows = [(k, " ".join(base[: k % 120] + [f"new{k}"] + base[k % 120 + 1 :]), "en", "host", 0) for k in range(300)]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, docs.schema)).select("component_id").distinct().collect()
+    assert [r[0] for r in found] == [0] and travelled == [0]
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     rows = near_copies(seed=5, families=3, copies=6)
     kept = jaccard_join.one_of_each(spark.createDataFrame(rows + rows[:4], docs.schema))
