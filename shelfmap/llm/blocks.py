@@ -23,6 +23,8 @@ from shelfmap.llm.tables import in_small_batches
 from shelfmap.sources.store import fresh_store
 
 BLOCK_BYTES = 3 << 20
+# A part adds up about as many values as this many blocks hold.
+PART_BLOCKS = 8
 SENT_BYTES = 5
 WHOLE_BYTES = 8
 # From texts and what is known of their block to distinct values, ascending, and the number of each.
@@ -116,6 +118,8 @@ class Blocks:
         self.table = self.spark.table(name)
         # Only the catalogue forgets the table; its files stay, and ``self.table`` reads them.
         self.spark.sql(f"DROP TABLE {name}")
+        # Values are dealt by so many leading bits: parts keep their size when the table grows.
+        self.bits = max(1, (max(2 * self.parts, int(self.table.count() / PART_BLOCKS)) - 1).bit_length())
 
     def counted(self, ask: Ask, answer: Callable[[Counted], Iterator[pa.RecordBatch]], schema: str, known: DataFrame | None = None, sent_bytes: int = SENT_BYTES) -> DataFrame:
         """What ``answer`` makes of each block and the counts of the values that ``ask`` gives for it.
@@ -125,7 +129,7 @@ class Blocks:
         where two values taken for one would change the result and not just its cost, up to
         ``WHOLE_BYTES`` for all 64 bits.
         """
-        bits = max(1, (2 * self.parts - 1).bit_length())
+        bits = self.bits
         sent_bytes = min(sent_bytes, (64 - bits + 7) // 8)
         blocks = self.table if known is None else self.table.join(known, "block", "left")
 
@@ -133,8 +137,8 @@ class Blocks:
             for batch in batches:
                 for k, (block, texts) in enumerate(zip(batch["block"], batch["texts"])):
                     values, counts, *more = ask(texts.values, known_of(batch, k))
-                    edges = np.searchsorted(values, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(values)]
-                    spans = [(p, a, b) for p, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+                    parts, first = np.unique(values >> np.uint64(64 - bits), return_index=True)
+                    spans = list(zip(parts.tolist(), first.tolist(), [*first[1:].tolist(), len(values)]))
                     yield pa.record_batch(
                         {
                             "part": pa.array([p for p, _, _ in spans], pa.int32()),
