@@ -146,11 +146,14 @@ def visits(placed: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, label, known, tile): the tiles in which a node may have links to other components.
 
     Of two components the smaller one's documents travel. So a large family stays where
-    it is, and a shingle held by one component alone moves nothing.
+    it is, and a shingle held by one component alone moves nothing. Groups that are one
+    component have no links left to find.
     """
+    several = placed.groupBy("label").agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low != high")
+    placed = placed.join(several, "label", "left_semi")
     sizes = placed.groupBy("known").agg(F.count("*").alias("size"))
     ranked = placed.join(sizes, "known").withColumn("rank", F.struct("size", "known"))
-    held = ranked.join(nodes.select("node", "need", F.explode("prefix").alias("shingle")), "node")
+    held = ranked.join(nodes.select("node", "need", "prefix"), "node").withColumn("shingle", F.explode("prefix")).drop("prefix")
     there = held.groupBy("shingle", F.col("tile").alias("other")).agg(F.max("rank").alias("top"), F.min("need").alias("least"))
     highest = there.groupBy("shingle").agg(F.max("top").alias("highest"))
     travelling = held.join(highest, "shingle").where("rank < highest")
