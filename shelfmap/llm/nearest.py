@@ -134,7 +134,7 @@ class Index:
         if self.empty:
             return
         vectors = vectors.where(F.size("vector") == size["size"])
-        share = int(min(1.0, SAMPLE_ROWS / size["count"]) * 2**20)
+        share = max(1, int(min(1.0, SAMPLE_ROWS / size["count"]) * 2**20))
         drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(2**20)) < share).limit(2 * SAMPLE_ROWS).toArrow().sort_by("vec_id")
         self.sample_ids, self.sample = drawn["vec_id"].to_numpy(), matrix(drawn["vector"])
         tree = self.tree = Tree()
