@@ -29,6 +29,17 @@ def select_candidates(rollup: DataFrame, config: RunConfig = DEFAULT) -> DataFra
     return ranked.where(F.col("rank") <= config.candidates).drop("click_score")
 
 
+def first_leaves(rollup: DataFrame) -> DataFrame:
+    """``(rowkey, top_leaf)``: the first-ranked leaf of every query with leaf rows, null if none scores above 0.
+
+    This is the first leaf of the query's JSON document, from one aggregation.
+    """
+    score = F.round("click_score", 4)
+    best = F.max_by(F.col("cate_id").cast("string"), F.when(score > 0, F.struct(score, -F.col("cate_id"))))
+    leaves = rollup.where(F.col("level") == "leaf").groupBy("term_query").agg(best.alias("top_leaf"))
+    return leaves.select(encode_row_key("term_query").alias("rowkey"), "top_leaf")
+
+
 def _entropy(n, total, wlogw):
     """Entropy in bits from the count, sum and sum of ``w log2 w`` of a group's scores."""
     h = F.greatest(F.lit(0.0), F.log2(total) - wlogw / total)

@@ -22,7 +22,6 @@ from shelfmap.config import (
     RunConfig,
 )
 from shelfmap.functions.columns import (
-    click_weight,
     day_of_ts,
     on_search_surface,
     is_plain_int,
@@ -31,7 +30,6 @@ from shelfmap.functions.columns import (
     search_keyword,
     space_trim,
     supported_client,
-    time_decay,
     visitor_id,
 )
 from shelfmap.functions.text import segment_terms
@@ -112,17 +110,17 @@ def query_brand_affinity(scores: DataFrame, item_day: DataFrame) -> DataFrame:
 
 
 def click_coverage(
-    features: DataFrame, item_day: DataFrame, dictionary_words: DataFrame, tree: DataFrame, config: RunConfig = DEFAULT
+    totals: DataFrame, item_day: DataFrame, dictionary_words: DataFrame, tree: DataFrame
 ) -> DataFrame:
-    """Rows and decayed score of kept clicks after each matching stage: item, dictionary, leaf."""
+    """Rows and decayed score of kept clicks after each matching stage: item, dictionary, leaf.
+
+    ``totals`` has the clicks and score of each keyword and item, so that the joins see
+    one row for each pair and not one for each click.
+    """
     items = catalogue_items(item_day).withColumn("_item", F.lit(True))
     words = dictionary_words.select(F.col("raw_query").alias("key_word")).distinct().withColumn("_word", F.lit(True))
     leaves = tree.select(F.col("leaf_cate_id").alias("cid")).distinct().withColumn("_leaf", F.lit(True))
-    scored = features.select(
-        "key_word",
-        plain_int_id("item_id").alias("item_key"),
-        (click_weight("ts", "max_ts", config) * time_decay("ts", config)).alias("score"),
-    )
+    scored = totals.select("key_word", plain_int_id("item_id").alias("item_key"), "clicks", F.col("click_score").alias("score"))
     flagged = (
         scored.join(items, "item_key", "left")
         .join(words, "key_word", "left")
@@ -131,23 +129,19 @@ def click_coverage(
     at_item = F.col("_item").isNotNull()
     at_word = at_item & F.col("_word").isNotNull()
     at_leaf = at_word & F.col("_leaf").isNotNull()
-    totals = flagged.agg(
-        F.count(F.lit(1)).alias("r0"),
-        F.sum("score").alias("s0"),
-        F.count_if(at_item).alias("r1"),
-        F.sum(F.when(at_item, F.col("score"))).alias("s1"),
-        F.count_if(at_word).alias("r2"),
-        F.sum(F.when(at_word, F.col("score"))).alias("s2"),
-        F.count_if(at_leaf).alias("r3"),
-        F.sum(F.when(at_leaf, F.col("score"))).alias("s3"),
-    )
+    reached = enumerate((F.lit(True), at_item, at_word, at_leaf))
+    sums = flagged.agg(*[F.sum(F.when(at, F.col(c))).alias(f"{c}{i}") for i, at in reached for c in ("clicks", "score")])
     stages = F.array(
         *[
-            F.struct(F.lit(name).alias("stage"), F.col(f"r{i}").alias("rows"), F.coalesce(F.col(f"s{i}"), F.lit(0.0)).alias("score"))
+            F.struct(
+                F.lit(name).alias("stage"),
+                F.coalesce(F.col(f"clicks{i}"), F.lit(0)).cast("long").alias("rows"),
+                F.coalesce(F.col(f"score{i}"), F.lit(0.0)).alias("score"),
+            )
             for i, name in enumerate(("clicks", "item", "dictionary", "leaf"))
         ]
     )
-    return totals.select(F.inline(stages))
+    return sums.select(F.inline(stages))
 
 
 def item_category_reasons(item_day: DataFrame, tree: DataFrame, category_day: DataFrame) -> DataFrame:

@@ -53,14 +53,21 @@ def reformulations(requests: DataFrame, actions: DataFrame, gap_ms: int = SESSIO
 
     Only a visitor's very next search counts, at most ``gap_ms`` later.
     ``share`` relates the pair to all searches of the first query without a click.
+
+    Searches are ordered within time slots of ``gap_ms``.  The next search lies in the same
+    slot or is the first of the slot after it, so no task sorts all searches of a visitor.
     """
     clicked = clicks(actions).select("request_id").distinct().withColumn("hit", F.lit(True))
     known = searches(requests.where("visitor_id IS NOT NULL")).select(
         "request_id", "visitor_id", "ts", F.coalesce("term_query", F.lit("")).alias("from_query")
     )
-    flagged = known.join(clicked, "request_id", "left").withColumn("hit", F.col("hit").isNotNull())
-    following = F.lead(F.struct("ts", "hit", "from_query")).over(Window.partitionBy("visitor_id").orderBy("ts", "request_id"))
-    missed = flagged.withColumn("next", following).where("NOT hit AND from_query != ''")
+    flagged = known.join(clicked, "request_id", "left").select(
+        "visitor_id", F.floor(F.col("ts") / gap_ms).alias("slot"), F.struct("ts", "request_id", F.col("hit").isNotNull().alias("hit"), "from_query").alias("search")
+    )
+    firsts = flagged.groupBy("visitor_id", (F.col("slot") - 1).alias("slot")).agg(F.min("search").alias("later"))
+    following = F.lead("search").over(Window.partitionBy("visitor_id", "slot").orderBy("search.ts", "search.request_id"))
+    ordered = flagged.withColumn("next", following).join(firsts, ["visitor_id", "slot"], "left")
+    missed = ordered.select("visitor_id", "search.*", F.coalesce("next", "later").alias("next")).where("NOT hit AND from_query != ''")
     to_query = F.when(
         F.col("next.hit")
         & (F.col("next.ts") - F.col("ts") <= gap_ms)

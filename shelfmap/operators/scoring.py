@@ -15,22 +15,27 @@ CLICK_KEYS = [*VISITOR_KEYS, "item_id"]
 
 
 def decayed_clicks(clicks: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
-    """Per (day, keyword, visitor, item): decayed clicks, last time, and the decayed clicks at that time."""
+    """Per (day, keyword, visitor, item): clicks, decayed clicks, last time, and the decayed clicks at that time."""
     per_time = clicks.groupBy(*CLICK_KEYS, "ts").agg(F.count(F.lit(1)).alias("n"))
     decayed = F.col("n") * time_decay("ts", config)
     return per_time.groupBy(*CLICK_KEYS).agg(
+        F.sum("n").alias("clicks"),
         F.sum(decayed).alias("decayed_clicks"),
         F.max("ts").alias("item_last_ts"),
         F.max_by(decayed, F.col("ts")).alias("decayed_at_last"),
     )
 
 
-def scores_of_groups(groups: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
-    """Keyword-item scores from the groups that ``decayed_clicks`` gives."""
+def totals_of_groups(groups: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
+    """Clicks and score of each keyword and item from the groups that ``decayed_clicks`` gives."""
     groups = groups.withColumn("visitor_last_ts", F.max("item_last_ts").over(Window.partitionBy(*VISITOR_KEYS)))
     bonus = F.when(F.col("item_last_ts") == F.col("visitor_last_ts"), F.col("decayed_at_last")).otherwise(F.lit(0.0))
     score = F.lit(config.click_base) * F.col("decayed_clicks") + F.lit(config.last_click_bonus) * bonus
-    return groups.groupBy("key_word", "item_id").agg(F.sum(score).alias("click_score"))
+    return groups.groupBy("key_word", "item_id").agg(F.sum("clicks").alias("clicks"), F.sum(score).alias("click_score"))
+
+
+def scores_of_groups(groups: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
+    return totals_of_groups(groups, config).drop("clicks")
 
 
 def keyword_item_scores(clicks: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:

@@ -102,9 +102,12 @@ def top_leaf(cate_info) -> "F.Column":
 
 
 def profile_changes(today: DataFrame, served: DataFrame) -> DataFrame:
-    """Per rowkey on either side: ``new``, ``dropped``, ``changed`` or ``same`` top leaf."""
+    """Per rowkey on either side: ``new``, ``dropped``, ``changed`` or ``same`` top leaf.
+
+    ``today`` has ``(rowkey, top_leaf)``, ``served`` the stored cells.
+    """
     old = newest_cells(served).select("rowkey", top_leaf(F.col("cate_info")).alias("old_top_leaf"), F.lit(True).alias("_old"))
-    new = today.select("rowkey", top_leaf(F.col("cate_info")).alias("new_top_leaf"), F.lit(True).alias("_new"))
+    new = today.select("rowkey", F.col("top_leaf").alias("new_top_leaf"), F.lit(True).alias("_new"))
     both = old.join(new, "rowkey", "full")
     status = (
         F.when(F.col("_old").isNull(), F.lit("new"))

@@ -20,6 +20,7 @@ from shelfmap.operators import (
     graph,
     learning,
     reports,
+    scoring,
     serving,
     sessions,
     sketches,
@@ -215,7 +216,7 @@ def served_profile_staleness(spark: SparkSession, folder: str) -> DataFrame:
 def profile_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per key: new, dropped, changed or unchanged top leaf against the served store."""
     plan = plan_for(spark, folder)
-    return serving.profile_changes(plan.documents.select("rowkey", "cate_info"), plan.inputs.served_profiles)
+    return serving.profile_changes(grading.first_leaves(plan.rollup), plan.inputs.served_profiles)
 
 
 def daily_run_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,7 +273,8 @@ def dictionary_click_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Kept clicks and score left after the item, dictionary and leaf matches."""
     plan = plan_for(spark, folder)
     words = plan.query_dictionary_terms.where(F.col("term_query") != "")
-    return reports.click_coverage(plan.click_features, plan.item_day, words, plan.tree, DEFAULT)
+    totals = scoring.totals_of_groups(scoring.decayed_clicks(plan.clicks, DEFAULT), DEFAULT)
+    return reports.click_coverage(totals, plan.item_day, words, plan.tree)
 
 
 def unmapped_item_report(spark: SparkSession, folder: str) -> DataFrame:

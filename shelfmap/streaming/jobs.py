@@ -101,6 +101,7 @@ def keyword_item_scores(
     last, old_last = F.col("item_last_ts"), F.col("_old_item_last_ts")
     at_last, old_at_last = F.col("decayed_at_last"), F.col("_old_decayed_at_last")
     merged = {
+        "clicks": F.col("clicks") + F.coalesce("_old_clicks", F.lit(0)),
         "decayed_clicks": F.col("decayed_clicks") + F.coalesce("_old_decayed_clicks", F.lit(0.0)),
         "item_last_ts": F.greatest(last, old_last),
         "decayed_at_last": F.when(last == old_last, at_last + old_at_last).when(last < old_last, old_at_last).otherwise(at_last),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck_frame
+from shelfmap.operators import grading
+from shelfmap.operators.serving import top_leaf
 from shelfmap.plans import expected_sql as X
 from shelfmap.plans import queries as Q
 from shelfmap.plans.build import DailyPlan
@@ -34,6 +36,13 @@ def test_entropy_matches_sql(spark, mid_dir):
     assert_same(got, duck_frame(mid_dir, X.QUERY_CLICK_ENTROPY_SQL), ["term_query", "level"])
 
 
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_first_leaves_are_those_of_the_documents(spark, request, which):
+    plan = DailyPlan(Inputs(spark, request.getfixturevalue(which)))
+    documents = plan.documents.select("rowkey", top_leaf("cate_info").alias("top_leaf"))
+    assert_same(grading.first_leaves(plan.rollup), documents.toPandas(), ["rowkey"])
+
+
 def test_stored_tables_read_back_the_plan(spark, small_dir):
     plan = DailyPlan(Inputs(spark, small_dir))
     stored = Q.query_category_rollup(spark, small_dir)

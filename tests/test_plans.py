@@ -49,6 +49,13 @@ def test_sessions_read_the_log_once(spark, small_dir):
     assert plan_text(Q.visitor_search_sessions(spark, small_dir)).count("Location: ") == 1
 
 
+def test_reports_run_the_chain_once(spark, small_dir):
+    """One scan of the log for the clicks, one for the impressions that make the dictionary."""
+    for query in (Q.profile_change_report, Q.dictionary_click_coverage):
+        scans = [x for x in plan_text(query(spark, small_dir)).splitlines() if x.startswith("Location: ") and "search_log" in x]
+        assert len(scans) == 2
+
+
 def test_click_features_scan_the_log_once(spark, small_dir, scratch_dir):
     """The log is read for the narrow clicks; both sides of the join read these."""
     jobs = DailyJobs(spark, Inputs(spark, small_dir), Store(spark, scratch_dir))
