@@ -197,7 +197,9 @@ class Index:
             leaf = [rows["leaf"][0].as_py()] * len(out) if rows.num_rows else []
             return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64()), "leaf": pa.array(leaf, pa.int64())})
 
-        asked = stored(queries.select("vec_id", "vector").mapInArrow(visits, schema), "visits")
+        # Queries may lie in a few small files; each costs a search of the tree.
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        asked = stored(queries.select("vec_id", "vector").repartition(tasks, "vec_id").mapInArrow(visits, schema), "visits")
         parts, visitors = self.dealt(asked.where("chunk IS NOT NULL"))
         key = ("leaf", "chunk", "group")
         found = parts.groupBy(*key).cogroup(visitors.groupBy(*key)).applyInArrow(compare, "query_id long, vec_id long, score double, leaf long")
