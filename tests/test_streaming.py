@@ -59,17 +59,23 @@ def test_click_features(spark, mid_dir, split_dir, scratch_dir):
     assert_same(got, DailyPlan(Inputs(spark, mid_dir)).click_features.toPandas())
 
 
+def write_times(folder):
+    """When each file below ``folder`` was written, without the markers that every write to a folder renews."""
+    paths = [os.path.join(root, f) for root, _, files in os.walk(folder) for f in files if "_SUCCESS" not in f]
+    return {path: os.stat(path).st_mtime_ns for path in paths}
+
+
 def test_a_batch_writes_only_the_click_groups_it_touches(spark, mid_dir, tmp_path, scratch_dir):
     """After a new file, the stored groups are the old files as they were and one folder with the file's groups."""
     ledger = Ledger(spark, scratch_dir)
     folder = split_log(spark, mid_dir, str(tmp_path), pieces=6, upto=4)
     jobs.click_features(spark, folder, ledger, DEFAULT, max_files=2)
     groups = ledger.path("click_groups")
-    stored = {f: os.stat(os.path.join(root, f)).st_mtime_ns for root, _, files in os.walk(groups) for f in files}
+    stored = write_times(groups)
     folders = set(os.listdir(groups))
     split_log(spark, mid_dir, str(tmp_path), pieces=6, upto=5)
     jobs.click_features(spark, folder, ledger, DEFAULT, max_files=2)
-    now = {f: os.stat(os.path.join(root, f)).st_mtime_ns for root, _, files in os.walk(groups) for f in files}
+    now = write_times(groups)
     assert {f: now[f] for f in stored} == stored
     (new,) = set(os.listdir(groups)) - folders
     written = spark.read.parquet(os.path.join(groups, new)).select(*CLICK_KEYS)
