@@ -104,6 +104,15 @@ def test_ids_and_decoded_text_equal_the_library(spark, docs, rows):
     assert bag((r["doc_id"], tuple(r["ids"]), r["text"]) for r in bpe.decode(bpe.encode(table)).collect()) == bag(want)
 
 
+def test_a_word_is_encoded_once_whatever_surrounds_it():
+    with open(bpe.tokenizer_path(), encoding="utf-8") as file:
+        model = bpe.WordBpe(file.read())
+    pieces, encode_piece = [], bpe.WordBpe.encode_piece
+    model.words.make = lambda letters: pieces.append(letters) or encode_piece(model, letters)
+    model.encode(b"strawberry Strawberry, (strawberry) STRAWBERRY.")
+    assert pieces.count("strawberry") == 1
+
+
 def expected_measures(text):
     text = text or ""
     words = WORD.findall(text)
