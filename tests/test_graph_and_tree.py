@@ -90,6 +90,25 @@ def test_keyword_without_scores_gets_its_neighbours_category(spark):
     assert {(r["key_word"], r["cate_id"], round(r["share"], 9)) for r in rows} == {(f"w{k}", 7, 1.0) for k in range(5)}
 
 
+def test_propagation_keeps_one_row_for_each_keyword(spark, monkeypatch):
+    """A made-up chain of five keywords; the first has eight categories, which all others get."""
+    scores = spark.createDataFrame([(f"w{k + d}", f"i{k}", 1.0) for k in range(4) for d in (0, 1)], "key_word string, item_id string, click_score double")
+    seeds = spark.createDataFrame([("w0", k, (k + 1) / 36) for k in range(8)], "key_word string, cate_id long, share double")
+    sizes, checkpoint = [], type(scores).checkpoint
+
+    def counted(df, *args):
+        result = checkpoint(df, *args)
+        sizes.append(result.count())
+        return result
+
+    monkeypatch.setattr(type(scores), "checkpoint", counted)
+    rows = graph.propagate_categories(scores, seeds).collect()
+    assert {(r["key_word"], r["cate_id"], round(r["share"], 9), r["rank"]) for r in rows} == {
+        (f"w{w}", k, round((k + 1) / 36, 9), 8 - k) for w in range(5) for k in range(8)
+    }
+    assert max(sizes) == 8
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
     assert {r["label"] for r in graph.connected_labels(edges).collect()} == {0}
