@@ -34,10 +34,13 @@ def unique_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Documents are compared as they were before they lost lines: of a near copy only the
     lines with changes are left by now, which no longer look like the text they came from.
+    Those that stay are then compared by the lines they still have: near copies among
+    different menus and footers look alike only since these are gone.
     """
     present = docs.select(F.col("doc_id").alias("present")).distinct()
     whole = read_table(spark, folder, "documents")
-    return jaccard_join.one_of_each(docs, whole.join(present, whole["doc_id"].eqNullSafe(present["present"]), "left_semi"))
+    unlike = jaccard_join.one_of_each(docs, whole.join(present, whole["doc_id"].eqNullSafe(present["present"]), "left_semi"))
+    return jaccard_join.one_of_each(stored(unlike, "unlike_documents"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

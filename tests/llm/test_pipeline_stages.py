@@ -41,6 +41,20 @@ def test_no_scraps_of_near_copies_stay(spark, folder):
     assert {r["doc_id"]: r["text"] for r in unique.collect()} == {r["doc_id"]: r["text"] for r in docs.collect() if r["doc_id"] in (0, 1, 6, 7, 12, 13, 18, 19, 24, 25, 30, 31)}
 
 
+def test_near_copies_among_other_menus_are_found_once_the_menus_are_gone(spark, docs, tmp_path):
+    """Made-up sites with a long menu each, and one article on two of them with a changed word."""
+    pick = random.Random(5)
+    line = lambda n: " ".join("".join(pick.choices("abcdefghijkl", k=6)) for _ in range(n))
+    menus, article = [line(60), line(60)], line(80)
+    texts = [f"{menus[0]}\n{line(80)}", f"{menus[1]}\n{line(80)}", f"{menus[0]}\n{article}", f"{menus[1]}\n{article} changed"]
+    table = spark.createDataFrame([(k, t, "en", "host", len(t)) for k, t in enumerate(texts)], docs.schema)
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    lines = corpus_pipeline.unique_lines(spark, table, str(tmp_path))
+    assert lines.count() == 4
+    unique = corpus_pipeline.unique_documents(spark, lines, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["text"] for r in unique} == {0: texts[0], 1: texts[1], 2: article}
+
+
 def test_stages_keep_columns_and_odd_rows(spark, docs, no_docs, folder):
     good = corpus_pipeline.good_quality(spark, docs, folder)
     assert good.columns == COLUMNS and good.count() <= docs.count()
