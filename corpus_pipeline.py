@@ -37,10 +37,8 @@ def unique_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Those that stay are then compared by the lines they still have: near copies among
     different menus and footers look alike only since these are gone.
     """
-    present = docs.select(F.col("doc_id").alias("present")).distinct()
-    whole = read_table(spark, folder, "documents")
-    unlike = jaccard_join.one_of_each(docs, whole.join(present, whole["doc_id"].eqNullSafe(present["present"]), "left_semi"))
-    return jaccard_join.one_of_each(stored(unlike, "unlike_documents"))
+    unlike = jaccard_join.first_of_each(read_table(spark, folder, "documents"), docs)
+    return jaccard_join.one_of_each(docs, stored(unlike, "unlike_documents"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

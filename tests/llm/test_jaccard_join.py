@@ -49,6 +49,15 @@ def test_components_equal_all_pairs(docs, rows):
     assert as_tuples(jaccard_join.near_duplicates(docs)) == expected(rows)
 
 
+def test_only_chosen_documents_are_compared(spark, docs, rows):
+    """Ids may be null or come twice; some blocks hold none of the chosen documents."""
+    table = spark.createDataFrame(rows + near_copies(), docs.schema).repartition(5)
+    for chosen in ({r[0] for r in rows[::2]} | {None}, {rows[0][0]}, set()):
+        among = spark.createDataFrame([(x,) for x in chosen], "doc_id long")
+        own = [r for r in rows + near_copies() if r[0] in chosen]
+        assert as_tuples(jaccard_join.near_duplicates(table, among)) == expected(own)
+
+
 def test_near_copies_in_small_tiles(spark, docs, monkeypatch):
     rows = near_copies()
     monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 7)

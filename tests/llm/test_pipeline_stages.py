@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import corpus_pipeline
 import pytest
@@ -55,6 +56,19 @@ def test_near_copies_among_other_menus_are_found_once_the_menus_are_gone(spark,
     assert {r["doc_id"]: r["text"] for r in unique} == {0: texts[0], 1: texts[1], 2: article}
 
 
+def test_texts_are_shuffled_once_to_drop_near_copies(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unique = corpus_pipeline.unique_documents(spark, docs, folder)
+        plan = unique._jdf.queryExecution().explainString(unique._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [x for x in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", x)]
+    assert len(exchanges) > 1 and sum("text#" in x.split("Input", 1)[1].split("\n")[0] for x in exchanges) == 1
+
+
 def test_stages_keep_columns_and_odd_rows(spark, docs, no_docs, folder):
     good = corpus_pipeline.good_quality(spark, docs, folder)
     assert good.columns == COLUMNS and good.count() <= docs.count()
